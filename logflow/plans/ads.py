@@ -97,9 +97,3 @@ WITH {_CLICKS}, {_BLOCKED}
 SELECT click_date, user_name, count(*)::BIGINT AS clicks
 FROM clicks WHERE user_name IN (SELECT user_name FROM blocked) GROUP BY ALL
 """
-
-BLACKLIST_FILTER_SQL = f"""
-WITH {_CLICKS}, {_BLOCKED}
-SELECT recv_seq, arrival_ts, line FROM clicks
-WHERE user_name NOT IN (SELECT user_name FROM blocked)
-"""

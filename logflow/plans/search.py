@@ -15,7 +15,7 @@ from logflow.functions.columns import utc_date
 from logflow.operators.filters import filter_optional_lists
 from logflow.operators.ranking import top_n_per_group, with_group_total
 from logflow.operators.sampling import hash_top_n
-from logflow.session import new_output_dir
+from logflow.session import ensure_checkpoint_dir, new_output_dir
 from logflow.sources.files import save_table
 from logflow.sources.ingest import (
     AD_CLICK_ROWS_SQL,
@@ -170,7 +170,8 @@ def users_search_and_click(log_rows: DataFrame, clicks: DataFrame) -> DataFrame:
     return log_rows.select("user_name").intersect(clicks.select("user_name"))
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid search-log rows of the ``search_log`` table in ``data_dir``."""
     return search_log_rows(read_table(spark, data_dir, "search_log"))
 
 
@@ -187,54 +188,54 @@ def run_daily_top_keywords(spark: SparkSession, data_dir: str,
 
     ``table`` defaults to a new unique name whose files live under the work root.
     """
-    result = daily_top_keywords(_log(spark, data_dir), cities, platforms, versions, n)
+    result = daily_top_keywords(read_search_rows(spark, data_dir), cities, platforms, versions, n)
     out = new_output_dir(spark, "daily-top-keywords")
     name = table or "daily_top_keywords_" + out.rsplit("-", 1)[-1]
     return save_daily_top_keywords(result, name, out + "/table", mode)
 
 
 def run_daily_keyword_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_keyword_digest(daily_top_keywords(_log(spark, data_dir)))
+    return daily_keyword_digest(daily_top_keywords(read_search_rows(spark, data_dir)))
 
 
 def run_keyword_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyword_daily_uv(_log(spark, data_dir))
+    return keyword_daily_uv(read_search_rows(spark, data_dir))
 
 
 def run_search_filter_lists(spark: SparkSession, data_dir: str,
                             cities: Sequence[str] | None = DEFAULT_CITIES,
                             platforms: Sequence[str] | None = DEFAULT_PLATFORMS,
                             versions: Sequence[str] | None = DEFAULT_VERSIONS) -> DataFrame:
-    return filter_searches(_log(spark, data_dir), cities, platforms, versions)
+    return filter_searches(read_search_rows(spark, data_dir), cities, platforms, versions)
 
 
 def run_searches_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return searches_per_city(_log(spark, data_dir))
+    return searches_per_city(read_search_rows(spark, data_dir))
 
 
 def run_platform_city_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return platform_city_grid(_log(spark, data_dir))
+    return platform_city_grid(read_search_rows(spark, data_dir))
 
 
 def run_distinct_search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_search_lines(_log(spark, data_dir))
+    return distinct_search_lines(read_search_rows(spark, data_dir))
 
 
 def run_user_keyword_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_keyword_lists(_log(spark, data_dir))
+    return user_keyword_lists(read_search_rows(spark, data_dir))
 
 
 def run_sample_users_exact(spark: SparkSession, data_dir: str, n: int = 100,
                            seed: int = 42) -> DataFrame:
-    return sample_users(_log(spark, data_dir), n, seed)
+    return sample_users(read_search_rows(spark, data_dir), n, seed)
 
 
 def run_merged_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_searches(_log(spark, data_dir), _feed(spark, data_dir))
+    return merged_searches(read_search_rows(spark, data_dir), _feed(spark, data_dir))
 
 
 def run_keyword_log_vs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyword_log_vs_feed(merged_searches(_log(spark, data_dir), _feed(spark, data_dir)))
+    return keyword_log_vs_feed(merged_searches(read_search_rows(spark, data_dir), _feed(spark, data_dir)))
 
 
 def run_feed_daily_top_keywords(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -243,7 +244,7 @@ def run_feed_daily_top_keywords(spark: SparkSession, data_dir: str, k: int = 3)
 
 def run_users_search_and_click(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = ad_click_rows(read_table(spark, data_dir, "ad_click_lines"))
-    return users_search_and_click(_log(spark, data_dir), clicks)
+    return users_search_and_click(read_search_rows(spark, data_dir), clicks)
 
 
 _LOG = f"log_rows AS ({SEARCH_LOG_ROWS_SQL})"
@@ -346,3 +347,38 @@ USERS_SEARCH_AND_CLICK_SQL = f"""
 WITH {_LOG}, clicks AS ({AD_CLICK_ROWS_SQL})
 SELECT user_name FROM log_rows INTERSECT SELECT user_name FROM clicks
 """
+
+
+# --------------------------------------------------------------------------- approximate
+
+KEYWORD_UV_RSD = 0.01
+
+
+def keyword_uv_approx(feed_rows: DataFrame, rsd: float = KEYWORD_UV_RSD) -> DataFrame:
+    """Per arrival day and keyword: exact searches and HyperLogLog++ distinct users."""
+    return feed_rows.groupBy(utc_date(F.col("arrival_ts")).alias("search_date"), "keyword").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.approx_count_distinct("user_name", rsd).cast("double").alias("uv_approx"))
+
+
+def heavy_keywords(feed_rows: DataFrame, share: float = 0.01) -> DataFrame:
+    """Keywords making up at least ``share`` of all searches, with their counts.
+
+    Counts come from one partial-aggregated group-by (each task sends one row per keyword it saw,
+    so a keyword holding a large share costs one row per task).  They are checkpointed to the
+    shared checkpoint folder so that the total - a scalar taken from them - and the filter read
+    the same counts without aggregating twice.  Counts are exact, well inside the allowed error.
+    """
+    ensure_checkpoint_dir(feed_rows.sparkSession)
+    counts = feed_rows.groupBy("keyword").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    heavy = counts.where(F.col("n") >= F.lit(share * total))
+    return heavy.select("keyword", F.col("n").cast("double").alias("n_approx"))
+
+
+def run_keyword_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyword_uv_approx(_feed(spark, data_dir))
+
+
+def run_heavy_keywords_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    return heavy_keywords(_feed(spark, data_dir), share)

@@ -189,10 +189,3 @@ SELECT coalesce(a.name, b.name) AS name, coalesce(a.ages, []::BIGINT[]) AS ages,
        coalesce(b.scores, []::BIGINT[]) AS scores
 FROM a FULL JOIN b ON a.name IS NOT DISTINCT FROM b.name
 """
-
-GOOD_STUDENTS_SQL = """
-SELECT i.name, i.age::INTEGER AS age, s.score::INTEGER AS score
-FROM student_info i JOIN student_score s ON i.name = s.name WHERE s.score >= 80
-"""
-
-LOAD_STUDENT_TABLES_SQL = "SELECT name, age::INTEGER AS age FROM student_info"

@@ -78,3 +78,10 @@ def run_ingest_ad_clicks(spark: SparkSession, data_dir: str,
 INGEST_AD_CLICKS_SQL = f"""
 SELECT recv_seq, arrival_ts, click_date, user_name FROM ({AD_CLICK_ROWS_SQL})
 """
+
+BLACKLIST_FILTER_SQL = f"""
+WITH clicks AS ({AD_CLICK_ROWS_SQL}),
+blocked AS (SELECT DISTINCT user_name FROM ad_blacklist WHERE blocked)
+SELECT recv_seq, arrival_ts, line FROM clicks
+WHERE user_name NOT IN (SELECT user_name FROM blocked)
+"""
