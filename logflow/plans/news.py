@@ -14,8 +14,10 @@ from logflow.sources.ingest import NEWS_EVENTS_SQL, news_events
 from logflow.sources.tables import FEED_KEYS, read_table
 
 ANONYMOUS_USER = -1
-PAGE_UV_RSD = 0.01
-DAY_UV_RSD = 0.005
+# HyperLogLog sketch sizes (log2 of the bucket count): relative standard error about
+# 1.04 / sqrt(2^k), so 0.8 % per page and day and 0.4 % per day.
+PAGE_UV_LG_K = 14
+DAY_UV_LG_K = 16
 
 
 def user_key() -> Column:
@@ -126,68 +128,76 @@ def sample_news_fraction(events: DataFrame, fraction: float = 0.3, seed: int = 4
         *FEED_KEYS, "event_ts", "user_id", "page_id", "action")
 
 
-def page_uv_approx(events: DataFrame, rsd: float = PAGE_UV_RSD) -> DataFrame:
-    """Per (day, page): exact views and HyperLogLog++ distinct visitors (relative sd ``rsd``)."""
+def approx_distinct(col: Column, lg_k: int) -> Column:
+    """Estimated distinct count from a mergeable HyperLogLog sketch with 2^lg_k buckets.
+
+    The sketch is a compact object aggregated per task before the shuffle; small counts are
+    exact.  ``hll_sketch_agg`` sketches can also be stored and merged later (``hll_union_agg``)
+    to roll days up into weeks without rereading events.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def page_uv_approx(events: DataFrame, lg_k: int = PAGE_UV_LG_K) -> DataFrame:
+    """Per (day, page): exact views and sketch-estimated distinct visitors."""
     return views(events).groupBy("event_date", "page_id").agg(
-        F.count(F.lit(1)).alias("pv"),
-        F.approx_count_distinct(user_key(), rsd).cast("double").alias("uv_approx"))
+        F.count(F.lit(1)).alias("pv"), approx_distinct(user_key(), lg_k).alias("uv_approx"))
 
 
-def overall_uv_approx(events: DataFrame, rsd: float = DAY_UV_RSD) -> DataFrame:
-    """Per day: exact views and HyperLogLog++ distinct visitors (relative sd ``rsd``)."""
+def overall_uv_approx(events: DataFrame, lg_k: int = DAY_UV_LG_K) -> DataFrame:
+    """Per day: exact views and sketch-estimated distinct visitors."""
     return views(events).groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("pv"),
-        F.approx_count_distinct(user_key(), rsd).cast("double").alias("uv_approx"))
+        F.count(F.lit(1)).alias("pv"), approx_distinct(user_key(), lg_k).alias("uv_approx"))
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news_events(read_table(spark, data_dir, "news_log"))
+def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return news_events(read_table(spark, data_dir, "news_log"), columns)
 
 
 def run_overall_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overall_uv(_events(spark, data_dir))
+    return overall_uv(_events(spark, data_dir, ["action", "user_id"]))
 
 
 def run_top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return top_pages(_events(spark, data_dir), k)
+    return top_pages(_events(spark, data_dir, ["action", "page_id", "user_id"]), k)
 
 
 def run_news_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news_daily_report(_events(spark, data_dir))
+    return news_daily_report(_events(spark, data_dir, ["event_date", "action", "user_id", "page_id"]))
 
 
 def run_single_view_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return single_view_users(_events(spark, data_dir))
+    return single_view_users(_events(spark, data_dir, ["event_date", "action", "user_id", "page_id"]))
 
 
 def run_user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_daily_activity(_events(spark, data_dir))
+    return user_daily_activity(_events(spark, data_dir, ["event_date", "action", "user_id", "page_id", "section", "event_ts"]))
 
 
 def run_page_section_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_section_views(_events(spark, data_dir))
+    return page_section_views(_events(spark, data_dir, ["action", "page_id", "section"]))
 
 
 def run_section_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return section_daily_share(_events(spark, data_dir))
+    return section_daily_share(_events(spark, data_dir, ["event_date", "action", "section"]))
 
 
 def run_late_news_events(spark: SparkSession, data_dir: str,
                          max_lateness_ms: int = 600_000) -> DataFrame:
-    return late_news_events(_events(spark, data_dir), max_lateness_ms)
+    return late_news_events(_events(spark, data_dir, ["event_ts", "arrival_ts"]), max_lateness_ms)
 
 
 def run_sample_news_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.3,
                              seed: int = 42) -> DataFrame:
-    return sample_news_fraction(_events(spark, data_dir), fraction, seed)
+    return sample_news_fraction(_events(spark, data_dir, ["event_ts", "user_id", "page_id", "action"]), fraction, seed)
 
 
 def run_page_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_uv_approx(_events(spark, data_dir))
+    return page_uv_approx(_events(spark, data_dir, ["event_date", "action", "page_id", "user_id"]))
 
 
 def run_overall_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overall_uv_approx(_events(spark, data_dir))
+    return overall_uv_approx(_events(spark, data_dir, ["event_date", "action", "user_id"]))
 
 
 _EV = f"events AS ({NEWS_EVENTS_SQL})"

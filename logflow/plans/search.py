@@ -175,8 +175,10 @@ def read_search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_log_rows(read_table(spark, data_dir, "search_log"))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_feed_rows(read_table(spark, data_dir, "search_feed"))
+def _feed(spark: SparkSession, data_dir: str,
+          columns: list[str] | None = None) -> DataFrame:
+    return search_feed_rows(read_table(spark, data_dir, "search_feed"),
+                            columns or ["arrival_ts", "user_name", "keyword"])
 
 
 def run_daily_top_keywords(spark: SparkSession, data_dir: str,
@@ -239,7 +241,7 @@ def run_keyword_log_vs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_feed_daily_top_keywords(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return feed_daily_top_keywords(_feed(spark, data_dir), k)
+    return feed_daily_top_keywords(_feed(spark, data_dir, ["arrival_ts", "keyword"]), k)
 
 
 def run_users_search_and_click(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,14 +353,16 @@ SELECT user_name FROM log_rows INTERSECT SELECT user_name FROM clicks
 
 # --------------------------------------------------------------------------- approximate
 
-KEYWORD_UV_RSD = 0.01
+# HyperLogLog sketch size (log2 of the bucket count): about 0.8 % relative standard error.
+KEYWORD_UV_LG_K = 14
 
 
-def keyword_uv_approx(feed_rows: DataFrame, rsd: float = KEYWORD_UV_RSD) -> DataFrame:
-    """Per arrival day and keyword: exact searches and HyperLogLog++ distinct users."""
+def keyword_uv_approx(feed_rows: DataFrame, lg_k: int = KEYWORD_UV_LG_K) -> DataFrame:
+    """Per arrival day and keyword: exact searches and sketch-estimated distinct users."""
     return feed_rows.groupBy(utc_date(F.col("arrival_ts")).alias("search_date"), "keyword").agg(
         F.count(F.lit(1)).alias("searches"),
-        F.approx_count_distinct("user_name", rsd).cast("double").alias("uv_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k)).cast("double")
+        .alias("uv_approx"))
 
 
 def heavy_keywords(feed_rows: DataFrame, share: float = 0.01) -> DataFrame:
@@ -381,4 +385,4 @@ def run_keyword_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_heavy_keywords_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    return heavy_keywords(_feed(spark, data_dir), share)
+    return heavy_keywords(_feed(spark, data_dir, ["keyword"]), share)

@@ -56,6 +56,19 @@ LINE_QUARANTINE_COLUMNS = ["file_name", "line_no", "line", REASON]
 CLICK_QUARANTINE_COLUMNS = ["recv_seq", "arrival_ts", "line", REASON]
 
 
+def computed_once(df: DataFrame, columns: list[Column | str]) -> DataFrame:
+    """Project ``columns`` so that a later filter on them does not evaluate them again.
+
+    Catalyst pushes a filter below the projection that defines its columns and inlines their
+    expressions, and a filter shares no common subexpressions: a validity check over parsed
+    fields would split the text once per reference.  Unpacking the projected row through
+    ``inline`` - a generator, which filters do not cross - keeps one evaluation per row with the
+    shared ``split`` computed once, all inside one generated-code stage.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def _first_reason(*checks: tuple[Column, str]) -> Column:
     expr = None
     for failed, reason in checks:
@@ -92,18 +105,29 @@ def parse_news_log(feed: DataFrame) -> DataFrame:
         (F.col("_page_txt").isNotNull() & F.col("page_id").isNull(), "bad page_id"),
         (~F.col("action").isin("view", "register"), "bad action"),
     )
-    return typed.select(
+    return computed_once(typed, [
         *FEED_KEYS, "arrival_ts", "value", "event_date",
         epoch_millis_to_ts(F.col("_ts_ms")).alias("event_ts"),
         "user_id", "page_id", "section", "action",
         reason.alias(REASON),
-    )
+    ])
 
 
-def news_events(feed: DataFrame) -> DataFrame:
-    """Valid news events, one per feed record (batch): the typed event table."""
-    valid = parse_news_log(feed).where(F.col(REASON).isNull()).select(*NEWS_EVENT_COLUMNS)
-    return valid.dropDuplicates(FEED_KEYS)
+def _with_keys(columns: list[str] | None, all_columns: list[str]) -> list[str]:
+    if columns is None:
+        return list(all_columns)
+    return FEED_KEYS + [c for c in columns if c not in FEED_KEYS]
+
+
+def news_events(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid news events, one per feed record (batch): the typed event table.
+
+    Copies of a record are identical rows, so a ``distinct`` over the record key plus any event
+    columns keeps exactly one row per record.  Passing only the ``columns`` a report needs keeps
+    the de-duplication shuffle narrow; the key columns are always included.
+    """
+    valid = parse_news_log(feed).where(F.col(REASON).isNull())
+    return valid.select(*_with_keys(columns, NEWS_EVENT_COLUMNS)).distinct()
 
 
 def news_events_stream(feed: DataFrame, time_col: str = "arrival_ts", delay: str = "10 seconds",
@@ -134,14 +158,14 @@ def parse_search_feed(feed: DataFrame) -> DataFrame:
         (F.col("user_name") == "", "empty user"),
         (F.col("keyword") == "", "empty keyword"),
     )
-    return fields.select(*FEED_KEYS, "arrival_ts", "value", "user_name", "keyword",
-                         reason.alias(REASON))
+    return computed_once(fields, [*FEED_KEYS, "arrival_ts", "value", "user_name", "keyword",
+                                  reason.alias(REASON)])
 
 
-def search_feed_rows(feed: DataFrame) -> DataFrame:
-    """Valid live searches, one per feed record (batch)."""
-    valid = parse_search_feed(feed).where(F.col(REASON).isNull()).select(*SEARCH_FEED_COLUMNS)
-    return valid.dropDuplicates(FEED_KEYS)
+def search_feed_rows(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid live searches, one per feed record (batch); see :func:`news_events` on ``columns``."""
+    valid = parse_search_feed(feed).where(F.col(REASON).isNull())
+    return valid.select(*_with_keys(columns, SEARCH_FEED_COLUMNS)).distinct()
 
 
 def search_feed_rows_stream(feed: DataFrame, delay: str = "10 seconds") -> DataFrame:
@@ -169,7 +193,7 @@ def parse_search_log(lines: DataFrame) -> DataFrame:
         (F.col("user_name") == "", "empty user"),
         (F.col("keyword") == "", "empty keyword"),
     )
-    return fields.select(*SEARCH_LOG_COLUMNS, "line", reason.alias(REASON))
+    return computed_once(fields, [*SEARCH_LOG_COLUMNS, "line", reason.alias(REASON)])
 
 
 def search_log_rows(lines: DataFrame) -> DataFrame:
@@ -196,7 +220,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         (F.col("up_traffic").isNull(), "bad up_traffic"),
         (F.col("down_traffic").isNull(), "bad down_traffic"),
     )
-    return fields.select(*ACCESS_LOG_COLUMNS, "line", reason.alias(REASON))
+    return computed_once(fields, [*ACCESS_LOG_COLUMNS, "line", reason.alias(REASON)])
 
 
 def access_log_rows(lines: DataFrame) -> DataFrame:
@@ -219,7 +243,7 @@ def parse_ad_clicks(lines: DataFrame) -> DataFrame:
         (F.col("click_date").isNull(), "bad date"),
         (F.col("user_name") == "", "empty user"),
     )
-    return fields.select(*AD_CLICK_COLUMNS, "line", reason.alias(REASON))
+    return computed_once(fields, [*AD_CLICK_COLUMNS, "line", reason.alias(REASON)])
 
 
 def ad_click_rows(lines: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -275,7 +299,8 @@ def ingest(raw: DataFrame, source: str, typed_out: str | None = None,
     fmt = FORMATS[source]
     parsed = fmt.parse(raw)
     if fmt.dedupe_keys:
-        parsed = parsed.dropDuplicates(fmt.dedupe_keys)
+        # Copies of a feed record are identical rows: a distinct keeps one per record key.
+        parsed = parsed.distinct()
     both = typed_out is not None and quarantine_out is not None
     if both:
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
