@@ -171,15 +171,16 @@ def page_pv_event_time_job(window_seconds: int = 3600,
 def run_news_window_metrics(spark: SparkSession, source: str, out_dir: str,
                             metrics: list[str] | None = None,
                             window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                            delay: str = DEFAULT_DELAY, flush: bool = True) -> None:
+                            delay: str = DEFAULT_DELAY, flush: bool = True,
+                            max_files_per_trigger: int | None = None) -> None:
     """Process everything available in the news feed at ``source`` and stop.
 
     ``source`` is a folder receiving feed files (or one file).  Closed windows are written as
     they close; with ``flush`` the still-open windows are then computed from the whole input.
     """
     job = news_metrics_job(window_seconds, delay)
-    query = run_windowed(spark, job, read_stream_table(spark, source, "news_log"), out_dir,
-                         metrics)
+    raw_stream = read_stream_table(spark, source, "news_log", max_files_per_trigger)
+    query = run_windowed(spark, job, raw_stream, out_dir, metrics)
     query.awaitTermination()
     if flush:
         raw = spark.read.schema(SCHEMAS["news_log"]).parquet(source)

@@ -75,11 +75,12 @@ def hot_keywords_job(length_seconds: int = 60, slide_seconds: int = 10, k: int =
 
 def run_hot_keyword_windows(spark: SparkSession, source: str, out_dir: str,
                             outputs: list[str] | None = None, length_seconds: int = 60,
-                            slide_seconds: int = 10, k: int = 3, flush: bool = True) -> None:
+                            slide_seconds: int = 10, k: int = 3, flush: bool = True,
+                            max_files_per_trigger: int | None = None) -> None:
     """Process everything available in the search feed at ``source``, then flush open windows."""
     job = hot_keywords_job(length_seconds, slide_seconds, k)
-    query = run_windowed(spark, job, read_stream_table(spark, source, "search_feed"), out_dir,
-                         outputs)
+    raw_stream = read_stream_table(spark, source, "search_feed", max_files_per_trigger)
+    query = run_windowed(spark, job, raw_stream, out_dir, outputs)
     query.awaitTermination()
     if flush:
         raw = spark.read.schema(SCHEMAS["search_feed"]).parquet(source)
