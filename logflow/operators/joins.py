@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logflow.operators.lists import sorted_value_lists
+
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
@@ -25,14 +27,14 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
                   right_value: str, left_list: str, right_list: str) -> DataFrame:
     """One row per key of either side with the sorted value lists of both sides.
 
-    Each side is reduced to one row per key *before* the join, so the join never multiplies rows.
+    Each side is reduced to one row per key *before* the join, so the join never multiplies rows,
+    and each list is built from pre-counted values, so a hot key ships one row per distinct value.
     Null keys form their own group on both sides and match each other (null-safe equality); a key
     present on one side only gets an empty list for the other.  Null values are left out of the
     lists.
     """
     def lists(df: DataFrame, value: str, out: str, side_key: str) -> DataFrame:
-        return df.groupBy(F.col(key).alias(side_key)).agg(
-            F.sort_array(F.collect_list(value)).alias(out))
+        return sorted_value_lists(df, [F.col(key).alias(side_key)], value, out)
 
     a = lists(left, left_value, left_list, "_lkey")
     b = lists(right, right_value, right_list, "_rkey")

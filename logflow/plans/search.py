@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.columns import utc_date
 from logflow.operators.filters import filter_optional_lists
+from logflow.operators.lists import sorted_value_lists
 from logflow.operators.ranking import top_n_per_group, with_group_total
 from logflow.operators.sampling import hash_top_n
 from logflow.session import ensure_checkpoint_dir, new_output_dir
@@ -96,19 +97,31 @@ def searches_per_city(rows: DataFrame) -> DataFrame:
 def platform_city_grid(rows: DataFrame, max_axis: int = MAX_GRID_AXIS) -> DataFrame:
     """Searches and users for every (city, platform) pair of the seen values, zeros included.
 
-    The grid is built per city by generating its row for each platform: the distinct platforms
-    (checked to be at most ``max_axis``) become a literal array that each city row explodes,
-    and the measured pairs are joined onto it.  No cross join is planned.
+    The output is the product of the two distinct-value sets, so its size is set by them, not by
+    the number of search rows.  When there are at most ``max_axis`` platforms (checked with a
+    bounded read of the distinct values), each city row generates its platforms from a literal
+    array.  With more platforms nothing goes through the driver: the platforms are hashed into
+    buckets, every city is repeated once per bucket and the two sides meet in an equi-join on
+    the bucket number, which spreads the product over many tasks.  Measured pairs are joined
+    onto the grid; no cross join is planned either way.
     """
-    platforms = [r[0] for r in rows.select("platform").distinct().limit(max_axis + 1).collect()]
-    if len(platforms) > max_axis:
-        raise ValueError(f"more than {max_axis} distinct platforms; the grid would be too large")
     measured = rows.groupBy("city", "platform").agg(
         F.count(F.lit(1)).alias("searches"), F.countDistinct("user_name").alias("users"))
+    cities = rows.select("city").distinct()
+    distinct_platforms = rows.select("platform").distinct()
+    platforms = [r[0] for r in distinct_platforms.limit(max_axis + 1).collect()]
     if not platforms:
         return measured
-    axis = F.array(*[F.lit(p).cast("string") for p in platforms])
-    grid = rows.select("city").distinct().select("city", F.explode(axis).alias("platform"))
+    if len(platforms) <= max_axis:
+        axis = F.array(*[F.lit(p).cast("string") for p in platforms])
+        grid = cities.select("city", F.explode(axis).alias("platform"))
+    else:
+        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        city_side = cities.select("city", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                  .alias("_bucket"))
+        platform_side = distinct_platforms.select(
+            "platform", F.pmod(F.xxhash64("platform"), F.lit(buckets)).alias("_bucket"))
+        grid = city_side.join(platform_side, "_bucket").select("city", "platform")
     joined = grid.join(measured, grid["city"].eqNullSafe(measured["city"])
                        & grid["platform"].eqNullSafe(measured["platform"]), "left")
     return joined.select(
@@ -125,10 +138,13 @@ def distinct_search_lines(rows: DataFrame) -> DataFrame:
 
 
 def user_keyword_lists(rows: DataFrame) -> DataFrame:
-    """Per (search_date, user): every keyword searched, repeats kept, sorted by code point."""
-    return rows.groupBy("search_date", "user_name").agg(
-        F.sort_array(F.collect_list("keyword")).alias("keywords")
-    ).select("search_date", "user_name", "keywords", F.size("keywords").cast("int").alias("n"))
+    """Per (search_date, user): every keyword searched, repeats kept, sorted by code point.
+
+    Repeated keywords of a user are counted before the shuffle, so a user with a huge number of
+    searches ships one row per distinct keyword."""
+    lists = sorted_value_lists(rows, ["search_date", "user_name"], "keyword", "keywords")
+    return lists.select("search_date", "user_name", "keywords",
+                        F.size("keywords").cast("int").alias("n"))
 
 
 def sample_users(rows: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:

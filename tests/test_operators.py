@@ -14,8 +14,10 @@ from logflow.operators import (
     filter_optional_lists,
     hash_sample,
     hash_top_n,
+    sorted_value_lists,
     top_n_per_group,
 )
+from logflow.plans.search import platform_city_grid
 
 
 def test_filter_optional_lists(spark):
@@ -53,6 +55,34 @@ def test_cogroup_null_keys_and_one_sided_keys(spark):
     assert got == {"a": ([1], [8, 9]), None: ([3], [5]), "b": ([2], []), "c": ([], [1])}
 
 
+def test_sorted_value_lists_match_sorting_all_values(spark):
+    rnd = random.Random(11)
+    # A hot key holds most rows; values repeat, and some keys and values are null.
+    keys = ["hot"] * 700 + [f"k{rnd.randint(0, 40)}" for _ in range(300)] + [None] * 20
+    rows = [(k, rnd.choice(["b", "a", "c", "a", None, "é", "Z", ""])) for k in keys]
+    rows.append(("only-null", None))
+    df = spark.createDataFrame(rows, "k string, v string").repartition(5)
+    want: dict = {}
+    for k, v in rows:
+        want.setdefault(k, [])
+        if v is not None:
+            want[k].append(v)
+    want = {k: sorted(vs) for k, vs in want.items()}
+    got = {r.k: r.vs for r in sorted_value_lists(df, ["k"], "v", "vs").collect()}
+    assert got == want
+
+
+def test_platform_grid_bucketed_path_equals_literal_path(spark):
+    rows = [("c1", "p1", "u1"), ("c1", "p1", "u2"), ("c2", "p2", "u1"), (None, "p3", "u3"),
+            ("c3", None, "u1"), ("c3", None, "u1")]
+    df = spark.createDataFrame(rows, "city string, platform string, user_name string")
+    literal = {tuple(r) for r in platform_city_grid(df).collect()}
+    bucketed = {tuple(r) for r in platform_city_grid(df, max_axis=1).collect()}
+    assert len(literal) == 4 * 4
+    assert bucketed == literal
+    assert ("c1", "p1", 2, 2) in literal and ("c2", "p1", 0, 0) in literal
+
+
 def _h(text):
     return int(hashlib.md5(text.encode()).hexdigest()[:8], 16)
 
