@@ -43,6 +43,13 @@ def start_blacklist_filter(spark: SparkSession, source: str, blacklist: DataFram
                            available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start filtering the click stream at ``source`` into ``out_dir/passed``."""
     clicks = read_stream_table(spark, source, "ad_click_lines", max_files_per_trigger)
+    return start_blacklist_filter_on(clicks, blacklist, out_dir, available_now)
+
+
+def start_blacklist_filter_on(clicks: DataFrame, blacklist: DataFrame, out_dir: str,
+                              available_now: bool = False):
+    """Start filtering any stream of received click lines (files, a socket, a topic decoded
+    with :mod:`logflow.sources.live`) into ``out_dir/passed``."""
     return _start_file_sink(filter_blacklisted(clicks, blacklist), out_dir, "passed",
                             available_now)
 
