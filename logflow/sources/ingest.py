@@ -131,17 +131,21 @@ def news_events(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def news_events_stream(feed: DataFrame, time_col: str = "arrival_ts", delay: str = "10 seconds",
-                       keep: Column | None = None) -> DataFrame:
+                       keep: Column | None = None, columns: list[str] | None = None) -> DataFrame:
     """Valid news events of a feed stream, one per feed record.
 
     Copies of a record are identical, so ``time_col`` is part of the de-duplication key; the
     watermark on it bounds the de-duplication state.  ``keep`` is an optional row filter applied
-    before the watermark.
+    before the watermark.  ``columns`` limits the event columns carried (the record position and
+    ``time_col`` are always kept), which keeps the de-duplication state small.
     """
-    valid = parse_news_log(feed).where(F.col(REASON).isNull()).select(*NEWS_EVENT_COLUMNS)
+    wanted = _with_keys(columns and list(dict.fromkeys([*columns, time_col])),
+                        NEWS_EVENT_COLUMNS)
+    valid = parse_news_log(feed).where(F.col(REASON).isNull())
     if keep is not None:
         valid = valid.where(keep)
-    return valid.withWatermark(time_col, delay).dropDuplicates(FEED_KEYS + [time_col])
+    return valid.select(*wanted).withWatermark(time_col, delay).dropDuplicates(
+        FEED_KEYS + [time_col])
 
 
 # --------------------------------------------------------------------------- search feed

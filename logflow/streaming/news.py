@@ -51,12 +51,22 @@ METRIC_SCHEMAS = {
 
 
 def rollup_by_window(rows: DataFrame, time_col: str = "arrival_ts",
-                     window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Event counts per (window, page, section, user with anonymous as -1, action)."""
-    user = F.coalesce(F.col("user_id"), F.lit(ANONYMOUS_USER)).alias("user_key")
+                     window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                     keys: list[str] | None = None) -> DataFrame:
+    """Event counts per (window, grouping keys, action).
+
+    ``keys`` are taken from page_id, section and user_key (the user id with anonymous as -1);
+    by default all three, which serves every metric.  Fewer keys give a smaller state.
+    """
+    wanted = ROLLUP_KEYS if keys is None else [k for k in ROLLUP_KEYS if k in keys]
+    columns = {
+        "page_id": F.col("page_id"),
+        "section": F.col("section"),
+        "user_key": F.coalesce(F.col("user_id"), F.lit(ANONYMOUS_USER)).alias("user_key"),
+    }
     return rows.groupBy(
         F.window(time_col, f"{window_seconds} seconds").alias("window"),
-        "page_id", "section", user, "action",
+        *[columns[k] for k in wanted], "action",
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -108,17 +118,47 @@ METRICS = {
     "section_pv": section_pv,
 }
 
+ROLLUP_KEYS = ["page_id", "section", "user_key"]
+# Grouping keys and the action each metric reads from the rollup.
+METRIC_KEYS = {
+    "page_pv": ["page_id"],
+    "page_uv": ["page_id", "user_key"],
+    "registrations": [],
+    "bounce_users": ["user_key"],
+    "section_pv": ["section"],
+}
+METRIC_ACTION = {
+    "page_pv": "view",
+    "page_uv": "view",
+    "registrations": "register",
+    "bounce_users": "view",
+    "section_pv": "view",
+}
+# Event columns behind each rollup key.
+KEY_COLUMNS = {"page_id": ["page_id"], "section": ["section"], "user_key": ["user_id"]}
+
 
 def news_metrics_job(window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                     delay: str = DEFAULT_DELAY) -> WindowedJob:
-    """The five arrival-time window metrics as one windowed job."""
+                     delay: str = DEFAULT_DELAY,
+                     metrics: list[str] | None = None) -> WindowedJob:
+    """The arrival-time window metrics (all five by default) as one windowed job.
+
+    The stream carries only the actions and columns the chosen metrics read, and the rollup
+    groups only by their keys, so a single metric keeps a much smaller state than all five.
+    The metric set is part of the job: a checkpoint folder serves one set.
+    """
+    names = list(metrics or METRICS)
+    keys = sorted({k for m in names for k in METRIC_KEYS[m]}, key=ROLLUP_KEYS.index)
+    actions = sorted({METRIC_ACTION[m] for m in names})
+    columns = ["arrival_ts", "action", *[c for k in keys for c in KEY_COLUMNS[k]]]
+    keep = F.col("action").isin(*actions)
     return WindowedJob(
         name="news_metrics",
         raw_table="news_log",
-        rows=lambda raw: news_events_stream(raw, "arrival_ts", delay),
-        rows_batch=news_events,
-        rollup=lambda rows: rollup_by_window(rows, "arrival_ts", window_seconds),
-        outputs=METRICS,
+        rows=lambda raw: news_events_stream(raw, "arrival_ts", delay, keep=keep, columns=columns),
+        rows_batch=lambda raw: news_events(raw, columns).where(keep),
+        rollup=lambda rows: rollup_by_window(rows, "arrival_ts", window_seconds, keys),
+        outputs={m: METRICS[m] for m in names},
         time_col="arrival_ts",
         slide_seconds=window_seconds,
     )
@@ -178,7 +218,7 @@ def run_news_window_metrics(spark: SparkSession, source: str, out_dir: str,
     ``source`` is a folder receiving feed files (or one file).  Closed windows are written as
     they close; with ``flush`` the still-open windows are then computed from the whole input.
     """
-    job = news_metrics_job(window_seconds, delay)
+    job = news_metrics_job(window_seconds, delay, metrics)
     raw_stream = read_stream_table(spark, source, "news_log", max_files_per_trigger)
     query = run_windowed(spark, job, raw_stream, out_dir, metrics)
     query.awaitTermination()
