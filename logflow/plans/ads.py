@@ -57,6 +57,20 @@ def blocked_click_report(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     return removed.groupBy("click_date", "user_name").agg(F.count(F.lit(1)).alias("clicks"))
 
 
+def blocked_click_share(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Per click date: clicks received, clicks the blacklist blocks and the blocked share.
+
+    The blocked users are flagged through a size-checked broadcast join, so the clicks are not
+    shuffled for the join; the daily counts are combined map-side before one small shuffle.
+    """
+    blocked = broadcast_if_small(blocked_users(blacklist).withColumn("_blocked", F.lit(True)))
+    per_day = clicks.join(blocked, "user_name", "left").groupBy("click_date").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count("_blocked").alias("blocked_clicks"))
+    return per_day.select(
+        "click_date", "clicks", "blocked_clicks",
+        (F.col("blocked_clicks") / F.col("clicks")).alias("blocked_share"))
+
+
 def _clicks(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
     return ad_click_rows(read_table(spark, data_dir, "ad_click_lines"), keep_line)
 
@@ -73,6 +87,10 @@ def run_click_blacklist_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_blacklist_flag(_clicks(spark, data_dir), _blacklist(spark, data_dir))
 
 
+def run_blocked_click_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocked_click_share(_clicks(spark, data_dir), _blacklist(spark, data_dir))
+
+
 def run_blocked_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocked_click_report(_clicks(spark, data_dir), _blacklist(spark, data_dir))
 
@@ -97,3 +115,10 @@ WITH {_CLICKS}, {_BLOCKED}
 SELECT click_date, user_name, count(*)::BIGINT AS clicks
 FROM clicks WHERE user_name IN (SELECT user_name FROM blocked) GROUP BY ALL
 """
+
+BLOCKED_CLICK_SHARE_SQL = f"""
+WITH {_CLICKS}, {_BLOCKED}
+SELECT c.click_date, count(*)::BIGINT AS clicks, count(b.user_name)::BIGINT AS blocked_clicks,
+       count(b.user_name) / count(*) AS blocked_share
+FROM clicks c LEFT JOIN blocked b ON c.user_name = b.user_name GROUP BY c.click_date
+"""

@@ -113,6 +113,55 @@ def section_daily_share(events: DataFrame) -> DataFrame:
             .orderBy(F.desc("day_pv"), F.asc("event_date"), F.desc("pv"), F.asc("section")))
 
 
+SESSION_GAP_MINUTES = 30
+
+
+def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Visits of known users: their views cut into sessions wherever the time to the next view
+    exceeds ``gap_minutes``.  One row per session with its first and last view time, length,
+    views and distinct pages.
+
+    Views are first combined per (user, time bucket one gap wide): views in one bucket are less
+    than a gap apart, so they always share a session, and the combining happens map-side.  The
+    buckets are then merged by a session window whose gap runs from each bucket's last view,
+    so a user with a huge number of views ships one row per active bucket, not one per view.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    micros = F.unix_micros("event_ts")
+    bucket = ((micros - F.pmod(micros, F.lit(gap_us))) / F.lit(gap_us)).cast("bigint")
+    known = views(events).where(F.col("user_id").isNotNull())
+    buckets = known.groupBy("user_id", bucket.alias("_bucket")).agg(
+        F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"),
+        F.count(F.lit(1)).alias("_views"), F.collect_set("page_id").alias("_pages"))
+    reach_us = F.unix_micros("_last") - F.unix_micros("_first") + F.lit(gap_us)
+    reach = F.make_interval(secs=(reach_us.cast("decimal(20,0)") / F.lit(1_000_000))
+                            .cast("decimal(18,6)"))
+    sessions = buckets.groupBy("user_id", F.session_window("_first", reach).alias("_s")).agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+        F.sum("_views").alias("views"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_pages")))).cast("bigint")
+        .alias("pages"))
+    duration = F.expr("(unix_micros(session_end) - unix_micros(session_start)) div 1000")
+    return sessions.select("user_id", "session_start", "session_end",
+                           duration.alias("duration_ms"), "views", "pages")
+
+
+def news_arrival_lag(events: DataFrame, max_lateness_ms: int = 600_000) -> DataFrame:
+    """Delivery delay of the news feed per (topic, partition, arrival hour): records, the
+    smallest, largest and mean delay of arrival after the event time in milliseconds, and the
+    records later than ``max_lateness_ms`` - the figures to size watermarks from."""
+    lag_us = F.unix_micros("arrival_ts") - F.unix_micros("event_ts")
+    lag_ms = F.expr("(unix_micros(arrival_ts) - unix_micros(event_ts)) div 1000")
+    return events.groupBy("topic", "kafka_partition",
+                          F.date_trunc("hour", "arrival_ts").alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min(lag_ms).alias("min_lag_ms"),
+        F.max(lag_ms).alias("max_lag_ms"),
+        F.round(F.avg(lag_ms), 3).alias("avg_lag_ms"),
+        F.count_if(lag_us > F.lit(max_lateness_ms * 1000)).alias("late_records"),
+    )
+
+
 def late_news_events(events: DataFrame, max_lateness_ms: int = 600_000) -> DataFrame:
     """Events whose arrival trails the event time by more than ``max_lateness_ms``."""
     lag_us = F.unix_micros("arrival_ts") - F.unix_micros("event_ts")
@@ -182,6 +231,14 @@ def run_section_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return section_daily_share(_events(spark, data_dir, ["event_date", "action", "section"]))
 
 
+def run_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_sessions(_events(spark, data_dir, ["event_ts", "user_id", "page_id", "action"]))
+
+
+def run_news_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return news_arrival_lag(_events(spark, data_dir, ["arrival_ts", "event_ts"]))
+
+
 def run_late_news_events(spark: SparkSession, data_dir: str,
                          max_lateness_ms: int = 600_000) -> DataFrame:
     return late_news_events(_events(spark, data_dir, ["event_ts", "arrival_ts"]), max_lateness_ms)
@@ -203,6 +260,32 @@ def run_overall_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 _EV = f"events AS ({NEWS_EVENTS_SQL})"
 _VIEWS = "views AS (SELECT *, coalesce(user_id, -1) AS user_key FROM events WHERE action = 'view')"
 
+USER_SESSIONS_SQL = f"""
+WITH {_EV},
+known AS (SELECT user_id, event_ts, page_id,
+                 coalesce(event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts)
+                          > INTERVAL 30 MINUTE, true) AS starts
+          FROM events WHERE action = 'view' AND user_id IS NOT NULL),
+numbered AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY user_id ORDER BY event_ts
+                                                  ROWS UNBOUNDED PRECEDING) AS session_no
+             FROM known)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
+       (epoch_us(max(event_ts)) - epoch_us(min(event_ts))) // 1000 AS duration_ms,
+       count(*)::BIGINT AS views, count(DISTINCT page_id)::BIGINT AS pages
+FROM numbered GROUP BY user_id, session_no
+"""
+
+NEWS_ARRIVAL_LAG_SQL = f"""
+WITH {_EV}, lagged AS (
+  SELECT topic, kafka_partition, date_trunc('hour', arrival_ts) AS arrival_hour,
+         epoch_us(arrival_ts) - epoch_us(event_ts) AS lag_us FROM events)
+SELECT topic, kafka_partition, arrival_hour, count(*)::BIGINT AS records,
+       min(lag_us // 1000) AS min_lag_ms, max(lag_us // 1000) AS max_lag_ms,
+       round(avg(lag_us // 1000), 3) AS avg_lag_ms,
+       count(*) FILTER (WHERE lag_us > 600000000)::BIGINT AS late_records
+FROM lagged GROUP BY ALL
+"""
+
 OVERALL_UV_SQL = f"""
 WITH {_EV}, {_VIEWS}
 SELECT count(*)::BIGINT AS pv, count(DISTINCT user_key)::BIGINT AS uv,

@@ -48,6 +48,22 @@ def keyword_daily_uv(rows: DataFrame) -> DataFrame:
         F.countDistinct("user_name").alias("uv"), F.count(F.lit(1)).alias("searches"))
 
 
+def keyword_day_over_day(rows: DataFrame) -> DataFrame:
+    """Per (search_date, keyword): searches and distinct users next to the previous calendar
+    day's figures for the same keyword (null when the keyword was not searched that day).
+
+    The daily figures are computed once and joined to themselves shifted by one day; both sides
+    are one row per (day, keyword), so the join never multiplies rows.
+    """
+    daily = rows.groupBy("search_date", "keyword").agg(
+        F.count(F.lit(1)).alias("searches"), F.countDistinct("user_name").alias("uv"))
+    previous = daily.select(F.date_add("search_date", 1).alias("search_date"), "keyword",
+                            F.col("searches").alias("prev_searches"),
+                            F.col("uv").alias("prev_uv"))
+    return daily.join(previous, ["search_date", "keyword"], "left").select(
+        "search_date", "keyword", "searches", "uv", "prev_searches", "prev_uv")
+
+
 def daily_top_keywords(rows: DataFrame, cities: Sequence[str] | None = DEFAULT_CITIES,
                        platforms: Sequence[str] | None = DEFAULT_PLATFORMS,
                        versions: Sequence[str] | None = DEFAULT_VERSIONS, n: int = 3) -> DataFrame:
@@ -216,6 +232,10 @@ def run_daily_keyword_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_keyword_digest(daily_top_keywords(read_search_rows(spark, data_dir)))
 
 
+def run_keyword_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyword_day_over_day(read_search_rows(spark, data_dir))
+
+
 def run_keyword_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_daily_uv(read_search_rows(spark, data_dir))
 
@@ -295,6 +315,15 @@ SELECT search_date, keyword, count(DISTINCT user_name)::BIGINT AS uv, count(*)::
 FROM log_rows GROUP BY ALL
 """
 
+KEYWORD_DAY_OVER_DAY_SQL = f"""
+WITH {_LOG}, daily AS (
+  SELECT search_date, keyword, count(*)::BIGINT AS searches,
+         count(DISTINCT user_name)::BIGINT AS uv
+  FROM log_rows GROUP BY ALL)
+SELECT d.search_date, d.keyword, d.searches, d.uv, p.searches AS prev_searches, p.uv AS prev_uv
+FROM daily d LEFT JOIN daily p ON p.keyword = d.keyword AND p.search_date + 1 = d.search_date
+"""
+
 SEARCH_FILTER_LISTS_SQL = f"""
 WITH {_LOG}
 SELECT * FROM log_rows

@@ -24,6 +24,7 @@ CASES = {
     "daily_top_keywords": (search.run_daily_top_keywords, search.DAILY_TOP_KEYWORDS_SQL),
     "daily_keyword_digest": (search.run_daily_keyword_digest, search.DAILY_KEYWORD_DIGEST_SQL),
     "keyword_daily_uv": (search.run_keyword_daily_uv, search.KEYWORD_DAILY_UV_SQL),
+    "keyword_day_over_day": (search.run_keyword_day_over_day, search.KEYWORD_DAY_OVER_DAY_SQL),
     "search_filter_lists": (search.run_search_filter_lists, search.SEARCH_FILTER_LISTS_SQL),
     "searches_per_city": (search.run_searches_per_city, search.SEARCHES_PER_CITY_SQL),
     "platform_city_grid": (search.run_platform_city_grid, search.PLATFORM_CITY_GRID_SQL),
@@ -47,6 +48,7 @@ CASES = {
     "effective_blacklist": (ads.run_effective_blacklist, ads.EFFECTIVE_BLACKLIST_SQL),
     "click_blacklist_flag": (ads.run_click_blacklist_flag, ads.CLICK_BLACKLIST_FLAG_SQL),
     "blocked_click_report": (ads.run_blocked_click_report, ads.BLOCKED_CLICK_REPORT_SQL),
+    "blocked_click_share": (ads.run_blocked_click_share, ads.BLOCKED_CLICK_SHARE_SQL),
     "overall_uv": (news.run_overall_uv, news.OVERALL_UV_SQL),
     "top_pages": (news.run_top_pages, news.TOP_PAGES_SQL),
     "news_daily_report": (news.run_news_daily_report, news.NEWS_DAILY_REPORT_SQL),
@@ -55,6 +57,8 @@ CASES = {
     "page_section_views": (news.run_page_section_views, news.PAGE_SECTION_VIEWS_SQL),
     "section_daily_share": (news.run_section_daily_share, news.SECTION_DAILY_SHARE_SQL),
     "late_news_events": (news.run_late_news_events, news.LATE_NEWS_EVENTS_SQL),
+    "user_sessions": (news.run_user_sessions, news.USER_SESSIONS_SQL),
+    "news_arrival_lag": (news.run_news_arrival_lag, news.NEWS_ARRIVAL_LAG_SQL),
     "sample_news_fraction": (news.run_sample_news_fraction, news.SAMPLE_NEWS_FRACTION_SQL),
     "feed_partition_counts": (feeds.run_feed_partition_counts, feeds.FEED_PARTITION_COUNTS_SQL),
     "feed_replays": (feeds.run_feed_replays, feeds.FEED_REPLAYS_SQL),
