@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -297,17 +296,16 @@ def ingest(raw: DataFrame, source: str, typed_out: str | None = None,
     """Parse ``raw`` once, write typed rows and quarantined records, and count both.
 
     The counts are gathered with an ``Observation`` on the pass that writes the typed rows, so
-    they cost no extra read.  When both outputs are written the parsed records are persisted
-    (memory and disk) between the two writes; without outputs the pass runs into a no-op sink.
+    they cost no extra read; without a typed output that pass runs into a no-op sink.  The
+    quarantine is written by a second pass over ``raw`` instead of caching every parsed record:
+    its filter on the reject reason is pushed below the de-duplication, so that pass shuffles
+    only rejected records, and nothing of the size of the input is held on executors.
     """
     fmt = FORMATS[source]
     parsed = fmt.parse(raw)
     if fmt.dedupe_keys:
         # Copies of a feed record are identical rows: a distinct keeps one per record key.
         parsed = parsed.distinct()
-    both = typed_out is not None and quarantine_out is not None
-    if both:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     obs = Observation(f"ingest_{source}")
     is_valid = F.col(REASON).isNull()
     observed = parsed.observe(
@@ -316,25 +314,21 @@ def ingest(raw: DataFrame, source: str, typed_out: str | None = None,
         F.count_if(is_valid).alias("valid"),
         F.count_if(~is_valid).alias("invalid"),
     )
-    try:
-        if quarantine_out is not None and typed_out is None:
-            observed.where(~is_valid).select(*fmt.quarantine_columns).write.mode(mode).parquet(
-                quarantine_out)
+    if quarantine_out is not None and typed_out is None:
+        observed.where(~is_valid).select(*fmt.quarantine_columns).write.mode(mode).parquet(
+            quarantine_out)
+    else:
+        typed = observed.where(is_valid).select(*fmt.typed_columns)
+        if typed_out is None:
+            typed.write.format("noop").mode("overwrite").save()
         else:
-            typed = observed.where(is_valid).select(*fmt.typed_columns)
-            if typed_out is None:
-                typed.write.format("noop").mode("overwrite").save()
-            else:
-                writer = typed.write.mode(mode)
-                if fmt.partition_by:
-                    writer = writer.partitionBy(*fmt.partition_by)
-                writer.parquet(typed_out)
-            if quarantine_out is not None:
-                parsed.where(~is_valid).select(*fmt.quarantine_columns).write.mode(mode).parquet(
-                    quarantine_out)
-    finally:
-        if both:
-            parsed.unpersist()
+            writer = typed.write.mode(mode)
+            if fmt.partition_by:
+                writer = writer.partitionBy(*fmt.partition_by)
+            writer.parquet(typed_out)
+        if quarantine_out is not None:
+            parsed.where(~is_valid).select(*fmt.quarantine_columns).write.mode(mode).parquet(
+                quarantine_out)
     metrics = obs.get
     return IngestCounts(source, int(metrics["records"]), int(metrics["valid"]),
                         int(metrics["invalid"]))
