@@ -198,8 +198,17 @@ def feed_daily_top_keywords(feed_rows: DataFrame, k: int = 3) -> DataFrame:
 
 
 def users_search_and_click(log_rows: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Distinct users present both among searchers and among ad clickers."""
-    return log_rows.select("user_name").intersect(clicks.select("user_name"))
+    """Distinct users present both among searchers and among ad clickers.
+
+    Each side is made distinct first (combined map-side), so the semi-join sees every user at
+    most once per side however many searches or clicks a user has, and both sides arrive
+    hash-partitioned by user, ready for the join.  Null names match each other, as in a set
+    intersection.
+    """
+    searchers = log_rows.select("user_name").distinct()
+    clickers = clicks.select(F.col("user_name").alias("_clicker")).distinct()
+    return searchers.join(clickers, searchers["user_name"].eqNullSafe(clickers["_clicker"]),
+                          "left_semi")
 
 
 def read_search_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def student_score_join(students: DataFrame, scores: DataFrame) -> DataFrame:
 def students_with_scores(students: DataFrame, scores: DataFrame,
                          threshold: int = 80) -> DataFrame:
     """Student rows with at least one score of ``threshold`` or more, each row once (semi-join)."""
-    good = scores.where(F.col("score") >= threshold).select("name")
+    good = scores.where(F.col("score") >= threshold).select("name").distinct()
     return students.join(good, "name", "left_semi").select("name", "age")
 
 
