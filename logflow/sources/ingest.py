@@ -21,6 +21,7 @@ The ``*_SQL`` constants state the same rules in DuckDB SQL; tests use them as in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -77,17 +78,26 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
 
 # --------------------------------------------------------------------------- news feed
 
-def parse_news_log(feed: DataFrame) -> DataFrame:
-    """News feed records with typed event fields and a reject reason."""
+RAW_FEED_COLUMNS = ("arrival_ts", "value")
+
+
+def parse_news_log(feed: DataFrame, carry: Sequence[str] = RAW_FEED_COLUMNS) -> DataFrame:
+    """News feed records with typed event fields and a reject reason.
+
+    ``carry`` names the raw columns (of ``arrival_ts`` and ``value``) passed through besides the
+    record key; a report that needs neither leaves them out, so the scan does not read
+    ``arrival_ts`` at all.
+    """
+    carry = [c for c in RAW_FEED_COLUMNS if c in carry]
     p = F.split(F.col("value"), " ", -1)
     fields = feed.select(
-        *FEED_KEYS, "arrival_ts", "value",
+        *FEED_KEYS, *carry,
         F.size(p).alias("_n"),
         *[field(p, i).alias(f"_f{i}") for i in range(6)],
     )
     user_txt, page_txt, section_txt = (null_text(F.col(c)) for c in ("_f2", "_f3", "_f4"))
     typed = fields.select(
-        *FEED_KEYS, "arrival_ts", "value", "_n", "_f5",
+        *FEED_KEYS, *carry, "_n", "_f5",
         user_txt.alias("_user_txt"), page_txt.alias("_page_txt"),
         date_or_null(F.col("_f0"), "yyyy-MM-dd").alias("event_date"),
         digits_as_long(F.col("_f1")).alias("_ts_ms"),
@@ -105,7 +115,7 @@ def parse_news_log(feed: DataFrame) -> DataFrame:
         (~F.col("action").isin("view", "register"), "bad action"),
     )
     return computed_once(typed, [
-        *FEED_KEYS, "arrival_ts", "value", "event_date",
+        *FEED_KEYS, *carry, "event_date",
         epoch_millis_to_ts(F.col("_ts_ms")).alias("event_ts"),
         "user_id", "page_id", "section", "action",
         reason.alias(REASON),
@@ -125,8 +135,9 @@ def news_events(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     columns keeps exactly one row per record.  Passing only the ``columns`` a report needs keeps
     the de-duplication shuffle narrow; the key columns are always included.
     """
-    valid = parse_news_log(feed).where(F.col(REASON).isNull())
-    return valid.select(*_with_keys(columns, NEWS_EVENT_COLUMNS)).distinct()
+    wanted = _with_keys(columns, NEWS_EVENT_COLUMNS)
+    valid = parse_news_log(feed, [c for c in RAW_FEED_COLUMNS if c in wanted])
+    return valid.where(F.col(REASON).isNull()).select(*wanted).distinct()
 
 
 def news_events_stream(feed: DataFrame, time_col: str = "arrival_ts", delay: str = "10 seconds",

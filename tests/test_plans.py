@@ -39,8 +39,10 @@ def test_plan_has_no_python_rows_or_pair_explosion(spark, sf_small, name):
 
 
 def test_scans_are_pruned_to_needed_columns(spark, sf_small):
-    from logflow.plans import feeds, students, text
+    from logflow.plans import feeds, news, students, text
     assert _scanned_columns(_plan(text.run_word_count(spark, sf_small))) == [{"line"}]
     assert _scanned_columns(_plan(students.run_students_by_age(spark, sf_small))) == [{"age"}]
     feed_scans = _scanned_columns(_plan(feeds.run_feed_replays(spark, sf_small)))
     assert all("value" not in cols for cols in feed_scans)
+    news_scans = _scanned_columns(_plan(news.run_top_pages(spark, sf_small)))
+    assert news_scans and all("arrival_ts" not in cols for cols in news_scans)
