@@ -102,23 +102,29 @@ def _last_closed_start(spark: SparkSession, out_dir: str):
     return marks.agg(F.max("window_start")).first()[0]
 
 
-def flush_open_windows(spark: SparkSession, job: WindowedJob, raw_batch: DataFrame, out_dir: str,
-                       outputs: list[str] | None = None) -> None:
-    """Compute the windows the stream has not closed yet from the whole input, as a batch.
+def open_window_rollup(job: WindowedJob, raw_batch: DataFrame, last_closed) -> DataFrame:
+    """The rollup rows of windows starting after ``last_closed`` (all windows when it is None).
 
-    Only rows that can fall into a window starting after the last closed one are read (a filter
-    on the job's time column, which the Parquet scan can use when the column is stored).  The
-    results replace the ``open`` folder of each output.
+    Only rows that can fall into such a window are read.  When the job's time column is a raw
+    column (arrival time), the filter is applied to the raw records before parsing, so the
+    Parquet scan skips the row groups and files of the closed past; a time parsed from the
+    record is filtered after parsing.
     """
+    if last_closed is None:
+        return job.rollup(job.rows_batch(raw_batch))
+    lower = F.lit(last_closed) + F.expr(f"INTERVAL {job.slide_seconds} SECONDS")
+    if job.time_col in raw_batch.columns:
+        raw_batch = raw_batch.where(F.col(job.time_col) >= lower)
+    rows = job.rows_batch(raw_batch).where(F.col(job.time_col) >= lower)
+    return job.rollup(rows).where(F.col("window.start") > F.lit(last_closed))
+
+
+def flush_open_windows(spark: SparkSession, job: WindowedJob, raw_batch: DataFrame, out_dir: str,
+                       outputs: list[str] | None = None) -> None:
+    """Compute the windows the stream has not closed yet from the whole input, as a batch, and
+    replace the ``open`` folder of each output with them."""
     names = list(outputs or job.outputs)
-    last = _last_closed_start(spark, out_dir)
-    rows = job.rows_batch(raw_batch)
-    if last is not None:
-        lower = F.lit(last) + F.expr(f"INTERVAL {job.slide_seconds} SECONDS")
-        rows = rows.where(F.col(job.time_col) >= lower)
-    rolled = job.rollup(rows)
-    if last is not None:
-        rolled = rolled.where(F.col("window.start") > F.lit(last))
+    rolled = open_window_rollup(job, raw_batch, _last_closed_start(spark, out_dir))
     rolled = rolled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name in names:

@@ -46,3 +46,16 @@ def test_scans_are_pruned_to_needed_columns(spark, sf_small):
     assert all("value" not in cols for cols in feed_scans)
     news_scans = _scanned_columns(_plan(news.run_top_pages(spark, sf_small)))
     assert news_scans and all("arrival_ts" not in cols for cols in news_scans)
+
+
+def test_open_window_flush_skips_the_closed_past_in_the_scan(spark, sf_small):
+    import datetime as dt
+
+    from logflow.sources.tables import read_table
+    from logflow.streaming.news import news_metrics_job
+    from logflow.streaming.runner import open_window_rollup
+
+    raw = read_table(spark, sf_small, "news_log")
+    plan = _plan(open_window_rollup(news_metrics_job(), raw, dt.datetime(2026, 3, 5)))
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
+    assert pushed and all("GreaterThanOrEqual(arrival_ts" in p for p in pushed)
