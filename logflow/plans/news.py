@@ -55,21 +55,29 @@ def _daily_user_views(events: DataFrame) -> DataFrame:
 def news_daily_report(events: DataFrame) -> DataFrame:
     """Per event date: views, visitors, registrations, bounced users and distinct pages.
 
-    Bounces and visitors come from one per-(day, user) aggregate; the event counts from a second
-    aggregate over the same scan; both are one row per day before they are joined.
+    One pass over the events: a grouping-sets aggregation counts views and registrations per
+    (day, user) and per (day, page) at once - Spark expands each event into both sets before
+    the map-side partial aggregation, so the feed is read and de-duplicated once and the shuffle
+    carries combined rows.  A second aggregation per day derives everything from those counts:
+    visitors are users with views, bounced users those with exactly one, pages the non-null
+    pages with views.  Nothing is collected into lists, so a hot user or page costs no more.
     """
     is_view = F.col("action") == "view"
-    per_day = events.groupBy("event_date").agg(
-        F.count_if(is_view).alias("pv"),
-        F.count_if(F.col("action") == "register").alias("registrations"),
-        F.countDistinct(F.when(is_view, F.col("page_id"))).alias("pages"),
+    counted = (events.select("event_date", user_key(), "page_id", "action")
+               .groupingSets([["event_date", "user_key"], ["event_date", "page_id"]],
+                             "event_date", "user_key", "page_id")
+               .agg(F.count_if(is_view).alias("views"),
+                    F.count_if(F.col("action") == "register").alias("registers"),
+                    F.grouping("page_id").alias("_per_user")))
+    per_user = F.col("_per_user") == 1
+    per_page = (F.col("_per_user") == 0) & F.col("page_id").isNotNull()
+    return counted.groupBy("event_date").agg(
+        F.sum(F.when(per_user, F.col("views"))).alias("pv"),
+        F.count_if(per_user & (F.col("views") > 0)).alias("uv"),
+        F.sum(F.when(per_user, F.col("registers"))).alias("registrations"),
+        F.count_if(per_user & (F.col("views") == 1)).alias("bounces"),
+        F.count_if(per_page & (F.col("views") > 0)).alias("pages"),
     )
-    users = _daily_user_views(events).groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("uv"), F.count_if(F.col("n") == 1).alias("bounces"))
-    joined = per_day.join(users, "event_date", "left")
-    return joined.select(
-        "event_date", "pv", F.coalesce("uv", F.lit(0)).alias("uv"), "registrations",
-        F.coalesce("bounces", F.lit(0)).alias("bounces"), "pages")
 
 
 def single_view_users(events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logflow.functions.columns import utc_date
@@ -52,16 +52,18 @@ def keyword_day_over_day(rows: DataFrame) -> DataFrame:
     """Per (search_date, keyword): searches and distinct users next to the previous calendar
     day's figures for the same keyword (null when the keyword was not searched that day).
 
-    The daily figures are computed once and joined to themselves shifted by one day; both sides
-    are one row per (day, keyword), so the join never multiplies rows.
+    One aggregation gives the daily figures; a window over each keyword's days (one row per
+    day, so small even for the most searched keyword) looks one row back and keeps the values
+    only when that row is exactly the day before.
     """
     daily = rows.groupBy("search_date", "keyword").agg(
         F.count(F.lit(1)).alias("searches"), F.countDistinct("user_name").alias("uv"))
-    previous = daily.select(F.date_add("search_date", 1).alias("search_date"), "keyword",
-                            F.col("searches").alias("prev_searches"),
-                            F.col("uv").alias("prev_uv"))
-    return daily.join(previous, ["search_date", "keyword"], "left").select(
-        "search_date", "keyword", "searches", "uv", "prev_searches", "prev_uv")
+    w = Window.partitionBy("keyword").orderBy("search_date")
+    day_before = F.lag("search_date").over(w) == F.date_sub("search_date", 1)
+    return daily.select(
+        "search_date", "keyword", "searches", "uv",
+        F.when(day_before, F.lag("searches").over(w)).alias("prev_searches"),
+        F.when(day_before, F.lag("uv").over(w)).alias("prev_uv"))
 
 
 def daily_top_keywords(rows: DataFrame, cities: Sequence[str] | None = DEFAULT_CITIES,
@@ -114,17 +116,21 @@ def platform_city_grid(rows: DataFrame, max_axis: int = MAX_GRID_AXIS) -> DataFr
     """Searches and users for every (city, platform) pair of the seen values, zeros included.
 
     The output is the product of the two distinct-value sets, so its size is set by them, not by
-    the number of search rows.  When there are at most ``max_axis`` platforms (checked with a
-    bounded read of the distinct values), each city row generates its platforms from a literal
-    array.  With more platforms nothing goes through the driver: the platforms are hashed into
+    the number of search rows.  The measured (city, platform) pairs are computed once and
+    checkpointed.  When there are at most ``max_axis`` platforms (checked with a bounded read of
+    the distinct values), each city row generates its platforms from a literal array.  With more platforms nothing goes through the driver: the platforms are hashed into
     buckets, every city is repeated once per bucket and the two sides meet in an equi-join on
     the bucket number, which spreads the product over many tasks.  Measured pairs are joined
     onto the grid; no cross join is planned either way.
     """
+    # The measured pairs are at most as many as the output rows; checkpointing them to the shared
+    # checkpoint folder lets the size check, both value sets and the join read one scan's result.
+    ensure_checkpoint_dir(rows.sparkSession)
     measured = rows.groupBy("city", "platform").agg(
-        F.count(F.lit(1)).alias("searches"), F.countDistinct("user_name").alias("users"))
-    cities = rows.select("city").distinct()
-    distinct_platforms = rows.select("platform").distinct()
+        F.count(F.lit(1)).alias("searches"), F.countDistinct("user_name").alias("users")
+    ).checkpoint(eager=True)
+    cities = measured.select("city").distinct()
+    distinct_platforms = measured.select("platform").distinct()
     platforms = [r[0] for r in distinct_platforms.limit(max_axis + 1).collect()]
     if not platforms:
         return measured
@@ -138,12 +144,13 @@ def platform_city_grid(rows: DataFrame, max_axis: int = MAX_GRID_AXIS) -> DataFr
         platform_side = distinct_platforms.select(
             "platform", F.pmod(F.xxhash64("platform"), F.lit(buckets)).alias("_bucket"))
         grid = city_side.join(platform_side, "_bucket").select("city", "platform")
-    joined = grid.join(measured, grid["city"].eqNullSafe(measured["city"])
-                       & grid["platform"].eqNullSafe(measured["platform"]), "left")
+    g, m = grid.alias("g"), measured.alias("m")
+    joined = g.join(m, F.col("g.city").eqNullSafe(F.col("m.city"))
+                    & F.col("g.platform").eqNullSafe(F.col("m.platform")), "left")
     return joined.select(
-        grid["city"], grid["platform"],
-        F.coalesce(measured["searches"], F.lit(0)).cast("bigint").alias("searches"),
-        F.coalesce(measured["users"], F.lit(0)).cast("bigint").alias("users"),
+        F.col("g.city").alias("city"), F.col("g.platform").alias("platform"),
+        F.coalesce(F.col("m.searches"), F.lit(0)).cast("bigint").alias("searches"),
+        F.coalesce(F.col("m.users"), F.lit(0)).cast("bigint").alias("users"),
     )
 
 
