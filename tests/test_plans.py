@@ -59,3 +59,12 @@ def test_open_window_flush_skips_the_closed_past_in_the_scan(spark, sf_small):
     plan = _plan(open_window_rollup(news_metrics_job(), raw, dt.datetime(2026, 3, 5)))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert pushed and all("GreaterThanOrEqual(arrival_ts" in p for p in pushed)
+
+
+def test_top_n_limits_each_group_before_and_after_the_shuffle(spark, sf_small):
+    from logflow.plans import search
+
+    plan = _plan(search.run_feed_daily_top_keywords(spark, sf_small))
+    assert plan.count("WindowGroupLimit") >= 2
+    first_limit = plan.rfind("WindowGroupLimit")
+    assert "Exchange" in plan[:first_limit]
