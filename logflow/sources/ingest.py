@@ -307,15 +307,20 @@ def ingest(raw: DataFrame, source: str, typed_out: str | None = None,
     """Parse ``raw`` once, write typed rows and quarantined records, and count both.
 
     The counts are gathered with an ``Observation`` on the pass that writes the typed rows, so
-    they cost no extra read; without a typed output that pass runs into a no-op sink.  The
+    they cost no extra read; with no output at all the pass only counts, de-duplicating feed
+    records on their key and reject reason alone, and runs into a no-op sink.  The
     quarantine is written by a second pass over ``raw`` instead of caching every parsed record:
     its filter on the reject reason is pushed below the de-duplication, so that pass shuffles
     only rejected records, and nothing of the size of the input is held on executors.
     """
     fmt = FORMATS[source]
     parsed = fmt.parse(raw)
+    count_only = typed_out is None and quarantine_out is None
     if fmt.dedupe_keys:
-        # Copies of a feed record are identical rows: a distinct keeps one per record key.
+        # Copies of a feed record are identical rows: a distinct keeps one per record key.  For
+        # counting alone the key and the reject reason identify a record, so only they shuffle.
+        if count_only:
+            parsed = parsed.select(*fmt.dedupe_keys, REASON)
         parsed = parsed.distinct()
     obs = Observation(f"ingest_{source}")
     is_valid = F.col(REASON).isNull()
@@ -325,21 +330,23 @@ def ingest(raw: DataFrame, source: str, typed_out: str | None = None,
         F.count_if(is_valid).alias("valid"),
         F.count_if(~is_valid).alias("invalid"),
     )
-    if quarantine_out is not None and typed_out is None:
+    if count_only:
+        observed.write.format("noop").mode("overwrite").save()
+    elif typed_out is None:
         observed.where(~is_valid).select(*fmt.quarantine_columns).write.mode(mode).parquet(
             quarantine_out)
     else:
-        typed = observed.where(is_valid).select(*fmt.typed_columns)
-        if typed_out is None:
-            typed.write.format("noop").mode("overwrite").save()
-        else:
-            writer = typed.write.mode(mode)
-            if fmt.partition_by:
-                writer = writer.partitionBy(*fmt.partition_by)
-            writer.parquet(typed_out)
+        writer = observed.where(is_valid).select(*fmt.typed_columns).write.mode(mode)
+        if fmt.partition_by:
+            writer = writer.partitionBy(*fmt.partition_by)
+        writer.parquet(typed_out)
         if quarantine_out is not None:
             parsed.where(~is_valid).select(*fmt.quarantine_columns).write.mode(mode).parquet(
                 quarantine_out)
+    return _counts(source, obs)
+
+
+def _counts(source: str, obs: Observation) -> IngestCounts:
     metrics = obs.get
     return IngestCounts(source, int(metrics["records"]), int(metrics["valid"]),
                         int(metrics["invalid"]))
