@@ -77,6 +77,28 @@ def test_news_metrics_resume_across_restarts(spark, sf_small, duck_small):
         assert_same(stream_news.read_news_metric(spark, out, metric), duck_small, sql)
 
 
+def test_news_metrics_count_redelivered_copies_once(spark, sf_small, duck_small):
+    folders = _cut_by_arrival(spark, sf_small, "news_log")
+    # A made-up redelivery: a sample of already delivered records (the first two parts) sent
+    # again, with the same position and arrival time, after them and before later records.
+    copies = os.path.join(tempfile.mkdtemp(prefix="news-copies-"), "copies")
+    spark.read.parquet(*folders[:2]).sample(fraction=0.3, seed=3).coalesce(1) \
+        .write.parquet(copies)
+    order = folders[:2] + [copies] + folders[2:]
+    work = tempfile.mkdtemp(prefix="news-redelivery-")
+    source, out = os.path.join(work, "source"), os.path.join(work, "out")
+    _feed_into(source, order, 3)
+    stream_news.run_news_window_metrics(spark, source, out, max_files_per_trigger=1)
+    _feed_into(source, order, len(order))
+    stream_news.run_news_window_metrics(spark, source, out, max_files_per_trigger=1)
+    sqls = {"page_pv": stream_news.PAGE_PV_SQL, "page_uv": stream_news.PAGE_UV_SQL,
+            "registrations": stream_news.REGISTRATIONS_SQL,
+            "bounce_users": stream_news.BOUNCE_USERS_SQL,
+            "section_pv": stream_news.SECTION_PV_SQL}
+    for metric, sql in sqls.items():
+        assert_same(stream_news.read_news_metric(spark, out, metric), duck_small, sql)
+
+
 def test_news_metrics_restart_without_new_data_changes_nothing(spark, sf_small, duck_small):
     out = tempfile.mkdtemp(prefix="news-metrics-rerun-")
     source = os.path.join(sf_small, "news_log.parquet")
