@@ -304,45 +304,50 @@ class IngestCounts:
 
 def ingest(raw: DataFrame, source: str, typed_out: str | None = None,
            quarantine_out: str | None = None, mode: str = "errorifexists") -> IngestCounts:
-    """Parse ``raw`` once, write typed rows and quarantined records, and count both.
-
-    The counts are gathered with an ``Observation`` on the pass that writes the typed rows, so
-    they cost no extra read; with no output at all the pass only counts, de-duplicating feed
-    records on their key and reject reason alone, and runs into a no-op sink.  The
-    quarantine is written by a second pass over ``raw`` instead of caching every parsed record:
-    its filter on the reject reason is pushed below the de-duplication, so that pass shuffles
-    only rejected records, and nothing of the size of the input is held on executors.
+    """Parse ``raw``, write typed rows and quarantined records, and count both.
+
+    The counts are gathered with an ``Observation`` on the pass that writes the typed rows (or the
+    quarantine when it is the only output, or a no-op sink when there is none), so they cost no
+    extra read.  Each pass de-duplicates feed records over only the columns it writes, so the
+    raw text is shuffled only for rejected records.  The quarantine is written by a second pass
+    over ``raw`` instead of caching every parsed record: its filter on the reject reason is
+    pushed below the de-duplication, and nothing of the size of the input is held on executors.
     """
     fmt = FORMATS[source]
     parsed = fmt.parse(raw)
-    count_only = typed_out is None and quarantine_out is None
-    if fmt.dedupe_keys:
-        # Copies of a feed record are identical rows: a distinct keeps one per record key.  For
-        # counting alone the key and the reject reason identify a record, so only they shuffle.
-        if count_only:
-            parsed = parsed.select(*fmt.dedupe_keys, REASON)
-        parsed = parsed.distinct()
+
+    def records(columns: list[str]) -> DataFrame:
+        # Copies of a feed record are identical rows and the record key is among ``columns``, so
+        # a distinct over just these columns keeps one row per record and shuffles nothing else.
+        rows = parsed.select(*columns)
+        return rows.distinct() if fmt.dedupe_keys else rows
+
+    if typed_out is not None:
+        counted = records([*fmt.typed_columns, REASON])
+    elif quarantine_out is not None:
+        counted = records(fmt.quarantine_columns)
+    else:
+        counted = records([*(fmt.dedupe_keys or []), REASON])
     obs = Observation(f"ingest_{source}")
     is_valid = F.col(REASON).isNull()
-    observed = parsed.observe(
+    observed = counted.observe(
         obs,
         F.count(F.lit(1)).alias("records"),
         F.count_if(is_valid).alias("valid"),
         F.count_if(~is_valid).alias("invalid"),
     )
-    if count_only:
-        observed.write.format("noop").mode("overwrite").save()
-    elif typed_out is None:
-        observed.where(~is_valid).select(*fmt.quarantine_columns).write.mode(mode).parquet(
-            quarantine_out)
-    else:
+    if typed_out is not None:
         writer = observed.where(is_valid).select(*fmt.typed_columns).write.mode(mode)
         if fmt.partition_by:
             writer = writer.partitionBy(*fmt.partition_by)
         writer.parquet(typed_out)
         if quarantine_out is not None:
-            parsed.where(~is_valid).select(*fmt.quarantine_columns).write.mode(mode).parquet(
+            records(fmt.quarantine_columns).where(~is_valid).write.mode(mode).parquet(
                 quarantine_out)
+    elif quarantine_out is not None:
+        observed.where(~is_valid).write.mode(mode).parquet(quarantine_out)
+    else:
+        observed.write.format("noop").mode("overwrite").save()
     return _counts(source, obs)
 
 

@@ -171,3 +171,6 @@ def test_ingest_counts_once_per_record(spark, tmp_path):
     q = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert [(r.msg_offset, r.reject_reason) for r in q] == [(6, "field count")]
     assert I.ingest(feed, "news_log") == counts
+    only_bad = str(tmp_path / "quarantine-only")
+    assert I.ingest(feed, "news_log", None, only_bad) == counts
+    assert [r.msg_offset for r in spark.read.parquet(only_bad).collect()] == [6]
