@@ -172,3 +172,22 @@ def test_event_time_windows_count_only_timely_views(spark, sf_small, duck_small)
     out = tempfile.mkdtemp(prefix="pv-event-time-")
     got = stream_news.run_page_pv_event_time(spark, sf_small, out)
     assert_same(got, duck_small, stream_news.PAGE_PV_EVENT_TIME_SQL)
+
+
+def test_event_time_windows_resume_across_restarts(spark, sf_small, duck_small):
+    from logflow.sources.tables import SCHEMAS, read_stream_table
+    from logflow.streaming.runner import flush_open_windows, read_output, run_windowed
+
+    folders = _cut_by_arrival(spark, sf_small, "news_log")
+    work = tempfile.mkdtemp(prefix="pv-event-time-restart-")
+    source, out = os.path.join(work, "source"), os.path.join(work, "out")
+    job = stream_news.page_pv_event_time_job()
+    for upto in (2, PARTS):
+        _feed_into(source, folders, upto)
+        stream = read_stream_table(spark, source, "news_log", max_files_per_trigger=1)
+        run_windowed(spark, job, stream, out).awaitTermination()
+        fed = spark.read.schema(SCHEMAS["news_log"]).parquet(source)
+        flush_open_windows(spark, job, fed, out)
+    got = read_output(spark, out, "page_pv_event_time",
+                      "window_start timestamp, page_id bigint, pv bigint")
+    assert_same(got, duck_small, stream_news.PAGE_PV_EVENT_TIME_SQL)
