@@ -30,12 +30,21 @@ def views(events: DataFrame) -> DataFrame:
 
 
 def overall_uv(events: DataFrame) -> DataFrame:
-    """One row: views, distinct visitors (anonymous as one) and distinct known visitors."""
-    v = views(events)
-    return v.agg(
-        F.count(F.lit(1)).alias("pv"),
-        F.countDistinct(user_key()).alias("uv"),
-        F.countDistinct("user_id").alias("known_uv"),
+    """One row: views, distinct visitors (anonymous as one) and distinct known visitors.
+
+    One aggregation per user id (anonymous views as the null group, combined map-side) feeds
+    all three figures: known visitors are the non-null ids, and the anonymous group adds one
+    visitor unless a real user already has the id it is folded into.
+    """
+    per_user = views(events).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    known = F.count("user_id")
+    anonymous_extra = F.when(
+        F.max(F.col("user_id").isNull())
+        & ~F.coalesce(F.max(F.col("user_id") == ANONYMOUS_USER), F.lit(False)), 1).otherwise(0)
+    return per_user.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("pv"),
+        (known + anonymous_extra).alias("uv"),
+        known.alias("known_uv"),
     )
 
 
