@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logflow.functions.columns import utc_date
 from logflow.operators.sampling import hash_sample
 from logflow.sources.ingest import NEWS_EVENTS_SQL, news_events
 from logflow.sources.tables import FEED_KEYS, read_table
@@ -163,6 +164,17 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
                            duration.alias("duration_ms"), "views", "pages")
 
 
+def session_daily_report(sessions: DataFrame) -> DataFrame:
+    """Per UTC day of session start: sessions, their views, single-view sessions and the mean
+    session length in milliseconds - the visit-level counterpart of the daily news report."""
+    return sessions.groupBy(utc_date(F.col("session_start")).alias("session_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("views").alias("views"),
+        F.count_if(F.col("views") == 1).alias("single_view_sessions"),
+        F.round(F.avg("duration_ms"), 3).alias("avg_duration_ms"),
+    )
+
+
 def news_arrival_lag(events: DataFrame, max_lateness_ms: int = 600_000) -> DataFrame:
     """Delivery delay of the news feed per (topic, partition, arrival hour): records, the
     smallest, largest and mean delay of arrival after the event time in milliseconds, and the
@@ -252,6 +264,10 @@ def run_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_sessions(_events(spark, data_dir, ["event_ts", "user_id", "page_id", "action"]))
 
 
+def run_session_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_daily_report(run_user_sessions(spark, data_dir))
+
+
 def run_news_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_arrival_lag(_events(spark, data_dir, ["arrival_ts", "event_ts"]))
 
@@ -292,6 +308,13 @@ SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
 FROM numbered GROUP BY user_id, session_no
 """
 
+SESSION_DAILY_REPORT_SQL = f"""
+SELECT CAST(session_start AS DATE) AS session_date, count(*)::BIGINT AS sessions,
+       sum(views)::BIGINT AS views, count(*) FILTER (WHERE views = 1)::BIGINT AS single_view_sessions,
+       round(avg(duration_ms), 3) AS avg_duration_ms
+FROM ({USER_SESSIONS_SQL}) GROUP BY ALL
+"""
+
 NEWS_ARRIVAL_LAG_SQL = f"""
 WITH {_EV}, lagged AS (
   SELECT topic, kafka_partition, date_trunc('hour', arrival_ts) AS arrival_hour,

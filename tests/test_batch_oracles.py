@@ -58,6 +58,7 @@ CASES = {
     "section_daily_share": (news.run_section_daily_share, news.SECTION_DAILY_SHARE_SQL),
     "late_news_events": (news.run_late_news_events, news.LATE_NEWS_EVENTS_SQL),
     "user_sessions": (news.run_user_sessions, news.USER_SESSIONS_SQL),
+    "session_daily_report": (news.run_session_daily_report, news.SESSION_DAILY_REPORT_SQL),
     "news_arrival_lag": (news.run_news_arrival_lag, news.NEWS_ARRIVAL_LAG_SQL),
     "sample_news_fraction": (news.run_sample_news_fraction, news.SAMPLE_NEWS_FRACTION_SQL),
     "feed_partition_counts": (feeds.run_feed_partition_counts, feeds.FEED_PARTITION_COUNTS_SQL),
