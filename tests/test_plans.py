@@ -68,3 +68,9 @@ def test_top_n_limits_each_group_before_and_after_the_shuffle(spark, sf_small):
     assert plan.count("WindowGroupLimit") >= 2
     first_limit = plan.rfind("WindowGroupLimit")
     assert "Exchange" in plan[:first_limit]
+
+
+@pytest.mark.parametrize("name", ["news_daily_report", "keyword_day_over_day", "overall_uv"])
+def test_multi_measure_reports_read_their_table_once(spark, sf_small, name):
+    run, _ = CASES[name]
+    assert len(_scanned_columns(_plan(run(spark, sf_small)))) == 1
