@@ -22,7 +22,9 @@ from logflow.session import ensure_checkpoint_dir, table_path
 CELL = 2_000
 #: Vectors that k-means is fitted on, at most; all vectors are assigned and compared.
 FITTED = 20_000
-_BLOCKS = "cell int, part int, home boolean, ids binary, vectors binary"
+#: Visitors of a cell that are compared in one task, at most.
+VISITORS = 20_000
+_BLOCKS = "cell int, part int, turn int, home boolean, ids binary, vectors binary"
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -101,6 +103,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     centres = fit_cells(sample, total // CELL + 1)
     share = np.bincount((sample @ centres.T).argmax(1), minlength=len(centres)) / len(sample)
     parts = np.ceil(share * total / CELL).astype(int).clip(1)
+    turns = total // VISITORS + 1
     reach = np.sqrt(2 - 2 * least) + 1e-9
     gaps = np.linalg.norm(centres[:, None] - centres, axis=2)
 
@@ -114,16 +117,18 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
             visits = margin <= reach * gaps[own]
             out = []
             for c in range(len(centres)):
-                guests = visits[:, c]
+                guests = [visits[:, c] & (ids % turns == t) for t in range(turns)]
                 for p in range(parts[c]):
-                    home = (own == c) & (ids % parts[c] == p)
-                    for is_home, rows_ in ((True, home), (False, guests)):
-                        if rows_.any():
-                            out.append((c, p, is_home, ids[rows_].tobytes(), raw[rows_].tobytes()))
+                    home = (own == c) & (ids // turns % parts[c] == p)
+                    for t in range(turns):
+                        for is_home, chosen in ((True, home), (False, guests[t])):
+                            if chosen.any():
+                                out.append((c, p, t, is_home, ids[chosen].tobytes(),
+                                            raw[chosen].tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*out, strict=True), (
-                    pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
-                names=["cell", "part", "home", "ids", "vectors"])
+                    pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
+                names=["cell", "part", "turn", "home", "ids", "vectors"])
 
     def compare(table: pa.Table) -> pa.Table:
         sides = []
@@ -140,7 +145,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         return pa.table({"a": ids, "b": other, "n": n})
 
     blocks = good.mapInArrow(deal, _BLOCKS)
-    found = blocks.groupBy("cell", "part").applyInArrow(compare, "a bigint, b bigint, n bigint")
+    found = blocks.groupBy("cell", "part", "turn").applyInArrow(compare, "a bigint, b bigint, n bigint")
     found = found.checkpoint()
     counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "vec_id")
