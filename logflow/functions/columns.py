@@ -22,18 +22,17 @@ def _java_regex_literal(sep: str) -> str:
 
 
 def split_fields(text: Column | str, sep: str) -> Column:
-    """Split ``text`` on the literal ``sep``, dropping trailing empty fields.
+    """Split ``text`` on the single character ``sep``, dropping trailing empty fields.
 
     This is the field rule of the log formats: leading and inner empty fields are kept, an empty
     text gives one empty field and a non-empty text made only of separators gives none.
     ``F.split`` alone would keep trailing empties, so they are trimmed first.
     """
     col = F.col(text) if isinstance(text, str) else text
-    pattern = _java_regex_literal(sep)
-    trimmed = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
+    trimmed = F.rtrim(col, F.lit(sep))
     no_fields = F.array().cast("array<string>")
     return F.when((col != F.lit("")) & (trimmed == F.lit("")), no_fields).otherwise(
-        F.split(trimmed, pattern, -1)
+        F.split(trimmed, _java_regex_literal(sep), -1)
     )
 
 

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logflow.operators.lists import sorted_value_lists
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it is small in rows and in bytes, else unchanged.
 
-    The row count is measured (one small job over an already reduced side), so a side that grows
-    with the data falls back to a shuffled join instead of overflowing executor memory; adaptive
-    execution can still turn that join into a broadcast at run time from measured sizes.
+    Both are measured by one aggregation.  It is meant for the static side of a stream join; in a
+    batch job adaptive execution chooses the join from the sizes it sees at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns),
+                F.lit(0))
+    rows, size = df.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
@@ -46,8 +47,3 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
         F.coalesce(left_list, F.array().cast(left_type)).alias(left_list),
         F.coalesce(right_list, F.array().cast(right_type)).alias(right_list),
     )
-
-
-def semi_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    """Rows of ``left`` with at least one match in ``right``, each left row at most once."""
-    return left.join(right, on, "left_semi")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.operators.joins import broadcast_if_small
 from logflow.sources.ingest import AD_CLICK_ROWS_SQL, ad_click_rows
 from logflow.sources.tables import read_table
 
@@ -40,19 +39,14 @@ def user_flags(blacklist: DataFrame) -> DataFrame:
 
 def click_blacklist_flag(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Every click with its user's flag (null when unlisted); one row per click."""
-    flags = broadcast_if_small(user_flags(blacklist))
+    flags = user_flags(blacklist)
     return clicks.join(flags, "user_name", "left").select(
         "recv_seq", "click_date", "user_name", "blocked")
 
 
-def remove_blocked(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Clicks whose user is not blocked (an anti-join: a click is never repeated)."""
-    return clicks.join(broadcast_if_small(blocked_users(blacklist)), "user_name", "left_anti")
-
-
 def blocked_click_report(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Per day and blocked user, the number of clicks the filter removes."""
-    blocked = broadcast_if_small(blocked_users(blacklist))
+    blocked = blocked_users(blacklist)
     removed = clicks.join(blocked, "user_name", "inner")
     return removed.groupBy("click_date", "user_name").agg(F.count(F.lit(1)).alias("clicks"))
 
@@ -63,7 +57,7 @@ def blocked_click_share(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     The blocked users are flagged through a size-checked broadcast join, so the clicks are not
     shuffled for the join; the daily counts are combined map-side before one small shuffle.
     """
-    blocked = broadcast_if_small(blocked_users(blacklist).withColumn("_blocked", F.lit(True)))
+    blocked = blocked_users(blacklist).withColumn("_blocked", F.lit(True))
     per_day = clicks.join(blocked, "user_name", "left").groupBy("click_date").agg(
         F.count(F.lit(1)).alias("clicks"), F.count("_blocked").alias("blocked_clicks"))
     return per_day.select(

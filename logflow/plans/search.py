@@ -31,7 +31,6 @@ from logflow.sources.tables import read_table
 DEFAULT_CITIES = ("Lunport",)
 DEFAULT_PLATFORMS = ("android",)
 DEFAULT_VERSIONS = ("1.0", "2.0")
-MAX_GRID_AXIS = 10_000
 
 
 def filter_searches(rows: DataFrame, cities: Sequence[str] | None = DEFAULT_CITIES,
@@ -112,16 +111,15 @@ def searches_per_city(rows: DataFrame) -> DataFrame:
                                     F.countDistinct("user_name").alias("users"))
 
 
-def platform_city_grid(rows: DataFrame, max_axis: int = MAX_GRID_AXIS) -> DataFrame:
+def platform_city_grid(rows: DataFrame) -> DataFrame:
     """Searches and users for every (city, platform) pair of the seen values, zeros included.
 
     The output is the product of the two distinct-value sets, so its size is set by them, not by
     the number of search rows.  The measured (city, platform) pairs are computed once and
-    checkpointed.  When there are at most ``max_axis`` platforms (checked with a bounded read of
-    the distinct values), each city row generates its platforms from a literal array.  With more platforms nothing goes through the driver: the platforms are hashed into
+    checkpointed.  Nothing goes through the driver: the platforms are hashed into
     buckets, every city is repeated once per bucket and the two sides meet in an equi-join on
     the bucket number, which spreads the product over many tasks.  Measured pairs are joined
-    onto the grid; no cross join is planned either way.
+    onto the grid; no cross join is planned.
     """
     # The measured pairs are at most as many as the output rows; checkpointing them to the shared
     # checkpoint folder lets the size check, both value sets and the join read one scan's result.
@@ -131,19 +129,12 @@ def platform_city_grid(rows: DataFrame, max_axis: int = MAX_GRID_AXIS) -> DataFr
     ).checkpoint(eager=True)
     cities = measured.select("city").distinct()
     distinct_platforms = measured.select("platform").distinct()
-    platforms = [r[0] for r in distinct_platforms.limit(max_axis + 1).collect()]
-    if not platforms:
-        return measured
-    if len(platforms) <= max_axis:
-        axis = F.array(*[F.lit(p).cast("string") for p in platforms])
-        grid = cities.select("city", F.explode(axis).alias("platform"))
-    else:
-        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        city_side = cities.select("city", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                  .alias("_bucket"))
-        platform_side = distinct_platforms.select(
-            "platform", F.pmod(F.xxhash64("platform"), F.lit(buckets)).alias("_bucket"))
-        grid = city_side.join(platform_side, "_bucket").select("city", "platform")
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    city_side = cities.select("city", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+                              .alias("_bucket"))
+    platform_side = distinct_platforms.select(
+        "platform", F.pmod(F.xxhash64("platform"), F.lit(buckets)).alias("_bucket"))
+    grid = city_side.join(platform_side, "_bucket").select("city", "platform")
     g, m = grid.alias("g"), measured.alias("m")
     joined = g.join(m, F.col("g.city").eqNullSafe(F.col("m.city"))
                     & F.col("g.platform").eqNullSafe(F.col("m.platform")), "left")

@@ -21,6 +21,7 @@ from logflow.sources.ingest import (
 from logflow.sources.tables import read_table
 
 MILLIS_PER_DAY = 86_400_000
+LAST_DAY = 2_932_896  # 9999-12-31 as days since 1970
 
 
 
@@ -58,8 +59,12 @@ def device_traffic_summary(rows: DataFrame) -> DataFrame:
 
 
 def device_daily_traffic(rows: DataFrame) -> DataFrame:
-    """Per device and UTC day of ``ts_ms``: lines, traffic sums, first and last ``ts_ms``."""
-    day = F.date_from_unix_date(F.expr(f"ts_ms div {MILLIS_PER_DAY}").cast("int"))
+    """Per device and UTC day of ``ts_ms``: lines, traffic sums, first and last ``ts_ms``.
+
+    The day of a time after the year 9999 is null.
+    """
+    days = F.expr(f"ts_ms div {MILLIS_PER_DAY}")
+    day = F.date_from_unix_date(F.when(days <= LAST_DAY, days).cast("int"))
     return rows.groupBy("device_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("up_traffic").alias("up_traffic"),

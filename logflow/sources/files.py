@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Default text layout of catalog tables declared without a row format: fields separated by
 # U+0001, null written as \N, no quoting.
@@ -44,17 +45,15 @@ def write_table_text(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 def read_table_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read files in the default catalog-table text layout with a declared schema.
 
-    Quoting is disabled, so apostrophes and quotes in values are kept byte for byte.
+    Only a newline ends a row and only ``\\N`` is null, so quotes, carriage returns and empty texts
+    are kept byte for byte.
     """
-    return (spark.read.schema(schema)
-            .option("sep", TABLE_TEXT_SEPARATOR)
-            .option("nullValue", TABLE_TEXT_NULL)
-            .option("quote", "")
-            .option("escape", "")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    fields = F.split("value", TABLE_TEXT_SEPARATOR, -1)
+    columns = []
+    for i, field in enumerate(StructType.fromDDL(schema)):
+        text = F.get(fields, i)
+        columns.append(F.when(text != TABLE_TEXT_NULL, text).cast(field.dataType).alias(field.name))
+    return spark.read.text(path, lineSep="\n").select(*columns)
 
 
 def save_table(df: DataFrame, table: str, path: str | None = None,

@@ -140,7 +140,7 @@ def news_events(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return valid.where(F.col(REASON).isNull()).select(*wanted).distinct()
 
 
-def news_events_stream(feed: DataFrame, time_col: str = "arrival_ts", delay: str = "10 seconds",
+def news_events_stream(feed: DataFrame, time_col: str = "arrival_ts", delay: str = "10 minutes",
                        keep: Column | None = None, columns: list[str] | None = None) -> DataFrame:
     """Valid news events of a feed stream, one per feed record.
 
@@ -182,7 +182,7 @@ def search_feed_rows(feed: DataFrame, columns: list[str] | None = None) -> DataF
     return valid.select(*_with_keys(columns, SEARCH_FEED_COLUMNS)).distinct()
 
 
-def search_feed_rows_stream(feed: DataFrame, delay: str = "10 seconds") -> DataFrame:
+def search_feed_rows_stream(feed: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Valid live searches of a feed stream, one per feed record, watermarked on arrival."""
     valid = parse_search_feed(feed).where(F.col(REASON).isNull()).select(*SEARCH_FEED_COLUMNS)
     return valid.withWatermark("arrival_ts", delay).dropDuplicates(FEED_KEYS + ["arrival_ts"])

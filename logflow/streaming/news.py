@@ -39,7 +39,8 @@ from logflow.streaming.runner import (
 )
 
 DEFAULT_WINDOW_SECONDS = 5
-DEFAULT_DELAY = "10 seconds"
+# The longest window (a minute) and nine minutes that one feed partition may run behind another.
+DEFAULT_DELAY = "10 minutes"
 
 METRIC_SCHEMAS = {
     "page_pv": "window_start timestamp, page_id bigint, pv bigint",

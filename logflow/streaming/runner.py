@@ -92,14 +92,15 @@ def run_windowed(spark: SparkSession, job: WindowedJob, raw_stream: DataFrame, o
     return writer.start()
 
 
-def _last_closed_start(spark: SparkSession, out_dir: str):
+def _last_closed_start(spark: SparkSession, out_dir: str) -> int | None:
+    """Start of the last closed window in epoch microseconds, whatever the time zone is."""
     try:
         marks = spark.read.parquet(f"{out_dir}/{WINDOWS_MARK}")
     except Exception as err:  # no batch has closed a window yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return marks.agg(F.max("window_start")).first()[0]
+    return marks.agg(F.max(F.unix_micros("window_start"))).first()[0]
 
 
 def open_window_rollup(job: WindowedJob, raw_batch: DataFrame, last_closed) -> DataFrame:
@@ -112,11 +113,11 @@ def open_window_rollup(job: WindowedJob, raw_batch: DataFrame, last_closed) -> D
     """
     if last_closed is None:
         return job.rollup(job.rows_batch(raw_batch))
-    lower = F.lit(last_closed) + F.expr(f"INTERVAL {job.slide_seconds} SECONDS")
+    lower = F.timestamp_micros(F.lit(last_closed)) + F.expr(f"INTERVAL {job.slide_seconds} SECONDS")
     if job.time_col in raw_batch.columns:
         raw_batch = raw_batch.where(F.col(job.time_col) >= lower)
     rows = job.rows_batch(raw_batch).where(F.col(job.time_col) >= lower)
-    return job.rollup(rows).where(F.col("window.start") > F.lit(last_closed))
+    return job.rollup(rows).where(F.col("window.start") > F.timestamp_micros(F.lit(last_closed)))
 
 
 def flush_open_windows(spark: SparkSession, job: WindowedJob, raw_batch: DataFrame, out_dir: str,
@@ -139,7 +140,7 @@ def read_output(spark: SparkSession, out_dir: str, output: str, schema: str) ->
     opened = _read_or_empty(spark, _open_dir(out_dir, output), schema)
     last = _last_closed_start(spark, out_dir)
     if last is not None:
-        opened = opened.where(F.col("window_start") > F.lit(last))
+        opened = opened.where(F.col("window_start") > F.timestamp_micros(F.lit(last)))
     return closed.unionByName(opened)
 
 

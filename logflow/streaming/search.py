@@ -34,7 +34,8 @@ from logflow.streaming.runner import (
     run_windowed,
 )
 
-DEFAULT_DELAY = "10 seconds"
+# The longest window (a minute) and nine minutes that one feed partition may run behind another.
+DEFAULT_DELAY = "10 minutes"
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, keyword string, n bigint"
 TOP_SCHEMA = "window_start timestamp, keyword string, n bigint, rank int"
 

@@ -72,15 +72,14 @@ def test_sorted_value_lists_match_sorting_all_values(spark):
     assert got == want
 
 
-def test_platform_grid_bucketed_path_equals_literal_path(spark):
+def test_platform_grid_has_every_pair(spark):
     rows = [("c1", "p1", "u1"), ("c1", "p1", "u2"), ("c2", "p2", "u1"), (None, "p3", "u3"),
             ("c3", None, "u1"), ("c3", None, "u1")]
     df = spark.createDataFrame(rows, "city string, platform string, user_name string")
-    literal = {tuple(r) for r in platform_city_grid(df).collect()}
-    bucketed = {tuple(r) for r in platform_city_grid(df, max_axis=1).collect()}
-    assert len(literal) == 4 * 4
-    assert bucketed == literal
-    assert ("c1", "p1", 2, 2) in literal and ("c2", "p1", 0, 0) in literal
+    seen = {("c1", "p1"): (2, 2), ("c2", "p2"): (1, 1), (None, "p3"): (1, 1), ("c3", None): (2, 1)}
+    want = {(c, p, *seen.get((c, p), (0, 0)))
+            for c in ("c1", "c2", "c3", None) for p in ("p1", "p2", "p3", None)}
+    assert {tuple(r) for r in platform_city_grid(df).collect()} == want
 
 
 def _h(text):

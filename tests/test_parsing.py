@@ -6,12 +6,15 @@ All rows here are invented for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from logflow.functions.columns import split_fields
 from logflow.plans.text import tokenize_lines, word_count
+from logflow.plans.traffic import device_daily_traffic
 from logflow.sources import ingest as I
+from logflow.sources.files import read_table_text, write_table_text
 
 
 def _parts(spark, texts, sep):
@@ -30,11 +33,11 @@ def test_split_on_tab_keeps_spaces(spark):
 
 def test_word_count_tokens(spark):
     lines = spark.createDataFrame(
-        [("f", 1, "hello word word hello hello abc hello jhp jhp good"), ("f", 2, "lyn not good"),
+        [("f", 1, "red fox red red tall fox red ant ant owl"), ("f", 2, "elm fig owl"),
          ("f", 3, ""), ("f", 4, "   "), ("f", 5, "a\tb  Über")],
         "file_name string, line_no bigint, line string")
     got = {r.word: r.n for r in word_count(lines).collect()}
-    assert got == {"hello": 4, "good": 2, "jhp": 2, "word": 2, "abc": 1, "lyn": 1, "not": 1,
+    assert got == {"red": 4, "owl": 2, "ant": 2, "fox": 2, "tall": 1, "elm": 1, "fig": 1,
                    "": 2, "a\tb": 1, "Über": 1}
     order = [(r.n, r.word) for r in word_count(lines).collect()]
     assert order == sorted(order, key=lambda x: (-x[0], x[1]))
@@ -174,3 +177,27 @@ def test_ingest_counts_once_per_record(spark, tmp_path):
     only_bad = str(tmp_path / "quarantine-only")
     assert I.ingest(feed, "news_log", None, only_bad) == counts
     assert [r.msg_offset for r in spark.read.parquet(only_bad).collect()] == [6]
+
+
+def test_split_is_linear_in_inner_separators(spark):
+    line = "a" + " " * 60_000 + "b"
+    start = time.monotonic()
+    assert [len(p) for p in _parts(spark, [line] * 20, " ")] == [60_001] * 20
+    assert time.monotonic() - start < 20
+    assert _parts(spark, ["x\r \r "], " ") == [["x\r", "\r"]]
+
+
+def test_table_text_keeps_empty_texts_and_carriage_returns(spark, tmp_path):
+    rows = [("", 1), ("a\rb", 2), (None, None), ("\"q'", 3)]
+    df = spark.createDataFrame(rows, "name string, age int")
+    write_table_text(df, str(tmp_path / "t"))
+    back = read_table_text(spark, str(tmp_path / "t"), "name string, age int")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_daily_traffic_survives_a_time_out_of_range(spark):
+    rows = spark.createDataFrame(
+        [("d", 1_772_409_600_000, 1, 2), ("d", 1_772_409_600_000_000_000, 3, 4)],
+        "device_id string, ts_ms bigint, up_traffic bigint, down_traffic bigint")
+    got = {str(r.day): r.up_traffic for r in device_daily_traffic(rows).collect()}
+    assert got == {"2026-03-02": 1, "None": 3}
