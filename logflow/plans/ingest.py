@@ -1,6 +1,6 @@
 """Ingest jobs: raw log tables in, typed tables and quarantines out.
 
-Each job parses its source once (see ``logflow.sources.ingest`` for the rules), writes the typed
+Each job parses its source in one pass per output (see ``logflow.sources.ingest`` for the rules), writes the typed
 rows - the news events partitioned by event date - and the quarantined records with their
 reason, and returns the typed rows read back.
 """
