@@ -52,14 +52,13 @@ def ingest_quality_counts(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Records, valid and invalid counts per raw source, observed during the ingest passes.
 
-    With ``out_dir`` each source's typed rows and quarantine are written below it; without it the
-    passes run into a no-op sink.  The counts are the same either way.
+    With ``out_dir`` the records of each source are written below it; without it the passes run
+    into a no-op sink.  The counts are the same either way.
     """
     rows = []
     for source in RAW_SOURCES:
-        typed = f"{out_dir}/{source}/typed" if out_dir else None
-        quarantine = f"{out_dir}/{source}/quarantine" if out_dir else None
-        c = ingest(read_table(spark, data_dir, source), source, typed, quarantine)
+        c = ingest(read_table(spark, data_dir, source), source,
+                   f"{out_dir}/{source}" if out_dir else None)
         rows.append((c.source, c.records, c.valid, c.invalid))
     return spark.createDataFrame(rows, "source string, records bigint, valid bigint, invalid bigint")
 

@@ -1,7 +1,7 @@
 """Ingest jobs: raw log tables in, typed tables and quarantines out.
 
-Each job parses its source in one pass per output (see ``logflow.sources.ingest`` for the rules), writes the typed
-rows - the news events partitioned by event date - and the quarantined records with their
+Each job parses its source in one pass (see ``logflow.sources.ingest`` for the rules), writes the
+typed rows - the news events partitioned by event date - beside the quarantined records with their
 reason, and returns the typed rows read back.
 """
 
@@ -12,21 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from logflow.session import new_output_dir
 from logflow.sources.ingest import (
     ACCESS_LOG_ROWS_SQL,
-    FORMATS,
     NEWS_EVENTS_SQL,
     SEARCH_FEED_ROWS_SQL,
     SEARCH_LOG_ROWS_SQL,
     ingest,
+    read_typed,
 )
 from logflow.sources.tables import read_table
 
 
 def run_ingest(spark: SparkSession, data_dir: str, source: str, out_dir: str | None = None,
                mode: str = "errorifexists") -> DataFrame:
-    """Ingest raw table ``source`` into ``out_dir/typed`` and ``out_dir/quarantine``."""
+    """Ingest raw table ``source`` into ``out_dir`` and return its typed rows."""
     out = out_dir or new_output_dir(spark, f"ingest-{source}")
-    ingest(read_table(spark, data_dir, source), source, f"{out}/typed", f"{out}/quarantine", mode)
-    return spark.read.parquet(f"{out}/typed").select(*FORMATS[source].typed_columns)
+    ingest(read_table(spark, data_dir, source), source, out, mode)
+    return read_typed(spark, source, out)
 
 
 def run_ingest_news_log(spark: SparkSession, data_dir: str) -> DataFrame:

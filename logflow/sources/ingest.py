@@ -21,10 +21,10 @@ The ``*_SQL`` constants state the same rules in DuckDB SQL; tests use them as in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.columns import (
@@ -35,8 +35,9 @@ from logflow.functions.columns import (
     field,
     null_text,
     split_fields,
+    utc_date,
 )
-from logflow.sources.tables import FEED_KEYS
+from logflow.sources.tables import FEED_KEYS, SCHEMAS
 
 REASON = "reject_reason"
 
@@ -51,9 +52,9 @@ SEARCH_LOG_COLUMNS = [
 ACCESS_LOG_COLUMNS = ["file_name", "line_no", "ts_ms", "device_id", "up_traffic", "down_traffic"]
 AD_CLICK_COLUMNS = ["recv_seq", "arrival_ts", "click_date", "user_name"]
 
-FEED_QUARANTINE_COLUMNS = FEED_KEYS + ["arrival_ts", "value", REASON]
-LINE_QUARANTINE_COLUMNS = ["file_name", "line_no", "line", REASON]
-CLICK_QUARANTINE_COLUMNS = ["recv_seq", "arrival_ts", "line", REASON]
+# Folders of an ingest: records by status, and the batches of an archive.
+STATUS, VALID, REJECTED = "status", "valid", "rejected"
+BATCH = "batch_id"
 
 
 def computed_once(df: DataFrame, columns: list[Column | str]) -> DataFrame:
@@ -270,27 +271,27 @@ def ad_click_rows(lines: DataFrame, keep_line: bool = False) -> DataFrame:
 
 @dataclass(frozen=True)
 class IngestFormat:
-    """How one raw source is parsed, de-duplicated and laid out on output."""
+    """How one raw source is parsed, de-duplicated and laid out on output.
 
-    source: str
-    parse: object
+    ``text`` is the raw column that quarantined records keep.  ``day`` names the partition column
+    of the typed rows and the expression that fills it.
+    """
+
+    parse: Callable[[DataFrame], DataFrame]
     typed_columns: list[str]
-    quarantine_columns: list[str]
+    text: str
     dedupe_keys: list[str] | None = None
-    partition_by: list[str] | None = None
+    day: tuple[str, Callable[[], Column]] | None = None
 
 
 FORMATS = {
-    "news_log": IngestFormat("news_log", parse_news_log, NEWS_EVENT_COLUMNS,
-                             FEED_QUARANTINE_COLUMNS, FEED_KEYS, ["event_date"]),
-    "search_feed": IngestFormat("search_feed", parse_search_feed, SEARCH_FEED_COLUMNS,
-                                FEED_QUARANTINE_COLUMNS, FEED_KEYS),
-    "search_log": IngestFormat("search_log", parse_search_log, SEARCH_LOG_COLUMNS,
-                               LINE_QUARANTINE_COLUMNS),
-    "access_log": IngestFormat("access_log", parse_access_log, ACCESS_LOG_COLUMNS,
-                               LINE_QUARANTINE_COLUMNS),
-    "ad_click_lines": IngestFormat("ad_click_lines", parse_ad_clicks, AD_CLICK_COLUMNS,
-                                   CLICK_QUARANTINE_COLUMNS),
+    "news_log": IngestFormat(parse_news_log, NEWS_EVENT_COLUMNS, "value", FEED_KEYS,
+                             ("event_date", lambda: F.col("event_date"))),
+    "search_feed": IngestFormat(parse_search_feed, SEARCH_FEED_COLUMNS, "value", FEED_KEYS,
+                                ("arrival_date", lambda: utc_date(F.col("arrival_ts")))),
+    "search_log": IngestFormat(parse_search_log, SEARCH_LOG_COLUMNS, "line"),
+    "access_log": IngestFormat(parse_access_log, ACCESS_LOG_COLUMNS, "line"),
+    "ad_click_lines": IngestFormat(parse_ad_clicks, AD_CLICK_COLUMNS, "line"),
 }
 
 
@@ -302,50 +303,73 @@ class IngestCounts:
     invalid: int
 
 
-def ingest(raw: DataFrame, source: str, typed_out: str | None = None,
-           quarantine_out: str | None = None, mode: str = "errorifexists") -> IngestCounts:
-    """Parse ``raw``, write typed rows and quarantined records, and count both.
+def ingest_records(raw: DataFrame, source: str) -> DataFrame:
+    """Every record of ``raw`` once: typed columns, raw text, reject reason and ``status``.
+
+    Only rejected records keep their raw text.  Copies of a feed record are identical rows, so a
+    distinct keeps one row per record and shuffles no text of valid ones.
+    """
+    fmt = FORMATS[source]
+    valid = F.col(REASON).isNull()
+    day = {fmt.day[0]: F.when(valid, fmt.day[1]())} if fmt.day else {}
+    rows = fmt.parse(raw).withColumns({
+        **day,
+        fmt.text: F.when(~valid, F.col(fmt.text)),
+        STATUS: F.when(valid, VALID).otherwise(REJECTED),
+    })
+    rows = rows.select(*dict.fromkeys([*fmt.typed_columns, *day, fmt.text, REASON, STATUS]))
+    return rows.distinct() if fmt.dedupe_keys else rows
+
+
+def write_records(records: DataFrame, source: str, out_dir: str, mode: str) -> None:
+    """Write the result of :func:`ingest_records`, split into folders by status and day."""
+    day = FORMATS[source].day
+    records.write.mode(mode).partitionBy(STATUS, *(day[:1] if day else [])).parquet(out_dir)
+
+
+def read_records(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """All records written below ``out_dir``, by an ingest or by the batches of an archive."""
+    empty = spark.createDataFrame([], SCHEMAS[source])
+    schema = ingest_records(empty, source).schema.add(BATCH, "long")
+    return spark.read.schema(schema).parquet(out_dir)
+
+
+def read_typed(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """The typed rows of the valid records below ``out_dir``."""
+    records = read_records(spark, source, out_dir)
+    return records.where(F.col(STATUS) == VALID).select(*FORMATS[source].typed_columns)
+
+
+def read_quarantine(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """The rejected records below ``out_dir``, with their raw text and the reason."""
+    raw = spark.createDataFrame([], SCHEMAS[source]).columns
+    records = read_records(spark, source, out_dir)
+    return records.where(F.col(STATUS) == REJECTED).select(*raw, REASON)
+
+
+def ingest(raw: DataFrame, source: str, out_dir: str | None = None,
+           mode: str = "errorifexists") -> IngestCounts:
+    """Parse ``raw``, write typed rows and quarantined records to ``out_dir``, and count both.
 
-    The counts are gathered with an ``Observation`` on the pass that writes the typed rows (or the
-    quarantine when it is the only output, or a no-op sink when there is none), so they cost no
-    extra read.  Each pass de-duplicates feed records over only the columns it writes, so the
-    raw text is shuffled only for rejected records.  The quarantine is written by a second pass
-    over ``raw`` instead of caching every parsed record: its filter on the reject reason is
-    pushed below the de-duplication, and nothing of the size of the input is held on executors.
+    One pass over ``raw`` does it all: records are split into folders by validity, and an
+    ``Observation`` counts them on the way.  Without ``out_dir`` they are only counted.
     """
     fmt = FORMATS[source]
-    parsed = fmt.parse(raw)
-
-    def records(columns: list[str]) -> DataFrame:
-        # Copies of a feed record are identical rows and the record key is among ``columns``, so
-        # a distinct over just these columns keeps one row per record and shuffles nothing else.
-        rows = parsed.select(*columns)
-        return rows.distinct() if fmt.dedupe_keys else rows
-
-    if typed_out is not None:
-        counted = records([*fmt.typed_columns, REASON])
-    elif quarantine_out is not None:
-        counted = records(fmt.quarantine_columns)
+    if out_dir is not None:
+        records = ingest_records(raw, source)
     else:
-        counted = records([*(fmt.dedupe_keys or []), REASON])
+        records = fmt.parse(raw).select(*(fmt.dedupe_keys or []), REASON)
+        records = records.distinct() if fmt.dedupe_keys else records
     obs = Observation(f"ingest_{source}")
     is_valid = F.col(REASON).isNull()
-    observed = counted.observe(
+    observed = records.observe(
         obs,
         F.count(F.lit(1)).alias("records"),
         F.count_if(is_valid).alias("valid"),
         F.count_if(~is_valid).alias("invalid"),
     )
-    if typed_out is not None:
-        writer = observed.where(is_valid).select(*fmt.typed_columns).write.mode(mode)
-        if fmt.partition_by:
-            writer = writer.partitionBy(*fmt.partition_by)
-        writer.parquet(typed_out)
-        if quarantine_out is not None:
-            records(fmt.quarantine_columns).where(~is_valid).write.mode(mode).parquet(
-                quarantine_out)
-    elif quarantine_out is not None:
-        observed.where(~is_valid).write.mode(mode).parquet(quarantine_out)
+    if out_dir is not None:
+        write_records(observed, source, out_dir, mode)
     else:
         observed.write.format("noop").mode("overwrite").save()
     return _counts(source, obs)

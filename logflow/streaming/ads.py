@@ -14,13 +14,12 @@ from logflow.operators.joins import broadcast_if_small
 from logflow.plans.ads import blocked_users
 from logflow.session import new_output_dir
 from logflow.sources.ingest import (
-    AD_CLICK_COLUMNS,
     AD_CLICK_ROWS_SQL,
-    CLICK_QUARANTINE_COLUMNS,
     REASON,
     parse_ad_clicks,
 )
 from logflow.sources.tables import read_stream_table, read_table, stream_table_source
+from logflow.streaming.archive import replay_into_archive
 
 PASSED_COLUMNS = ["recv_seq", "arrival_ts", "line"]
 
@@ -63,23 +62,10 @@ def run_blacklist_filter(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{out}/passed").select(*PASSED_COLUMNS)
 
 
-def start_click_ingest(spark: SparkSession, source: str, out_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start parsing the click stream: typed clicks to ``clicks``, bad lines to ``quarantine``."""
-    lines = read_stream_table(spark, source, "ad_click_lines", max_files_per_trigger)
-    parsed = parse_ad_clicks(lines)
-    good = parsed.where(F.col(REASON).isNull()).select(*AD_CLICK_COLUMNS)
-    bad = parsed.where(F.col(REASON).isNotNull()).select(*CLICK_QUARANTINE_COLUMNS)
-    return [_start_file_sink(good, out_dir, "clicks", available_now),
-            _start_file_sink(bad, out_dir, "quarantine", available_now)]
-
-
 def run_ingest_ad_clicks(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    out = out_dir or new_output_dir(spark, "click-ingest")
-    for q in start_click_ingest(spark, stream_table_source(data_dir, "ad_click_lines"), out):
-        q.awaitTermination()
-    return spark.read.parquet(f"{out}/clicks").select(*AD_CLICK_COLUMNS)
+    """Parse the ``ad_click_lines`` table as a stream; bad lines go to the quarantine."""
+    return replay_into_archive(spark, data_dir, "ad_click_lines", out_dir)
 
 
 INGEST_AD_CLICKS_SQL = f"""

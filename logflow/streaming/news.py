@@ -15,24 +15,17 @@ from pyspark.sql import functions as F
 
 from logflow.plans.news import ANONYMOUS_USER
 from logflow.session import new_output_dir
-from logflow.sources.ingest import (
-    FEED_QUARANTINE_COLUMNS,
-    NEWS_EVENTS_SQL,
-    NEWS_EVENT_COLUMNS,
-    REASON,
-    news_events,
-    news_events_stream,
-    parse_news_log,
-)
+from logflow.sources.ingest import NEWS_EVENTS_SQL, news_events, news_events_stream
 from logflow.sources.tables import (
-    FEED_KEYS,
     SCHEMAS,
     read_stream_table,
     read_table,
     stream_table_source,
 )
+from logflow.streaming.archive import replay_into_archive
 from logflow.streaming.runner import (
     WindowedJob,
+    finish,
     flush_open_windows,
     read_output,
     run_windowed,
@@ -222,7 +215,7 @@ def run_news_window_metrics(spark: SparkSession, source: str, out_dir: str,
     job = news_metrics_job(window_seconds, delay, metrics)
     raw_stream = read_stream_table(spark, source, "news_log", max_files_per_trigger)
     query = run_windowed(spark, job, raw_stream, out_dir, metrics)
-    query.awaitTermination()
+    finish(query)
     if flush:
         raw = spark.read.schema(SCHEMAS["news_log"]).parquet(source)
         flush_open_windows(spark, job, raw, out_dir, metrics)
@@ -293,7 +286,7 @@ def run_page_pv_event_time(spark: SparkSession, data_dir: str, out_dir: str | No
     source = stream_table_source(data_dir, "news_log")
     job = page_pv_event_time_job(window_seconds, max_lateness_seconds)
     query = run_windowed(spark, job, read_stream_table(spark, source, "news_log"), out)
-    query.awaitTermination()
+    finish(query)
     flush_open_windows(spark, job, read_table(spark, data_dir, "news_log"), out)
     return read_output(spark, out, "page_pv_event_time",
                        "window_start timestamp, page_id bigint, pv bigint")
@@ -301,45 +294,10 @@ def run_page_pv_event_time(spark: SparkSession, data_dir: str, out_dir: str | No
 
 # --------------------------------------------------------------------------- archive
 
-def start_news_archive(spark: SparkSession, source: str, out_dir: str,
-                       delay: str = DEFAULT_DELAY, available_now: bool = True,
-                       max_files_per_trigger: int | None = None):
-    """Start the archive queries: typed events partitioned by event date, and the quarantine.
-
-    Both use the file sink, whose commit log makes every micro-batch appear exactly once to
-    readers of the folder, even when a batch was partly written before a stop.  Returns the two
-    streaming queries.
-    """
-    feed = read_stream_table(spark, source, "news_log", max_files_per_trigger)
-    events = news_events_stream(feed, "arrival_ts", delay)
-    bad = (parse_news_log(feed).where(F.col(REASON).isNotNull())
-           .withWatermark("arrival_ts", delay)
-           .dropDuplicates(FEED_KEYS + ["arrival_ts"])
-           .select(*FEED_QUARANTINE_COLUMNS))
-
-    def start(df: DataFrame, name: str, partition_by: list[str] | None):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start(f"{out_dir}/{name}")
-
-    return [start(events, "events", ["event_date"]), start(bad, "quarantine", None)]
-
-
-def read_news_archive(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/events").select(*NEWS_EVENT_COLUMNS)
-
-
 def run_news_stream_archive(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Archive the ``news_log`` table of ``data_dir`` through the streaming archive and read it."""
-    out = out_dir or new_output_dir(spark, "news-archive")
-    for q in start_news_archive(spark, stream_table_source(data_dir, "news_log"), out):
-        q.awaitTermination()
-    return read_news_archive(spark, out)
-
+    return replay_into_archive(spark, data_dir, "news_log", out_dir)
 
 
 # --------------------------------------------------------------------------- DuckDB oracles

@@ -23,6 +23,7 @@ windows that lie after the last closed one.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOWS_MARK = "_windows"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,20 @@ def run_windowed(spark: SparkSession, job: WindowedJob, raw_stream: DataFrame, o
     return writer.start()
 
 
+def late_rows(query) -> int:
+    """Rows that the recent batches of ``query`` dropped for arriving behind the watermark."""
+    return sum(int(state["numRowsDroppedByWatermark"])
+               for batch in query.recentProgress for state in batch["stateOperators"])
+
+
+def finish(query) -> None:
+    """Wait for ``query`` to stop and warn of rows it dropped as late."""
+    query.awaitTermination()
+    if late := late_rows(query):
+        log.warning("%s dropped %d rows behind the watermark; a longer delay keeps them",
+                    query.name, late)
+
+
 def _last_closed_start(spark: SparkSession, out_dir: str) -> int | None:
     """Start of the last closed window in epoch microseconds, whatever the time zone is."""
     try:

@@ -9,26 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.columns import utc_date
 from logflow.operators.ranking import top_n_per_group
 from logflow.session import new_output_dir
 from logflow.sources.ingest import (
-    FEED_QUARANTINE_COLUMNS,
-    REASON,
-    SEARCH_FEED_COLUMNS,
     SEARCH_FEED_ROWS_SQL,
-    parse_search_feed,
     search_feed_rows,
     search_feed_rows_stream,
 )
 from logflow.sources.tables import (
-    FEED_KEYS,
     SCHEMAS,
     read_stream_table,
     stream_table_source,
 )
+from logflow.streaming.archive import replay_into_archive
 from logflow.streaming.runner import (
     WindowedJob,
+    finish,
     flush_open_windows,
     read_output,
     run_windowed,
@@ -82,7 +78,7 @@ def run_hot_keyword_windows(spark: SparkSession, source: str, out_dir: str,
     job = hot_keywords_job(length_seconds, slide_seconds, k)
     raw_stream = read_stream_table(spark, source, "search_feed", max_files_per_trigger)
     query = run_windowed(spark, job, raw_stream, out_dir, outputs)
-    query.awaitTermination()
+    finish(query)
     if flush:
         raw = spark.read.schema(SCHEMAS["search_feed"]).parquet(source)
         flush_open_windows(spark, job, raw, out_dir, outputs)
@@ -105,39 +101,10 @@ def run_hot_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 # --------------------------------------------------------------------------- archive
 
-def start_search_feed_archive(spark: SparkSession, source: str, out_dir: str,
-                              delay: str = DEFAULT_DELAY, available_now: bool = True,
-                              max_files_per_trigger: int | None = None):
-    """Start the archive queries: parsed searches partitioned by arrival date, and quarantine."""
-    feed = read_stream_table(spark, source, "search_feed", max_files_per_trigger)
-    rows = search_feed_rows_stream(feed, delay).withColumn(
-        "arrival_date", utc_date(F.col("arrival_ts")))
-    bad = (parse_search_feed(feed).where(F.col(REASON).isNotNull())
-           .withWatermark("arrival_ts", delay)
-           .dropDuplicates(FEED_KEYS + ["arrival_ts"])
-           .select(*FEED_QUARANTINE_COLUMNS))
-
-    def start(df: DataFrame, name: str, partition_by: list[str] | None):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start(f"{out_dir}/{name}")
-
-    return [start(rows, "searches", ["arrival_date"]), start(bad, "quarantine", None)]
-
-
-def read_search_feed_archive(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/searches").select(*SEARCH_FEED_COLUMNS)
-
-
 def run_search_feed_archive(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    out = out_dir or new_output_dir(spark, "search-feed-archive")
-    for q in start_search_feed_archive(spark, stream_table_source(data_dir, "search_feed"), out):
-        q.awaitTermination()
-    return read_search_feed_archive(spark, out)
+    """Archive the ``search_feed`` table of ``data_dir`` through the stream and read it back."""
+    return replay_into_archive(spark, data_dir, "search_feed", out_dir)
 
 
 # --------------------------------------------------------------------------- DuckDB oracles

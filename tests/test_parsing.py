@@ -15,6 +15,7 @@ from logflow.plans.text import tokenize_lines, word_count
 from logflow.plans.traffic import device_daily_traffic
 from logflow.sources import ingest as I
 from logflow.sources.files import read_table_text, write_table_text
+from logflow.sources.tables import read_table
 
 
 def _parts(spark, texts, sep):
@@ -168,15 +169,23 @@ def test_ingest_counts_once_per_record(spark, tmp_path):
     feed = spark.createDataFrame(
         [row, row, bad, bad],
         "topic string, kafka_partition int, msg_offset bigint, arrival_ts timestamp, value string")
-    counts = I.ingest(feed, "news_log", str(tmp_path / "typed"), str(tmp_path / "quarantine"))
+    out = str(tmp_path / "out")
+    counts = I.ingest(feed, "news_log", out)
     assert (counts.records, counts.valid, counts.invalid) == (2, 1, 1)
-    assert spark.read.parquet(str(tmp_path / "typed")).count() == 1
-    q = spark.read.parquet(str(tmp_path / "quarantine")).collect()
-    assert [(r.msg_offset, r.reject_reason) for r in q] == [(6, "field count")]
+    assert [(r.msg_offset, str(r.event_date), r.page_id)
+            for r in I.read_typed(spark, "news_log", out).collect()] == [(5, "2026-03-02", 2)]
+    q = I.read_quarantine(spark, "news_log", out).collect()
+    assert [(r.msg_offset, r.value, r.reject_reason) for r in q] == [(6, "junk", "field count")]
     assert I.ingest(feed, "news_log") == counts
-    only_bad = str(tmp_path / "quarantine-only")
-    assert I.ingest(feed, "news_log", None, only_bad) == counts
-    assert [r.msg_offset for r in spark.read.parquet(only_bad).collect()] == [6]
+    empty = str(tmp_path / "empty")
+    assert I.ingest(feed.limit(0), "news_log", empty).records == 0
+    assert I.read_typed(spark, "news_log", empty).count() == 0
+
+
+def test_ingest_reads_its_source_once(spark, sf_small):
+    for source in I.FORMATS:
+        plan = I.ingest_records(read_table(spark, sf_small, source), source)
+        assert plan._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
 def test_split_is_linear_in_inner_separators(spark):

@@ -8,16 +8,20 @@ result from DuckDB, with nothing lost and nothing written twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from logflow.sources.tables import read_table
+from logflow.sources.ingest import NEWS_RECORDS_SQL, read_quarantine, read_typed
+from logflow.sources.tables import SCHEMAS, read_stream_table, read_table
 from logflow.streaming import ads as stream_ads
 from logflow.streaming import news as stream_news
 from logflow.streaming import search as stream_search
+from logflow.streaming.archive import start_archive
+from logflow.streaming.runner import flush_open_windows, read_output, run_windowed
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -54,6 +58,26 @@ def _feed_into(source: str, folders: list[str], upto: int):
                     os.link(os.path.join(folder, name), dst)
 
 
+def _archive(spark, table: str, source: str, out: str, files_per_batch: int):
+    stream = read_stream_table(spark, source, table, files_per_batch)
+    start_archive(stream, table, out).awaitTermination()
+
+
+def _write_batches(spark, source: str, batches: list[list[tuple]]):
+    """One feed file per batch of (partition, offset, arrival second of the day, value)."""
+    for i, batch in enumerate(batches):
+        rows = [(o, "t", p, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s), v)
+                for p, o, s, v in batch]
+        folder = os.path.join(tempfile.mkdtemp(prefix="made-batch-"), "b")
+        spark.createDataFrame(rows, SCHEMAS["news_log"]).coalesce(1).write.parquet(folder)
+        _feed_into(source, [folder], 1)
+        for name in os.listdir(source):  # file times decide the order of batches
+            if name.startswith("p0-"):
+                path = os.path.join(source, f"b{i}-{name}")
+                os.rename(os.path.join(source, name), path)
+                os.utime(path, (1_800_000_000 + i, 1_800_000_000 + i))
+
+
 @pytest.fixture(scope="module")
 def duck_small(sf_small):
     return duck_for(sf_small)
@@ -116,7 +140,6 @@ def test_hot_keywords_resume_across_restarts(spark, sf_small, duck_small):
     stream_search.run_hot_keyword_windows(spark, source, out, max_files_per_trigger=1)
     _feed_into(source, folders, PARTS)
     stream_search.run_hot_keyword_windows(spark, source, out, max_files_per_trigger=1)
-    from logflow.streaming.runner import read_output
     assert_same(read_output(spark, out, "hot_keyword_counts", stream_search.COUNTS_SCHEMA),
                 duck_small, stream_search.HOT_KEYWORD_COUNTS_SQL)
     assert_same(read_output(spark, out, "hot_keywords", stream_search.TOP_SCHEMA),
@@ -128,15 +151,15 @@ def test_news_archive_resume_without_loss_or_duplicates(spark, sf_small, duck_sm
     work = tempfile.mkdtemp(prefix="news-archive-")
     source, out = os.path.join(work, "source"), os.path.join(work, "out")
     _feed_into(source, folders, 2)
-    for q in stream_news.start_news_archive(spark, source, out, max_files_per_trigger=1):
-        q.awaitTermination()
+    _archive(spark, "news_log", source, out, 1)
     _feed_into(source, folders, PARTS)
-    for q in stream_news.start_news_archive(spark, source, out, max_files_per_trigger=1):
-        q.awaitTermination()
-    assert_same(stream_news.read_news_archive(spark, out), duck_small,
+    _archive(spark, "news_log", source, out, 1)
+    assert_same(read_typed(spark, "news_log", out), duck_small,
                 stream_news.NEWS_STREAM_ARCHIVE_SQL)
-    quarantined = spark.read.parquet(f"{out}/quarantine")
-    assert quarantined.where("reject_reason IS NULL").count() == 0
+    bad = read_quarantine(spark, "news_log", out)
+    assert_same(bad, duck_small, f"""
+        SELECT DISTINCT msg_offset, topic, kafka_partition, arrival_ts, value, reject_reason
+        FROM ({NEWS_RECORDS_SQL}) WHERE reject_reason IS NOT NULL""")
 
 
 def test_search_archive_resume_without_loss_or_duplicates(spark, sf_small, duck_small):
@@ -144,15 +167,44 @@ def test_search_archive_resume_without_loss_or_duplicates(spark, sf_small, duck_
     work = tempfile.mkdtemp(prefix="search-archive-")
     source, out = os.path.join(work, "source"), os.path.join(work, "out")
     _feed_into(source, folders, 3)
-    for q in stream_search.start_search_feed_archive(spark, source, out, max_files_per_trigger=2):
-        q.awaitTermination()
+    _archive(spark, "search_feed", source, out, 2)
     _feed_into(source, folders, PARTS)
-    for q in stream_search.start_search_feed_archive(spark, source, out, max_files_per_trigger=2):
-        q.awaitTermination()
-    assert_same(stream_search.read_search_feed_archive(spark, out), duck_small,
+    _archive(spark, "search_feed", source, out, 2)
+    assert_same(read_typed(spark, "search_feed", out), duck_small,
                 stream_search.SEARCH_FEED_ARCHIVE_SQL)
 
 
+def test_archive_keeps_records_of_a_partition_far_behind(spark):
+    work = tempfile.mkdtemp(prefix="archive-lag-")
+    source, out = os.path.join(work, "source"), os.path.join(work, "out")
+    view = "2026-03-02 1772409602148 1 2 s view"
+    # Partition 1 lags by 50 seconds and then by hours; offset 1 of partition 0 comes three times.
+    _write_batches(spark, source, [
+        [(0, 1, 40_000, view), (0, 1, 40_000, view)],
+        [(0, 2, 40_060, view), (1, 1, 39_950, view), (0, 1, 40_000, view)],
+        [(1, 2, 39_955, view), (1, 3, 20_000, "junk"), (1, 1, 39_950, view)],
+        [(1, 4, 100, view), (1, 3, 20_000, "junk")],
+    ])
+    _archive(spark, "news_log", source, out, 1)
+    got = sorted((r.kafka_partition, r.msg_offset) for r in read_typed(spark, "news_log", out).collect())
+    assert got == [(0, 1), (0, 2), (1, 1), (1, 2), (1, 4)]
+    assert [r.msg_offset for r in read_quarantine(spark, "news_log", out).collect()] == [3]
+    folders = [d for d in os.listdir(out) if d.startswith("batch_id=")]
+    assert len(folders) == 4
+
+
+def test_searches_behind_the_newest_arrival_count_in_all_their_windows(spark):
+    work = tempfile.mkdtemp(prefix="hot-lag-")
+    source, out = os.path.join(work, "source"), os.path.join(work, "out")
+    _write_batches(spark, source, [
+        [(0, 1, 1_000, "u k ")], [(0, 2, 1_030, "u k ")], [(0, 3, 1_031, "u k ")],
+        [(1, 1, 1_015, "u k ")],
+    ])
+    stream_search.run_hot_keyword_windows(spark, source, out, max_files_per_trigger=1)
+    got = read_output(spark, out, "hot_keyword_counts", stream_search.COUNTS_SCHEMA)
+    assert sum(r.n for r in got.collect()) == 24
+
+
 def test_blacklist_filter_resume_without_repeats(spark, sf_small, duck_small):
     folders = _cut_by_arrival(spark, sf_small, "ad_click_lines")
     work = tempfile.mkdtemp(prefix="blacklist-")
@@ -175,9 +227,6 @@ def test_event_time_windows_count_only_timely_views(spark, sf_small, duck_small)
 
 
 def test_event_time_windows_resume_across_restarts(spark, sf_small, duck_small):
-    from logflow.sources.tables import SCHEMAS, read_stream_table
-    from logflow.streaming.runner import flush_open_windows, read_output, run_windowed
-
     folders = _cut_by_arrival(spark, sf_small, "news_log")
     work = tempfile.mkdtemp(prefix="pv-event-time-restart-")
     source, out = os.path.join(work, "source"), os.path.join(work, "out")
