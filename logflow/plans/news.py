@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logflow.functions.columns import utc_date
+from logflow.operators.ranking import add_global_position
 from logflow.operators.sampling import hash_sample
 from logflow.sources.ingest import NEWS_EVENTS_SQL, news_events
 from logflow.sources.tables import FEED_KEYS, read_table
@@ -109,14 +110,20 @@ def user_daily_activity(events: DataFrame) -> DataFrame:
 
 
 def page_section_views(events: DataFrame) -> DataFrame:
-    """Views per (section, page), the section total on every row and the rank in the section."""
+    """Views per (section, page), the section total on every row and the rank in the section.
+
+    Pages of all sections are placed in one order, and a page's rank is its position less that of
+    its section's first page.  So a section with most of the pages is ranked by many tasks.
+    """
     per_page = (views(events).where(F.col("page_id").isNotNull() & F.col("section").isNotNull())
                 .groupBy("section", "page_id").agg(F.count(F.lit(1)).alias("pv")))
-    w = Window.partitionBy("section")
-    ranked = per_page.select(
-        "section", "page_id", "pv",
-        F.sum("pv").over(w).cast("bigint").alias("section_pv"),
-        F.row_number().over(w.orderBy(F.desc("pv"), F.asc("page_id"))).alias("rank_in_section"),
+    placed = add_global_position(
+        per_page, [F.asc("section"), F.desc("pv"), F.asc("page_id")], "_pos")
+    sections = placed.groupBy("section").agg(
+        F.sum("pv").cast("bigint").alias("section_pv"), F.min("_pos").alias("_first"))
+    ranked = placed.join(sections, "section").select(
+        "section", "page_id", "pv", "section_pv",
+        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("rank_in_section"),
     )
     return ranked.orderBy(F.desc("section_pv"), F.asc("section"), F.asc("rank_in_section"))
 

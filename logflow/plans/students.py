@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.operators.joins import cogroup_lists
-from logflow.operators.ranking import add_global_position
+from logflow.operators.ranking import sorted_with_position
 from logflow.sources.files import (
     read_json_lines,
     read_table_text,
@@ -36,8 +36,7 @@ def students_by_score(scores: DataFrame) -> DataFrame:
     """Scored rows in ascending score order (then name, nulls first) with a 1-based position."""
     scored = scores.where(F.col("score").isNotNull()).select("score", "name")
     order = [F.asc("score"), F.asc_nulls_first("name")]
-    return add_global_position(scored, order, "pos").select(
-        F.col("pos").cast("bigint"), "score", "name")
+    return sorted_with_position(scored, order).select("pos", "score", "name")
 
 
 def score_sum_by_name(scores: DataFrame) -> DataFrame:

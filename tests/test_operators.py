@@ -15,8 +15,10 @@ from logflow.operators import (
     hash_sample,
     hash_top_n,
     sorted_value_lists,
+    sorted_with_position,
     top_n_per_group,
 )
+from logflow.plans.news import page_section_views
 from logflow.plans.search import platform_city_grid
 
 
@@ -47,6 +49,35 @@ def test_global_position_matches_a_sort(spark):
         (i + 1, r[2]) for i, r in enumerate(want)]
 
 
+def test_sorted_positions_split_a_dominant_tie(spark):
+    rows = [(7, "hot")] * 45_000 + [(7, None), (3, "a"), (3, "a"), (9, "z"), (None, "n")]
+    df = spark.createDataFrame(rows, "score int, name string").repartition(5)
+    order = [F.asc_nulls_first("score"), F.asc_nulls_first("name")]
+    out = sorted_with_position(df, order)
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))
+    assert [tuple(r) for r in out.collect()] == [(*r, i + 1) for i, r in enumerate(want)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = out.select("name", F.spark_partition_id().alias("task")).where("name = 'hot'")
+        assert tasks.distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted_with_position(df.limit(0), order).count() == 0
+
+
+def test_page_ranks_of_a_dominant_section(spark):
+    pages = [("big", p, 1 + p % 3) for p in range(300)] + [("a", 900, 2), ("z", 901, 5), ("z", 902, 5)]
+    rows = [("view", s, p) for s, p, n in pages for _ in range(n)] + [("view", None, 1), ("view", "a", None)]
+    events = spark.createDataFrame(rows, "action string, section string, page_id bigint")
+    want, total = {}, {"big": 600, "a": 2, "z": 10}
+    for section in total:
+        own = sorted((-n, p) for s, p, n in pages if s == section)
+        want |= {(section, p): (-n, total[section], i + 1) for i, (n, p) in enumerate(own)}
+    got = page_section_views(events).collect()
+    assert {(r.section, r.page_id): (r.pv, r.section_pv, r.rank_in_section) for r in got} == want
+    assert [r.section for r in got] == ["big"] * 300 + ["z"] * 2 + ["a"]
+
+
 def test_cogroup_null_keys_and_one_sided_keys(spark):
     left = spark.createDataFrame([("a", 1), ("a", None), (None, 3), ("b", 2)], "k string, v bigint")
     right = spark.createDataFrame([("a", 9), ("a", 8), (None, 5), ("c", 1)], "k string, w bigint")

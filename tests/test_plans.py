@@ -17,7 +17,7 @@ from tests.test_batch_oracles import CASES
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas"]
 SINGLE_PARTITION_ALLOWED = {"overall_uv", "total_traffic", "device_traffic_summary",
-                            "students_by_score"}
+                            "students_by_score", "page_section_views"}
 
 
 def _plan(df) -> str:
