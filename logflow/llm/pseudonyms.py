@@ -104,7 +104,10 @@ class Pseudonymiser:
         r"(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d))"
         r"|(?P<iso>(?<!\d)\d{4}([-/.])\d\d\3\d\d(?!\d))"
         r"|(?P<day>(?<!\d)\d\d([-/.])\d\d\5\d{4}(?!\d))"
-        r"|(?P<phone>(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+        r"|(?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+        r"|(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
+        # A space may also end the number, if a network address follows.
+        r"(?:(?: (?!\d{1,3}(?:\.\d{1,3}){3}(?!\d))|[.-])?\d{2,4}){1,4}(?!\d)"
         r"|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}([ .-])\d{3}\7\d{4}(?!\d))"
         r"|(?P<social>(?<!\d)\d{3}-\d\d-\d{4}(?!\d))"
         r"|(?P<card>(?<!\d)(?:\d{4}([ -])\d{4}\10\d{4}\10\d{1,7}|\d{12,19})(?!\d))")

@@ -100,6 +100,9 @@ def test_pseudonyms_link_equal_values_and_keep_their_form(spark):
     card = new[4:23].replace(" ", "")
     assert card != "4111111111111111" and pseudonyms.luhn_digit(card[:-1]) == int(card[-1])
     assert tool.replace("2024-13-45 or 10 of 12 at 3:45")[1] == 0
+    # Values next to each other are replaced as when they stand alone.
+    alone = ["+1 (201) 555-0123", "10.20.30.40", "+44 20 7946 0958", "4111111111111111", "10.2.3.4"]
+    assert tool.replace(" ".join(alone))[0] == " ".join(tool.replace(v)[0] for v in alone)
     hidden = pseudonyms.permute_text(b"k", "x", "Ab-é12")
     assert pseudonyms.permute_text(b"k", "x", hidden, undo=True) == "Ab-é12"
     assert sorted(pseudonyms.permute_number(b"k", "x", i, 50) for i in range(50)) == [*range(50)]
