@@ -119,8 +119,9 @@ def _last_closed_start(spark: SparkSession, out_dir: str) -> int | None:
     return marks.agg(F.max(F.unix_micros("window_start"))).first()[0]
 
 
-def open_window_rollup(job: WindowedJob, raw_batch: DataFrame, last_closed) -> DataFrame:
-    """The rollup rows of windows starting after ``last_closed`` (all windows when it is None).
+def open_window_rollup(job: WindowedJob, raw_batch: DataFrame,
+                       last_closed: int | None) -> DataFrame:
+    """The rollup rows of windows starting after ``last_closed``, in epoch microseconds (all if None).
 
     Only rows that can fall into such a window are read.  When the job's time column is a raw
     column (arrival time), the filter is applied to the raw records before parsing, so the

@@ -56,7 +56,8 @@ def test_open_window_flush_skips_the_closed_past_in_the_scan(spark, sf_small):
     from logflow.streaming.runner import open_window_rollup
 
     raw = read_table(spark, sf_small, "news_log")
-    plan = _plan(open_window_rollup(news_metrics_job(), raw, dt.datetime(2026, 3, 5)))
+    last_closed = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc).timestamp() * 1_000_000
+    plan = _plan(open_window_rollup(news_metrics_job(), raw, int(last_closed)))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert pushed and all("GreaterThanOrEqual(arrival_ts" in p for p in pushed)
 
