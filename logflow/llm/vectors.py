@@ -5,7 +5,7 @@ cell, and of every other cell that can hold a vector close enough to it: two uni
 cosine of at least t are at most sqrt(2 - 2t) apart, and a vector farther than that from the plane
 between two cells has no partner on the other side.  So no pair is lost at the borders.  Vectors
 travel in blocks, and cosines are products of blocks; only counts and the links of a spanning
-forest leave a task.
+forest leave a task.  Equal vectors are compared as one that carries their number.
 """
 
 from __future__ import annotations
@@ -14,17 +14,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from logflow.llm.components import connected_components
+from logflow.llm.words import mix
 from logflow.session import ensure_checkpoint_dir, table_path
 
 #: Vectors per cell that are aimed at, and at most so many of a cell in one task.
 CELL = 2_000
-#: Vectors that k-means is fitted on, at most; all vectors are assigned and compared.
-FITTED = 20_000
+#: Vectors that k-means is fitted on and cells, at most; all vectors are assigned and compared.
+FITTED, CELLS = 20_000, 2_000
 #: Visitors of a cell that are compared in one task, at most.
 VISITORS = 20_000
-_BLOCKS = "cell int, part int, turn int, home boolean, ids binary, vectors binary"
+#: Bytes of vectors that a task sends at once, roughly.
+SENT = 16_000_000
+_BLOCKS = pa.schema([
+    ("cell", pa.int32()), ("part", pa.int32()), ("turn", pa.int32()), ("home", pa.bool_()),
+    ("ids", pa.binary()), ("copies", pa.binary()), ("vectors", pa.binary())])
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -41,7 +47,8 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 5) -
     random = np.random.default_rng(seed)
     centres = sample[random.choice(len(sample), min(cells, len(sample)), replace=False)]
     for _ in range(rounds):
-        nearest = (sample @ centres.T).argmax(1)
+        nearest = np.concatenate([(sample[i: i + 1_000] @ centres.T).argmax(1)
+                                  for i in range(0, len(sample), 1_000)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
         used = np.bincount(nearest, minlength=len(centres)) > 0
@@ -49,20 +56,40 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 5) -
     return np.unique(centres, axis=0)
 
 
+def visited_cells(x: np.ndarray, centres: np.ndarray,
+                  least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The own cell of each unit vector, and the pairs (vector, cell) that can hold partners."""
+    reach = np.sqrt(2 - 2 * least)
+    own, rows, cells = [], [], []
+    for at in range(0, len(x), 1_000):
+        cosine = x[at: at + 1_000] @ centres.T
+        nearest = cosine.argmax(1)
+        margin = cosine.max(1, keepdims=True) - cosine
+        gap = np.sqrt(np.maximum(2 - 2 * centres[nearest] @ centres.T, 0))
+        row, cell = np.nonzero(margin <= reach * gap + 1e-7)
+        own.append(nearest)
+        rows.append(row + at)
+        cells.append(cell)
+    return np.concatenate(own), np.concatenate(rows), np.concatenate(cells)
+
+
 def _links(ids: np.ndarray, x: np.ndarray, home_ids: np.ndarray, home: np.ndarray,
-           least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each vector of ``x`` to ``home``, and pairs of ids that connect what is linked."""
+           copies: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each vector of ``x`` to ``home``, and pairs of ids that connect what is linked.
+
+    A vector of ``home`` counts as many times as it has ``copies``.
+    """
     counts = np.zeros(len(ids), np.int64)
     root = np.arange(len(home_ids))
     pairs = []
     for at in range(0, len(ids), 512):
         part = slice(at, at + 512)
         near = (x[part] @ home.T >= least) & (ids[part, None] != home_ids)
-        counts[part] = near.sum(1)
-        some = np.flatnonzero(counts[part])
+        some = np.flatnonzero(near.any(1))
         if not len(some):
             continue
         near = near[some]
+        counts[at + some] = near @ copies
         pairs.append(np.stack([ids[part][some], home_ids[near.argmax(1)]]))
         while True:
             least_root = np.where(near, root, len(root)).min(1)
@@ -96,67 +123,92 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         found = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
                             F.col("vec_id").alias("component_id"))
         return found.withColumn("kept", F.lit(True))
-    width, total = sizes
-    good = good.where(F.size("v") == width)
-    sample = good.orderBy(F.xxhash64("vec_id")).limit(FITTED).select("v").toArrow()["v"]
+    width = sizes["width"]
+    value = [F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(1), "v").alias("h2")]
+    good = good.where(F.size("v") == width).select("vec_id", "v", *value)
+    unique = good.groupBy("h1", "h2").agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.min("v").alias("v")).checkpoint()
+    total = unique.count()
+    sample = unique.orderBy("h1", "h2").limit(FITTED).select("v").toArrow()["v"]
     sample = unit_rows(np.array(sample.combine_chunks().flatten()).reshape(-1, width))
-    centres = fit_cells(sample, total // CELL + 1)
-    share = np.bincount((sample @ centres.T).argmax(1), minlength=len(centres)) / len(sample)
-    parts = np.ceil(share * total / CELL).astype(int).clip(1)
-    turns = total // VISITORS + 1
-    reach = np.sqrt(2 - 2 * least) + 1e-9
-    gaps = np.linalg.norm(centres[:, None] - centres, axis=2)
+    centres = fit_cells(sample, min(total // CELL + 1, CELLS))
+
+    # How many vectors live in a cell and visit it is told from the sample, rather too many.
+    own, _, visited = visited_cells(sample, centres, least)
+    unseen = 3 if total > len(sample) else 0
+    parts, turns = (
+        np.ceil((np.bincount(c, minlength=len(centres)) + unseen) * (total / len(sample) / most))
+        .astype(np.int64).clip(1) for c, most in ((own, CELL), (visited, VISITORS)))
+
+    def blocks_of(batch: pa.RecordBatch):
+        ids, copies = (batch.column(c).to_numpy() for c in ("first", "copies"))
+        raw = np.array(batch.column("v").flatten()).reshape(-1, width)
+        own, row, cell = visited_cells(unit_rows(raw), centres, least)
+        place = mix(ids.astype(np.uint64))
+        order = np.argsort(cell, kind="stable")
+        for guests in np.split(row[order], np.flatnonzero(np.diff(cell[order])) + 1):
+            c = int(cell[order[0]])
+            order = order[len(guests):]
+            home = guests[own[guests] == c]
+            part = (place[home] >> np.uint64(32)) % np.uint64(parts[c])
+            turn = (place[guests] & np.uint64(2**32 - 1)) % np.uint64(turns[c])
+            for is_home, rows, number, others in ((True, home, part, turns[c]),
+                                                  (False, guests, turn, parts[c])):
+                for k in np.unique(number):
+                    chosen = rows[number == k]
+                    sent = [x[chosen].tobytes() for x in (ids, copies, raw)]
+                    for other in range(others):
+                        yield (c, *((int(k), other) if is_home else (other, int(k))), is_home, *sent)
 
     def deal(batches):
         for batch in batches:
-            ids = batch.column("vec_id").to_numpy()
-            raw = np.array(batch.column("v").flatten()).reshape(-1, width)
-            cosine = unit_rows(raw) @ centres.T
-            own = cosine.argmax(1)
-            margin = cosine[np.arange(len(own)), own][:, None] - cosine
-            visits = margin <= reach * gaps[own]
-            out = []
-            for c in range(len(centres)):
-                guests = [visits[:, c] & (ids % turns == t) for t in range(turns)]
-                for p in range(parts[c]):
-                    home = (own == c) & (ids // turns % parts[c] == p)
-                    for t in range(turns):
-                        for is_home, chosen in ((True, home), (False, guests[t])):
-                            if chosen.any():
-                                out.append((c, p, t, is_home, ids[chosen].tobytes(),
-                                            raw[chosen].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*out, strict=True), (
-                    pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
-                names=["cell", "part", "turn", "home", "ids", "vectors"])
+            out, size = [], 0
+            for block in blocks_of(batch) if len(batch) else ():
+                out.append(block)
+                size += len(block[-1])
+                if size > SENT:
+                    yield _batch(out)
+                    out, size = [], 0
+            if out:
+                yield _batch(out)
 
     def compare(table: pa.Table) -> pa.Table:
         sides = []
         for home in (True, False):
             part = table.filter(pa.array([h is home for h in table["home"].to_pylist()]))
-            ids = np.frombuffer(b"".join(part["ids"].to_pylist()), np.int64)
+            ids, copies = (np.frombuffer(b"".join(part[c].to_pylist()), np.int64)
+                           for c in ("ids", "copies"))
             v = np.frombuffer(b"".join(part["vectors"].to_pylist())).reshape(-1, width)
-            sides.append((ids, unit_rows(v)))
-        counts, pairs = _links(*sides[1], *sides[0], least)
+            sides.append((ids, unit_rows(v), copies))
+        counts, pairs = _links(*sides[1][:2], *sides[0], least)
         linked = counts > 0
         ids = np.concatenate([sides[1][0][linked], pairs[0]])
         other = np.concatenate([sides[1][0][linked], pairs[1]])
         n = np.concatenate([counts[linked], np.zeros(len(pairs[0]), np.int64)])
         return pa.table({"a": ids, "b": other, "n": n})
 
-    blocks = good.mapInArrow(deal, _BLOCKS)
+    blocks = unique.select("first", "copies", "v").mapInArrow(deal, from_arrow_schema(_BLOCKS))
     found = blocks.groupBy("cell", "part", "turn").applyInArrow(compare, "a bigint, b bigint, n bigint")
     found = found.checkpoint()
-    counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
-    groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "vec_id")
+    counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
+    groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "first")
+    values = unique.drop("v").join(counts, "first", "left").join(groups, "first", "left").select(
+        "h1", "h2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "first").alias("component"))
+    linked = good.select("vec_id", "h1", "h2").join(values, ["h1", "h2"])
     component = F.coalesce("component", "vec_id")
     return (
-        rows.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+        rows.select("vec_id").join(linked, "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"),
                 component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
     )
 
 
+def _batch(blocks: list[tuple]) -> pa.RecordBatch:
+    columns = zip(zip(*blocks, strict=True), _BLOCKS, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in columns], schema=_BLOCKS)
+
+
 def run_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find near duplicates in the ``embeddings`` table, whatever their labels."""
     return near_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))

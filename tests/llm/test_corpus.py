@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from logflow.llm import vectors
 from logflow.llm.near_copies import drop_near_copies, near_copies
 from logflow.llm.repeats import remove_repeats, repeat_digests
-from logflow.llm.vectors import near_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -73,10 +74,14 @@ def test_near_copies(spark):
     assert {r.doc_id for r in left.collect()} == set(want.values())
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize("cell, visitors", [(2_000, 20_000), (40, 50)])
+def test_near_vectors(spark, monkeypatch, cell, visitors):
+    monkeypatch.setattr(vectors, "CELL", cell)
+    monkeypatch.setattr(vectors, "VISITORS", visitors)
     random_ = np.random.default_rng(3)
     centres = random_.normal(size=(30, 16))
     x = np.repeat(centres, 8, 0) + random_.normal(0, 0.28, (240, 16))
+    x[50:90] = x[9]  # equal vectors, linked with each other and with the neighbours of one
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     rows += [(900, None), (901, []), (902, [0.0] * 16), (903, [float("nan")] * 16),
              (904, [None] * 16), (905, [1.0]), (906, (x[0] * 1e-200).tolist())]
@@ -88,7 +93,7 @@ def test_near_vectors(spark):
     linked = [(ids[a], ids[b]) for a, b in zip(*np.nonzero(near), strict=True) if a != b]
     want = _components([r[0] for r in rows], linked)
     links = Counter(a for a, _ in linked)
-    got = near_vectors(table).collect()
+    got = vectors.near_vectors(table).collect()
     assert {r.vec_id: (r.component_id, r.n_links) for r in got} == {
         i: (want[i], links[i]) for i in want}
-    assert near_vectors(table.limit(0)).count() == 0
+    assert vectors.near_vectors(table.limit(0)).count() == 0
