@@ -3,12 +3,15 @@
 Candidates come from an LSH forest.  A text has 48 MinHash values; each of 16 trees sorts the texts
 by these values in another order.  Texts that agree in the first values of an order, its region,
 are neighbours there.  The depth adapts to the region: one with very many texts is divided by
-further values.  Neighbours whose values agree often enough are joined to candidate groups.
-
-Links are then confirmed on full sets.  The texts of a group are compared in one task, a large
-group in pairs of blocks.  A text that is linked already is not compared again, so a group of
-copies costs little more than one comparison for each of them, and only the links of a spanning
-forest leave the task.
+further values.  Neighbours whose values agree often enough are joined to candidate groups, and so
+are all texts of a region that is still very large at the greatest depth.
+
+Links are then confirmed on full sets.  The texts of a group are compared in one task.  A large
+group is cut into blocks, and a few of its texts, the guides, are compared with every block: they
+link most copies of one text.  Only texts that stay apart from the main part of their group are then
+compared with the other blocks.  Within a task, a text that is linked already is not compared
+again, so a group of copies costs little more than one comparison for each of them, and only the
+links of a spanning forest leave the task.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.llm.components import connected_components
@@ -35,6 +38,8 @@ LARGE = 20_000
 AGREE = 26
 #: Texts of a group that are compared as one block: an eighth of it within these limits.
 BLOCK = (300, 4_000)
+#: Texts of a large group that are compared with all its blocks.
+GUIDES = 8
 _TURNS = mix(np.arange(1, VALUES + 1, dtype=U64)) | U64(1)
 
 
@@ -144,20 +149,75 @@ def _neighbours(table: pa.Table) -> pa.Table:
 def _candidate_groups(sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of texts that are joined in some region of the forest."""
     keys = sets.mapInArrow(_tree_keys, "doc_id bigint, signature binary, k0 bigint, k1 bigint, k2 bigint")
-    region = F.col("k0")
-    for depth in (1, 2):
-        large = (keys.groupBy(f"k{depth - 1}").count().where(F.col("count") > LARGE)
-                 .select(F.col(f"k{depth - 1}").alias(f"large{depth}")))
-        if depth == 1 and not large.limit(1).count():
+    region, deepest = F.col("k0"), None
+    for depth in range(len(DEPTHS)):
+        large = keys.groupBy(f"k{depth}").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+        large = large.where(F.col("n") > LARGE).select(
+            F.col(f"k{depth}").alias(f"large{depth}"), F.col("first").alias(f"first{depth}")).checkpoint()
+        if large.isEmpty():
             break
-        large = large.checkpoint()
-        keys = keys.join(large, F.col(f"k{depth - 1}") == F.col(f"large{depth}"), "left")
-        region = F.when(F.col(f"large{depth}").isNotNull(), F.col(f"k{depth}")).otherwise(region)
+        keys = keys.join(large, F.col(f"k{depth}") == F.col(f"large{depth}"), "left")
+        is_large = F.col(f"large{depth}").isNotNull()
+        if depth + 1 < len(DEPTHS):
+            region = F.when(is_large, F.col(f"k{depth + 1}")).otherwise(region)
+        else:
+            deepest = keys.where(is_large).select(
+                F.col("doc_id").alias("a"), F.col(f"first{depth}").alias("b"))
+            keys = keys.where(~is_large)
     keys = keys.select("doc_id", "signature", region.alias("region"))
     tasks = sets.count() * TREES // 20_000 + 1
     links = keys.groupBy(F.pmod(F.xxhash64("region"), F.lit(tasks)).alias("task")).applyInArrow(
         _neighbours, "a bigint, b bigint")
-    return connected_components(links)
+    return connected_components(links.unionByName(deepest) if deepest is not None else links)
+
+
+def _blocks(n: Column) -> Column:
+    """The number of blocks for ``n`` texts."""
+    return F.ceil(n / F.least(F.greatest(n / 8, F.lit(BLOCK[0])), F.lit(BLOCK[1])))
+
+
+def _first_blocks(groups: DataFrame) -> DataFrame:
+    """``doc_id`` and ``block``: each text in one block of its group, the guides in all of them."""
+    sizes = groups.groupBy("component").agg(_blocks(F.count("*")).alias("blocks"))
+    members = groups.join(sizes, "component").withColumn("hash", F.xxhash64("node"))
+    own = members.select("node", "component", F.pmod("hash", "blocks").alias("own"))
+    guides = (
+        members.where("blocks > 1").groupBy("component", F.pmod("hash", F.lit(GUIDES)))
+        .agg(F.min("node").alias("node"), F.first("blocks").alias("blocks"))
+        .select("node", "component",
+                F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("own"))
+    )
+    return own.unionByName(guides).select(
+        F.col("node").alias("doc_id"), F.xxhash64("component", "own").alias("block"))
+
+
+def _other_blocks(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``block`` for the pairs of blocks that can still hold new links.
+
+    ``links`` are those of the first blocks.  The largest linked part of a group needs no comparison
+    within itself, so it only meets the blocks of the texts outside it.
+    """
+    large = groups.groupBy("component").agg(F.count("*").alias("n")).where(_blocks(F.col("n")) > 1)
+    members = groups.join(large.select("component"), "component").join(
+        connected_components(links).withColumnRenamed("component", "part"), "node", "left")
+    members = members.withColumn("part", F.coalesce("part", "node")).checkpoint()
+    main = members.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("all"))
+    rest = F.col("all") - F.col("main.n")
+    main = main.where(rest > 0).select(
+        "component", F.col("main.part").alias("main"),
+        _blocks(F.col("main.n")).alias("inside"), _blocks(rest).alias("outside"))
+    members = members.join(main, "component")
+    is_main, place = F.col("part") == F.col("main"), F.xxhash64("node")
+    own = F.when(is_main, F.pmod(place, "inside")).otherwise(
+        F.col("inside") + F.pmod(place, "outside"))
+    from_ = F.when(is_main, F.col("inside")).otherwise(F.lit(0).cast("bigint"))
+    return members.select(
+        "node", "component", own.alias("own"),
+        F.explode(F.sequence(from_, F.col("inside") + F.col("outside") - 1)).alias("other"),
+    ).where("own != other").select(
+        F.col("node").alias("doc_id"),
+        F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
 
 
 def _confirm(size: int, share: float):
@@ -223,24 +283,18 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         .dropDuplicates(["doc_id"]).select("doc_id", "signature").checkpoint()
 
     groups = _candidate_groups(alone).checkpoint()
-    n = F.col("n")
-    blocks = F.ceil(n / F.least(F.greatest(n / 8, F.lit(BLOCK[0])), F.lit(BLOCK[1])))
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n")).select(
-        "component", blocks.alias("blocks")).checkpoint()
-    members = groups.join(sizes, "component").withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    members = members.select("*", other.alias("other")).where("blocks = 1 OR own != other").select(
-        F.col("node").alias("doc_id"),
-        F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
-    members = members.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
-    members = members.join(alone, "doc_id")
-    tasks = groups.count() // 500 + 1
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(members, "doc_id")
-    texts = texts.select("doc_id", "text", "signature", F.explode("blocks").alias("block"))
-    links = texts.groupBy(F.pmod("block", F.lit(tasks)).alias("task")).applyInArrow(
-        _confirm(size, percent), "a bigint, b bigint")
-
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+
+    def confirmed(members: DataFrame) -> DataFrame:
+        members = members.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")).checkpoint()
+        tasks = (members.agg(F.sum(F.size("blocks"))).first()[0] or 0) // 500 + 1
+        chosen = texts.join(members.join(alone, "doc_id"), "doc_id").select(
+            "doc_id", "text", "signature", F.explode("blocks").alias("block"))
+        return chosen.groupBy(F.pmod("block", F.lit(tasks)).alias("task")).applyInArrow(
+            _confirm(size, percent), "a bigint, b bigint").checkpoint()
+
+    links = confirmed(_first_blocks(groups))
+    links = links.unionByName(confirmed(_other_blocks(groups, links)))
     found = connected_components(links.unionByName(equal)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return sets.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(

@@ -7,8 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from logflow.llm import vectors
-from logflow.llm.near_copies import drop_near_copies, near_copies
+from logflow.llm import near_copies, vectors
 from logflow.llm.repeats import remove_repeats, repeat_digests
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,7 +48,10 @@ def test_repeated_windows(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_near_copies(spark):
+@pytest.mark.parametrize("large, block", [(20_000, (300, 4_000)), (11, (3, 5))])
+def test_near_copies(spark, monkeypatch, large, block):
+    monkeypatch.setattr(near_copies, "LARGE", large)
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     pick = random.Random(6)
     rows = [(1000, None), (1001, ""), (1002, "one two"), (1003, "One  two"), (1004, "one")]
     for group in range(12):
@@ -66,11 +68,11 @@ def test_near_copies(spark):
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
               and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     want = _components(sets, linked)
-    got = near_copies(docs, 3, 85).collect()
+    got = near_copies.near_copies(docs, 3, 85).collect()
     assert {r.doc_id: r.component_id for r in got} == want
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in sets.items()}
-    assert near_copies(docs.limit(0)).count() == 0
-    left = drop_near_copies(docs, 3, 85)
+    assert near_copies.near_copies(docs.limit(0)).count() == 0
+    left = near_copies.drop_near_copies(docs, 3, 85)
     assert {r.doc_id for r in left.collect()} == set(want.values())
 
 
