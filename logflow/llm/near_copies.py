@@ -1,9 +1,9 @@
 """Near copies among documents, by their distinct runs of words.
 
-Candidates come from an LSH forest.  A text has 48 MinHash values; each of 16 trees sorts the texts
-by these values in another order.  Texts that agree in the first values of an order, its region,
-are neighbours there.  The depth adapts to the region: one with very many texts is divided by
-further values.  Neighbours whose values agree often enough are joined to candidate groups.
+Candidates come from a forest of 16 LSH trees.  A text has 48 MinHash values, three for each tree.
+Texts that agree in the three values of a tree, its region, are neighbours there.  A region with very
+many texts is compared in pairs of blocks, so that its size only spreads the work and loses no pair.
+Neighbours whose values agree often enough are joined to candidate groups.
 
 Links are then confirmed on full sets.  The texts of a group are compared in one task, a large
 group in pairs of blocks.  A text that is linked already is not compared again, so a group of
@@ -27,8 +27,9 @@ from logflow.session import ensure_checkpoint_dir, table_path
 
 U64 = np.uint64
 VALUES, TREES = 48, 16
-#: Depth of a region; each step is taken where a region has more than LARGE texts.
-DEPTHS = (3, 6, 12)
+#: Values that the texts of a region agree in.
+DEPTH = VALUES // TREES
+#: Texts of a region that are compared at once; one with more is cut into blocks of half as many.
 LARGE = 20_000
 #: Agreeing values that make two texts candidates.  Of a pair with 80 % of its word runs in
 #: common, fewer agree once in 100,000 times.
@@ -82,20 +83,17 @@ def _distinct(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tree_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text once per tree, with the keys of its regions at every depth."""
+    """Each text once per tree, with the key of its region."""
     for batch in batches:
         values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
         values = values.reshape(-1, VALUES).astype(U64)
         for tree in range(TREES):
-            ordered = np.roll(values, -tree * VALUES // TREES, axis=1)
-            key, keys = np.full(len(values), mix(np.array([tree + 1], U64))[0]), []
-            for k in range(DEPTHS[-1]):
-                key = mix(key ^ ordered[:, k])
-                if k + 1 in DEPTHS:
-                    keys.append(pa.array(key.view(np.int64)))
+            key = np.full(len(values), mix(np.array([tree + 1], U64))[0])
+            for k in range(tree * DEPTH, (tree + 1) * DEPTH):
+                key = mix(key ^ values[:, k])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("signature"), *keys],
-                names=["doc_id", "signature", "k0", "k1", "k2"])
+                [batch.column("doc_id"), batch.column("signature"), pa.array(key.view(np.int64))],
+                names=["doc_id", "signature", "region"])
 
 
 def _spread(start: int, left: np.ndarray, near) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -141,20 +139,30 @@ def _neighbours(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def _in_block_pairs(rows: DataFrame, node: str, group: str) -> DataFrame:
+    """``rows`` once for each pair of the ``blocks`` of their group that they are in, with its ``block``.
+
+    Any two rows of a group meet in a pair.  A group of one block is a pair of its own.
+    """
+    rows = rows.withColumn("own", F.pmod(F.xxhash64(node), F.col("blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    return rows.select("*", other.alias("other")).where("blocks = 1 OR own != other").withColumn(
+        "block", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+
+
 def _candidate_groups(sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of texts that are joined in some region of the forest."""
-    keys = sets.mapInArrow(_tree_keys, "doc_id bigint, signature binary, k0 bigint, k1 bigint, k2 bigint")
-    region = F.col("k0")
-    for depth in (1, 2):
-        large = (keys.groupBy(f"k{depth - 1}").count().where(F.col("count") > LARGE)
-                 .select(F.col(f"k{depth - 1}").alias(f"large{depth}")))
-        if depth == 1 and not large.limit(1).count():
-            break
-        large = large.checkpoint()
-        keys = keys.join(large, F.col(f"k{depth - 1}") == F.col(f"large{depth}"), "left")
-        region = F.when(F.col(f"large{depth}").isNotNull(), F.col(f"k{depth}")).otherwise(region)
-    keys = keys.select("doc_id", "signature", region.alias("region"))
-    tasks = sets.count() * TREES // 20_000 + 1
+    keys = sets.mapInArrow(_tree_keys, "doc_id bigint, signature binary, region bigint")
+    n = F.col("n")
+    large = keys.groupBy("region").agg(F.count("*").alias("n")).where(n > LARGE).select(
+        F.col("region").alias("large"), "n", F.ceil(2 * n / LARGE).alias("blocks")).checkpoint()
+    rows = sets.count() * TREES
+    if more := large.agg(F.sum(n * (F.col("blocks") - 2))).first()[0]:
+        rows += more
+        keys = keys.join(F.broadcast(large), F.col("region") == F.col("large"), "left")
+        keys = _in_block_pairs(keys.withColumn("blocks", F.coalesce("blocks", F.lit(1))),
+                               "doc_id", "region").select("doc_id", "signature", F.col("block").alias("region"))
+    tasks = rows // 20_000 + 1
     links = keys.groupBy(F.pmod(F.xxhash64("region"), F.lit(tasks)).alias("task")).applyInArrow(
         _neighbours, "a bigint, b bigint")
     return connected_components(links)
@@ -227,12 +235,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     blocks = F.ceil(n / F.least(F.greatest(n / 8, F.lit(BLOCK[0])), F.lit(BLOCK[1])))
     sizes = groups.groupBy("component").agg(F.count("*").alias("n")).select(
         "component", blocks.alias("blocks")).checkpoint()
-    members = groups.join(sizes, "component").withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    members = members.select("*", other.alias("other")).where("blocks = 1 OR own != other").select(
-        F.col("node").alias("doc_id"),
-        F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
+    members = _in_block_pairs(groups.join(sizes, "component"), "node", "component").select(
+        F.col("node").alias("doc_id"), "block")
     members = members.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
     members = members.join(alone, "doc_id")
     tasks = groups.count() // 500 + 1

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from logflow.llm import near_copies as copies
 from logflow.llm import vectors
 from logflow.llm.near_copies import drop_near_copies, near_copies
 from logflow.llm.repeats import remove_repeats, repeat_digests
@@ -74,6 +75,19 @@ def test_near_copies(spark):
     assert {r.doc_id for r in left.collect()} == set(want.values())
 
 
+def test_near_copies_in_large_regions(spark, monkeypatch):
+    """Links near the limit are found however many texts agree in the first values."""
+    monkeypatch.setattr(copies, "LARGE", 1)
+    rows = []
+    for pair in range(100):  # 89 of 107 runs in common
+        words = [f"w{pair}x{i}" for i in range(100)]
+        edited = [f"new{i}" if i in (20, 50, 80) else w for i, w in enumerate(words)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(edited))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_copies(docs, 3, 80).collect()}
+    assert got == {i: i // 2 * 2 for i, _ in rows}
+
+
 @pytest.mark.parametrize("cell, visitors", [(2_000, 20_000), (40, 50)])
 def test_near_vectors(spark, monkeypatch, cell, visitors):
     monkeypatch.setattr(vectors, "CELL", cell)
