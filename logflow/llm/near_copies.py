@@ -234,12 +234,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     n = F.col("n")
     blocks = F.ceil(n / F.least(F.greatest(n / 8, F.lit(BLOCK[0])), F.lit(BLOCK[1])))
     sizes = groups.groupBy("component").agg(F.count("*").alias("n")).select(
-        "component", blocks.alias("blocks")).checkpoint()
+        "component", "n", blocks.alias("blocks")).checkpoint()
     members = _in_block_pairs(groups.join(sizes, "component"), "node", "component").select(
         F.col("node").alias("doc_id"), "block")
     members = members.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
     members = members.join(alone, "doc_id")
-    tasks = groups.count() // 500 + 1
+    sent = sizes.agg(F.sum(n * F.greatest(F.col("blocks") - 1, F.lit(1)))).first()[0] or 0
+    tasks = sent // 500 + 1
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(members, "doc_id")
     texts = texts.select("doc_id", "text", "signature", F.explode("blocks").alias("block"))
     links = texts.groupBy(F.pmod("block", F.lit(tasks)).alias("task")).applyInArrow(

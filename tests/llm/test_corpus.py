@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logflow.llm import near_copies as copies
@@ -88,6 +89,22 @@ def test_near_copies_in_large_regions(spark, monkeypatch):
     assert got == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_tasks_of_a_large_group_of_copies_stay_small(spark, monkeypatch):
+    confirm = copies._confirm
+
+    def bounded(size, share):
+        def run(table: pa.Table) -> pa.Table:
+            assert table.num_rows < 1_000
+            return confirm(size, share)(table)
+        return run
+
+    monkeypatch.setattr(copies, "BLOCK", (5, 10))
+    monkeypatch.setattr(copies, "_confirm", bounded)
+    rows = [(i, " ".join("new" if w == i else f"w{w}" for w in range(200))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.component_id for r in near_copies(docs, 3, 80).collect()} == {0}
+
+
 @pytest.mark.parametrize("cell, visitors", [(2_000, 20_000), (40, 50)])
 def test_near_vectors(spark, monkeypatch, cell, visitors):
     monkeypatch.setattr(vectors, "CELL", cell)
