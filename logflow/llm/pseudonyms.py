@@ -100,17 +100,19 @@ class Pseudonymiser:
     IBAN = re.compile(r"([A-Z](?<![A-Za-z0-9].)[A-Z])(\d\d)((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
     #: A run of digits and the separators within numbers; what it is, NUMBER tells.
     RUN = re.compile(r"[+(\d][\d .()/:-]{5,}\d")
+    #: No letter or digit may touch a number, else it is part of a word such as a hash; a time may
+    #: follow a date.
     NUMBER = re.compile(
-        r"(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d))"
-        r"|(?P<iso>(?<!\d)\d{4}([-/.])\d\d\3\d\d(?!\d))"
-        r"|(?P<day>(?<!\d)\d\d([-/.])\d\d\5\d{4}(?!\d))"
-        r"|(?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+        r"(?P<ip>(?<![^\W_])(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)(?![^\W_]))"
+        r"|(?P<iso>(?<![^\W_])\d{4}([-/.])\d\d\3\d\d(?:(?=T\d)|(?![^\W_])))"
+        r"|(?P<day>(?<![^\W_])\d\d([-/.])\d\d\5\d{4}(?![^\W_]))"
+        r"|(?P<phone>(?<![^\W_])(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?![^\W_])"
         r"|(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
         # A space may also end the number, if a network address follows.
-        r"(?:(?: (?!\d{1,3}(?:\.\d{1,3}){3}(?!\d))|[.-])?\d{2,4}){1,4}(?!\d)"
-        r"|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}([ .-])\d{3}\7\d{4}(?!\d))"
-        r"|(?P<social>(?<!\d)\d{3}-\d\d-\d{4}(?!\d))"
-        r"|(?P<card>(?<!\d)(?:\d{4}([ -])\d{4}\10\d{4}\10\d{1,7}|\d{12,19})(?!\d))")
+        r"(?:(?: (?!\d{1,3}(?:\.\d{1,3}){3}(?!\d))|[.-])?\d{2,4}){1,4}(?![^\W_])"
+        r"|\(\d{3}\) ?\d{3}[ .-]\d{4}(?![^\W_])|\d{3}([ .-])\d{3}\7\d{4}(?![^\W_])))"
+        r"|(?P<social>(?<![^\W_])\d{3}-\d\d-\d{4}(?![^\W_]))"
+        r"|(?P<card>(?<![^\W_])(?:\d{4}([ -])\d{4}\10\d{4}\10\d{1,7}|\d{12,19})(?![^\W_]))")
 
     def __init__(self, key: bytes):
         self.key = key
@@ -161,16 +163,18 @@ class Pseudonymiser:
         return new
 
     def _number(self, match: re.Match) -> str:
+        # Letters beside the run are shown to NUMBER, which leaves them as they are.
         before = match.string[match.start() - 1: match.start()]
-        if before.isalnum() or match.string[match.end(): match.end() + 1].isalnum():
-            return match[0]  # part of a word such as a hash
-        return self.NUMBER.sub(lambda m: self._new(m.lastgroup, m[0]), match[0])
+        after = match.string[match.end(): match.end() + 2]
+        before, after = before if before.isalnum() else "", after if after[:1].isalnum() else ""
+        new = self.NUMBER.sub(lambda m: self._new(m.lastgroup, m[0]), before + match[0] + after)
+        return new[len(before): len(new) - len(after)]
 
-    def _iban(self, match: re.Match) -> str:
+    def _iban(self, match: re.Match) -> str | None:
         country, check, account = match.groups()
         plain = account.replace(" ", "")
         if int(check) != _iban_digits(country, plain):
-            return match[0]
+            return None
         new = self._new("iban" + country, account)
         return f"{country}{_iban_digits(country, new.replace(' ', '')):02}{new}"
 
@@ -185,8 +189,12 @@ class Pseudonymiser:
             text = self.SECRET.sub(self._secret, text)
         if "@" in text:
             text = self.EMAIL.sub(lambda m: self._new("email", m[0]), text)
-        text = self.RUN.sub(self._number, self.IBAN.sub(self._iban, text))
-        return text, self.found
+        parts, at = [], 0
+        for match in self.IBAN.finditer(text):
+            if new := self._iban(match):  # its digits are not looked at again
+                parts += [self.RUN.sub(self._number, text[at: match.start()]), new]
+                at = match.end()
+        return "".join([*parts, self.RUN.sub(self._number, text[at:])]), self.found
 
 
 @lru_cache(maxsize=4)

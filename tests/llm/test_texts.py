@@ -103,6 +103,13 @@ def test_pseudonyms_link_equal_values_and_keep_their_form(spark):
     # Values next to each other are replaced as when they stand alone.
     alone = ["+1 (201) 555-0123", "10.20.30.40", "+44 20 7946 0958", "4111111111111111", "10.2.3.4"]
     assert tool.replace(" ".join(alone))[0] == " ".join(tool.replace(v)[0] for v in alone)
+    # A word beside a value does not shield it.
+    for text, value in [("2020-05-01 10am", "2020-05-01"), ("2020-05-01T10:00", "2020-05-01"),
+                        ("555-123-4567 2nd floor", "555-123-4567"), ("10.1.2.3 4x", "10.1.2.3"),
+                        ("B12 555-123-4567", "555-123-4567"),
+                        ("+44 20 7946 0958 22nd", "+44 20 7946 0958")]:
+        assert tool.replace(text) == (text.replace(value, tool.replace(value)[0]), 1)
+    assert tool.replace("v10.1.2.3 a4111111111111111 4111111111111111b 555-123-4567c")[1] == 0
     hidden = pseudonyms.permute_text(b"k", "x", "Ab-é12")
     assert pseudonyms.permute_text(b"k", "x", hidden, undo=True) == "Ab-é12"
     assert sorted(pseudonyms.permute_number(b"k", "x", i, 50) for i in range(50)) == [*range(50)]
