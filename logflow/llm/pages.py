@@ -38,6 +38,11 @@ NAMES = re.compile(
     r"modal|nav\w*|menu|breadcrumbs?|header|footer|sidebar|aside|widget|comments?|disqus|replies|"
     r"respond|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search|"
     r"complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+#: Those of them whose blocks hold no content, even in an article element of their own.
+FOREIGN = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+#: Words that tell how a container is laid out, such as has-sidebar, not what it is.
+LAYOUT = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.I)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
@@ -88,20 +93,21 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
     """The text blocks of ``page``: text, words, words in links, container, and the keep mark.
 
     The container is 1 inside an article or main element, -1 inside boilerplate (by element or by
-    the words of its attributes, whichever is innermost) and 0 elsewhere.  Unclosed and stray tags
-    are tolerated; an element that stays open ends with the one around it.
+    the words of its attributes), whichever is innermost, and 0 elsewhere.  All within named comments
+    or adverts is boilerplate.  Unclosed and stray tags are tolerated; an element that stays open
+    ends with the one around it.
     """
     blocks: list[tuple[str, int, int, int, bool]] = []
     stack: list[tuple[str, int, bool, bool, bool]] = []
     parts: list[str] = []
     linked = 0
-    place, hidden, link, keep = 0, False, False, False
+    place, hidden, link, keep = 0, False, False, False  # place is -2 in comments and adverts
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, len(text.split()), linked, place, keep))
+            blocks.append((text, len(text.split()), linked, max(place, -1), keep))
         parts.clear()
         linked = 0
 
@@ -148,14 +154,15 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
         if name in HIDDEN or rest and _GONE.search(rest):
             hidden = True
         elif name in CONTENT:
-            place = 1 if place >= 0 else place
+            place = 1 if place > -2 else place
         elif name == "header" and place == 1:
             pass  # the heading of an article is part of it
+        elif rest and name != "body" and (
+                names := [n for a, b, c in _NAMED.findall(rest)
+                          if NAMES.search(n := LAYOUT.sub("", a or b or c))]):
+            place = -2 if any(map(FOREIGN.search, names)) else min(place, -1)
         elif name in FRAMES:
-            place = -1
-        elif rest and name != "body" and any(
-                NAMES.search(a or b or c) for a, b, c in _NAMED.findall(rest)):
-            place = -1
+            place = min(place, -1)
         link = link or name == "a"
         keep = keep or " keep" in rest
         if name in RAW:

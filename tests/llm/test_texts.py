@@ -89,6 +89,12 @@ def test_main_text_of_a_page():
             " is a very nice page indeed, thanks a lot for it</div><footer>&copy; us</footer>")
     assert pages.main_text(page) == "A & B\nOne two three\nFour five"
     assert pages.main_text("") == "" and pages.main_text("<p") == ""
+    text = ("The ferry to the island was late again on Monday, because a storm had closed the harbour "
+            "for most of the night.")
+    for around in ('class="content has-sidebar"', 'id="page" class="no-header"', 'class="sidebar-left"'):
+        assert pages.main_text(f"<body><div {around}><article><p>{text}</article></div>") == text
+    assert pages.main_text(f'<body><div class="content has-sidebar"><p>{text}</div>') == text
+    assert pages.main_text(f'<body><div class="comments"><article><p>{text}</article></div>') == ""
 
 
 def test_pseudonyms_link_equal_values_and_keep_their_form(spark):
