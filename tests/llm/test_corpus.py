@@ -89,6 +89,20 @@ def test_near_copies_in_large_regions(spark, monkeypatch):
     assert got == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_a_region_of_very_close_copies_is_split(spark, monkeypatch):
+    neighbours = copies._neighbours
+
+    def bounded(table: pa.Table) -> pa.Table:
+        assert max(Counter(table["region"].to_pylist()).values()) <= 80
+        return neighbours(table)
+
+    monkeypatch.setattr(copies, "LARGE", 40)
+    monkeypatch.setattr(copies, "_neighbours", bounded)
+    rows = [(i, " ".join("new" if w == i else f"w{w}" for w in range(900))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.component_id for r in near_copies(docs, 3, 80).collect()} == {0}
+
+
 def test_tasks_of_a_large_group_of_copies_stay_small(spark, monkeypatch):
     confirm = copies._confirm
 
