@@ -1,8 +1,9 @@
 """Device traffic reports over the access logs.
 
 Rows are the valid access-log lines (see ``logflow.sources.ingest``); repeated lines count again.
-Traffic sums are 64-bit and the ranking of devices compares true 64-bit values: upload
-descending, download descending, first-seen time descending, device id ascending.
+Traffic sums are 64-bit; a sum that does not fit is null, so one corrupt counter cannot fail a
+report.  The ranking of devices compares true 64-bit values: upload descending (null last),
+download descending, first-seen time descending, device id ascending.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ def device_totals(rows: DataFrame) -> DataFrame:
     lines sends one row per task.
     """
     return rows.groupBy("device_id").agg(
-        F.sum("up_traffic").alias("up_traffic"),
-        F.sum("down_traffic").alias("down_traffic"),
+        F.try_sum("up_traffic").alias("up_traffic"),
+        F.try_sum("down_traffic").alias("down_traffic"),
         F.min("ts_ms").alias("first_ts_ms"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -67,8 +68,8 @@ def device_daily_traffic(rows: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.when(days <= LAST_DAY, days).cast("int"))
     return rows.groupBy("device_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("up_traffic").alias("up_traffic"),
-        F.sum("down_traffic").alias("down_traffic"),
+        F.try_sum("up_traffic").alias("up_traffic"),
+        F.try_sum("down_traffic").alias("down_traffic"),
         F.min("ts_ms").alias("first_ts_ms"),
         F.max("ts_ms").alias("last_ts_ms"),
     )
@@ -78,8 +79,8 @@ def total_traffic(rows: DataFrame) -> DataFrame:
     """One row: number of valid lines and the two traffic sums (null when there are none)."""
     return rows.agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("up_traffic").alias("up_traffic"),
-        F.sum("down_traffic").alias("down_traffic"),
+        F.try_sum("up_traffic").alias("up_traffic"),
+        F.try_sum("down_traffic").alias("down_traffic"),
     )
 
 
@@ -101,7 +102,7 @@ def large_transfer_lines(rows: DataFrame, threshold: int = 150_000) -> DataFrame
 
 def upload_lines(rows: DataFrame) -> DataFrame:
     """One text line per device: ``device_id<TAB>upload sum``."""
-    totals = rows.groupBy("device_id").agg(F.sum("up_traffic").alias("up"))
+    totals = rows.groupBy("device_id").agg(F.sum(F.col("up_traffic").cast("decimal(38,0)")).alias("up"))
     return totals.select(F.concat_ws("\t", "device_id", F.col("up").cast("string")).alias("value"))
 
 

@@ -22,8 +22,11 @@ def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexist
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read every line of the text files under ``path`` as a ``value`` column."""
-    return spark.read.text(path)
+    """Read every line of the text files under ``path`` as a ``value`` column.
+
+    Only a newline ends a line; a carriage return is part of it.
+    """
+    return spark.read.text(path, lineSep="\n")
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -37,8 +40,18 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_table_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Export rows in the default catalog-table text layout (U+0001 separated, \\N for null)."""
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit(TABLE_TEXT_NULL)) for c in df.columns]
+    """Export rows in the default catalog-table text layout (U+0001 separated, \\N for null).
+
+    The layout has no way to write a newline or its separator inside a text, so a row that holds
+    one fails the export.
+    """
+    unwritable = f"a text holds a newline or U+{ord(TABLE_TEXT_SEPARATOR):04X}, which this layout cannot hold"
+    fields = []
+    for name in df.columns:
+        text = F.col(name).cast("string")
+        safe = F.when(text.rlike(f"[\n{TABLE_TEXT_SEPARATOR}]"),
+                      F.raise_error(F.lit(f"{name}: {unwritable}")).cast("string")).otherwise(text)
+        fields.append(F.coalesce(safe, F.lit(TABLE_TEXT_NULL)))
     df.select(F.concat_ws(TABLE_TEXT_SEPARATOR, *fields).alias("value")).write.mode(mode).text(path)
 
 

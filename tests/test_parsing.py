@@ -34,16 +34,18 @@ def test_split_on_tab_keeps_spaces(spark):
 
 def test_word_count_tokens(spark):
     lines = spark.createDataFrame(
-        [("f", 1, "red fox red red tall fox red ant ant owl"), ("f", 2, "elm fig owl"),
-         ("f", 3, ""), ("f", 4, "   "), ("f", 5, "a\tb  Über")],
+        [("harbour", 1, "the ferry leaves the quay before the gulls wake"),
+         ("harbour", 2, "Before noon the fog lifts, gulls follow"),
+         ("harbour", 3, ""), ("harbour", 4, "  "), ("harbour", 5, "tide\tlow  Möwe ")],
         "file_name string, line_no bigint, line string")
     got = {r.word: r.n for r in word_count(lines).collect()}
-    assert got == {"red": 4, "owl": 2, "ant": 2, "fox": 2, "tall": 1, "elm": 1, "fig": 1,
-                   "": 2, "a\tb": 1, "Über": 1}
+    assert got == {"the": 4, "gulls": 2, "ferry": 1, "leaves": 1, "quay": 1, "before": 1,
+                   "wake": 1, "Before": 1, "noon": 1, "fog": 1, "lifts,": 1, "follow": 1,
+                   "": 2, "tide\tlow": 1, "Möwe": 1}
     order = [(r.n, r.word) for r in word_count(lines).collect()]
     assert order == sorted(order, key=lambda x: (-x[0], x[1]))
     tokens = tokenize_lines(lines).where("line_no = 5").collect()
-    assert [(t.pos, t.token) for t in tokens] == [(1, "a\tb"), (2, ""), (3, "Über")]
+    assert [(t.pos, t.token) for t in tokens] == [(1, "tide\tlow"), (2, ""), (3, "Möwe")]
 
 
 def test_news_values(spark):
