@@ -7,11 +7,22 @@ match nothing.  Clicks are the valid click lines (one per ``recv_seq``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logflow.sources.ingest import AD_CLICK_ROWS_SQL, ad_click_rows
-from logflow.sources.tables import read_table
+from logflow.operators.ranking import top_n_per_group
+from logflow.plans.visitors import stretches
+from logflow.session import ensure_checkpoint_dir, new_output_dir
+from logflow.sources.ingest import (
+    AD_CLICK_ROWS_SQL,
+    SEARCH_FEED_ROWS_SQL,
+    ad_click_rows,
+    search_feed_rows,
+)
+from logflow.sources.tables import SCHEMAS, read_table
+
+FLOOD_CLICKS = 20
+CREDIT_MINUTES = 30
 
 
 def blocked_users(blacklist: DataFrame) -> DataFrame:
@@ -65,6 +76,64 @@ def blocked_click_share(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
         (F.col("blocked_clicks") / F.col("clicks")).alias("blocked_share"))
 
 
+def click_flood_blacklist(clicks: DataFrame, blacklist: DataFrame,
+                          least: int = FLOOD_CLICKS) -> DataFrame:
+    """New blacklist entries for users with ``least`` clicks or more of one click date.
+
+    An entry dates from the click that made it so many, on the first such occasion.  Users who are
+    blocked already get none.  At most ``least`` clicks per user and date leave a task.
+    """
+    counted = top_n_per_group(clicks.select("user_name", "click_date", "arrival_ts"),
+                              ["user_name", "click_date"], [F.asc("arrival_ts")], least, "_n")
+    flooding = counted.where(F.col("_n") == least).groupBy("user_name").agg(
+        F.min("arrival_ts").alias("listed_at"))
+    fresh = flooding.join(blocked_users(blacklist), "user_name", "left_anti")
+    return fresh.select("user_name", F.lit(True).alias("blocked"), "listed_at")
+
+
+def extend_blacklist(clicks: DataFrame, path: str, least: int = FLOOD_CLICKS) -> DataFrame:
+    """Append the entries of :func:`click_flood_blacklist` to the blacklist stored at ``path``.
+
+    Returns the entries added.  They are settled in the checkpoint folder before the table changes,
+    and existing files stay as they are, so readers are not disturbed.  Users added once are blocked,
+    so the same clicks add nothing again.
+    """
+    spark = clicks.sparkSession
+    ensure_checkpoint_dir(spark)
+    blacklist = spark.read.schema(SCHEMAS["ad_blacklist"]).parquet(path)
+    added = click_flood_blacklist(clicks, blacklist, least).checkpoint()
+    added.write.mode("append").parquet(path)
+    return added
+
+
+def keyword_ad_clicks(searches: DataFrame, clicks: DataFrame,
+                      within_minutes: int = CREDIT_MINUTES) -> DataFrame:
+    """Searches per keyword and the ad clicks that followed them.
+
+    A click is credited to the latest search of its user in the ``within_minutes`` before it; of
+    searches at the same instant, to the smallest keyword.  Clicks without such a search are counted
+    under a null keyword.  Searches and clicks of a user are put in one order and never paired, in
+    stretches of time, so a very active user is spread over tasks.
+    """
+    gap_us = within_minutes * 60_000_000
+    nothing = F.lit(None).cast("string")
+    rows = searches.select("user_name", "arrival_ts", F.lit(0).alias("_click"), "keyword").unionByName(
+        clicks.select("user_name", "arrival_ts", F.lit(1).alias("_click"), nothing.alias("keyword")))
+    placed = F.posexplode(stretches(F.col("arrival_ts"), gap_us, ahead=True)).alias("_guest", "_stretch")
+    # Of searches at the same instant the smallest keyword comes last, just before the clicks.
+    before = (Window.partitionBy("user_name", "_stretch")
+              .orderBy("arrival_ts", "_click", F.desc("keyword"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    searched = F.when(F.col("_click") == 0, F.struct("arrival_ts", "keyword"))
+    latest = F.last(searched, ignorenulls=True).over(before)
+    rows = rows.select("*", placed).withColumn("_latest", latest).where("_guest = 0")
+    wait = F.unix_micros("arrival_ts") - F.unix_micros("_latest.arrival_ts")
+    keyword = F.when(F.col("_click") == 0, F.col("keyword")).when(wait <= gap_us, F.col("_latest.keyword"))
+    counts = rows.groupBy(keyword.alias("keyword")).agg(
+        F.count_if(F.col("_click") == 0).alias("searches"), F.count_if(F.col("_click") == 1).alias("ad_clicks"))
+    return counts.withColumn("click_rate", F.col("ad_clicks") / F.nullif(F.col("searches"), F.lit(0)))
+
+
 def _clicks(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
     return ad_click_rows(read_table(spark, data_dir, "ad_click_lines"), keep_line)
 
@@ -89,6 +158,21 @@ def run_blocked_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocked_click_report(_clicks(spark, data_dir), _blacklist(spark, data_dir))
 
 
+def run_click_flood_blacklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extend a copy of the blacklist, stored at ``out_dir``, by users who flood the ads with clicks."""
+    path = out_dir or new_output_dir(spark, "ad-blacklist")
+    _blacklist(spark, data_dir).write.parquet(path)
+    return extend_blacklist(_clicks(spark, data_dir), path)
+
+
+def run_keyword_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    searches = search_feed_rows(read_table(spark, data_dir, "search_feed"),
+                                ["arrival_ts", "user_name", "keyword"])
+    clicks = _clicks(spark, data_dir).join(
+        blocked_users(_blacklist(spark, data_dir)), "user_name", "left_anti")
+    return keyword_ad_clicks(searches, clicks)
+
+
 _CLICKS = f"clicks AS ({AD_CLICK_ROWS_SQL})"
 _BLOCKED = "blocked AS (SELECT DISTINCT user_name FROM ad_blacklist WHERE blocked)"
 
@@ -116,3 +200,26 @@ SELECT c.click_date, count(*)::BIGINT AS clicks, count(b.user_name)::BIGINT AS b
        count(b.user_name) / count(*) AS blocked_share
 FROM clicks c LEFT JOIN blocked b ON c.user_name = b.user_name GROUP BY c.click_date
 """
+
+CLICK_FLOOD_BLACKLIST_SQL = f"""
+WITH {_CLICKS}, {_BLOCKED},
+numbered AS (SELECT user_name, arrival_ts,
+                    row_number() OVER (PARTITION BY user_name, click_date ORDER BY arrival_ts) AS n
+             FROM clicks WHERE user_name NOT IN (SELECT user_name FROM blocked))
+SELECT user_name, true AS blocked, min(arrival_ts) AS listed_at FROM numbered WHERE n = 20
+GROUP BY user_name
+"""
+
+KEYWORD_AD_CLICKS_SQL = f"""
+WITH {_CLICKS}, {_BLOCKED}, searches AS ({SEARCH_FEED_ROWS_SQL}),
+passed AS (SELECT * FROM clicks WHERE user_name NOT IN (SELECT user_name FROM blocked)),
+instants AS (SELECT user_name, arrival_ts, min(keyword) AS keyword FROM searches GROUP BY ALL),
+credited AS (SELECT CASE WHEN p.arrival_ts - s.arrival_ts <= INTERVAL 30 MINUTE THEN s.keyword END AS keyword
+             FROM passed p ASOF LEFT JOIN instants s
+               ON p.user_name = s.user_name AND p.arrival_ts >= s.arrival_ts),
+counted AS (SELECT keyword, 1 AS search, 0 AS click FROM searches
+            UNION ALL SELECT keyword, 0, 1 FROM credited)
+SELECT keyword, sum(search)::BIGINT AS searches, sum(click)::BIGINT AS ad_clicks,
+       sum(click) / nullif(sum(search), 0) AS click_rate
+FROM counted GROUP BY keyword
+"""

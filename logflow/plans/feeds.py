@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logflow.sources.ingest import (
@@ -16,6 +16,8 @@ from logflow.sources.ingest import (
 from logflow.sources.tables import FEED_KEYS, read_table
 
 FEEDS = ("news_log", "search_feed")
+# Offsets that are put in order together when gaps are searched.
+STRETCH = 100_000
 RAW_SOURCES = ("news_log", "search_feed", "search_log", "access_log", "ad_click_lines")
 
 
@@ -48,6 +50,35 @@ def feed_replays(positions: DataFrame) -> DataFrame:
     return copies.where(F.col("copies") > 1)
 
 
+def feed_gaps(positions: DataFrame) -> DataFrame:
+    """Runs of offsets that are missing between the first and last of a (topic, partition).
+
+    Offsets are followed in stretches of ``STRETCH`` numbers, each sorted on its own, and the ends of
+    the stretches then tell what is missing between them.  So a single long partition is spread over
+    many tasks.  Each run comes with the arrival times of the records around it.
+    """
+    feed = ["topic", "kafka_partition"]
+    offsets = positions.select(*FEED_KEYS, "arrival_ts").distinct().withColumn(
+        "_stretch", F.expr(f"msg_offset div {STRETCH}"))
+
+    def runs(rows: DataFrame, within: list[str], start: str, end: str, low: str, high: str) -> DataFrame:
+        before = Window.partitionBy(*within).orderBy(start)
+        return rows.select(
+            *feed, (F.lag(end).over(before) + 1).alias("first_missing"),
+            (F.col(start) - 1).alias("last_missing"),
+            F.lag(high).over(before).alias("before_ts"), F.col(low).alias("after_ts"))
+
+    inner = runs(offsets, [*feed, "_stretch"], "msg_offset", "msg_offset", "arrival_ts", "arrival_ts")
+    ends = offsets.groupBy(*feed, "_stretch").agg(
+        F.min("msg_offset").alias("_start"), F.max("msg_offset").alias("_end"),
+        F.min_by("arrival_ts", "msg_offset").alias("_low"),
+        F.max_by("arrival_ts", "msg_offset").alias("_high"))
+    found = inner.unionByName(runs(ends, feed, "_start", "_end", "_low", "_high"))
+    return found.where("first_missing <= last_missing").select(
+        *feed, "first_missing", "last_missing",
+        (F.col("last_missing") - F.col("first_missing") + 1).alias("missing"), "before_ts", "after_ts")
+
+
 def ingest_quality_counts(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Records, valid and invalid counts per raw source, observed during the ingest passes.
@@ -75,6 +106,10 @@ def run_feed_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_replays(_positions(spark, data_dir))
 
 
+def run_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_gaps(_positions(spark, data_dir))
+
+
 def run_ingest_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_quality_counts(spark, data_dir)
 
@@ -97,6 +132,17 @@ SELECT topic, kafka_partition, msg_offset, count(*)::BIGINT AS copies FROM posit
 GROUP BY ALL HAVING count(*) > 1
 """
 
+FEED_GAPS_SQL = f"""
+WITH {_POSITIONS},
+ordered AS (SELECT topic, kafka_partition, msg_offset, arrival_ts AS before_ts,
+                   lead(msg_offset) OVER w AS next_offset, lead(arrival_ts) OVER w AS after_ts
+            FROM (SELECT DISTINCT * FROM positions)
+            WINDOW w AS (PARTITION BY topic, kafka_partition ORDER BY msg_offset))
+SELECT topic, kafka_partition, msg_offset + 1 AS first_missing, next_offset - 1 AS last_missing,
+       next_offset - msg_offset - 1 AS missing, before_ts, after_ts
+FROM ordered WHERE next_offset > msg_offset + 1
+"""
+
 INGEST_QUALITY_COUNTS_SQL = f"""
 SELECT 'news_log' AS source, count(*)::BIGINT AS records,
        count(*) FILTER (WHERE reject_reason IS NULL)::BIGINT AS valid,

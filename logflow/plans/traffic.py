@@ -75,6 +75,27 @@ def device_daily_traffic(rows: DataFrame) -> DataFrame:
     )
 
 
+def device_hourly_peak(rows: DataFrame) -> DataFrame:
+    """Per device and UTC day: the hour with the most traffic and its share of the day's traffic.
+
+    Of hours with equal traffic the earliest counts.  Sums are decimals, so they stay exact beyond 64
+    bits.  Lines after the year 9999 have no day and are left out; a day without traffic has a null
+    share.
+    """
+    hours = F.expr(f"ts_ms div {MILLIS_PER_DAY // 24}")
+    traffic = F.col("up_traffic").cast("decimal(38,0)") + F.col("down_traffic").cast("decimal(38,0)")
+    per_hour = (rows.where(hours < (LAST_DAY + 1) * 24).groupBy("device_id", hours.alias("_hour"))
+                .agg(F.sum(traffic.cast("decimal(38,0)")).cast("decimal(38,0)").alias("_traffic")))
+    peak = F.max(F.struct("_traffic", (-F.col("_hour")).alias("_before")))
+    per_day = per_hour.groupBy("device_id", F.expr("_hour div 24").cast("int").alias("_day")).agg(
+        peak.alias("_peak"), F.sum("_traffic").cast("decimal(38,0)").alias("day_traffic"))
+    share = F.col("peak_traffic").cast("double") / F.nullif(F.col("day_traffic"), F.lit(0)).cast("double")
+    return per_day.select(
+        "device_id", F.date_from_unix_date("_day").alias("day"),
+        F.pmod(-F.col("_peak._before"), F.lit(24)).cast("int").alias("peak_hour"),
+        F.col("_peak._traffic").alias("peak_traffic"), "day_traffic").withColumn("peak_share", share)
+
+
 def total_traffic(rows: DataFrame) -> DataFrame:
     """One row: number of valid lines and the two traffic sums (null when there are none)."""
     return rows.agg(
@@ -128,6 +149,10 @@ def run_device_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_daily_traffic(_rows(spark, data_dir))
 
 
+def run_device_hourly_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    return device_hourly_peak(_rows(spark, data_dir))
+
+
 def run_total_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_traffic(_rows(spark, data_dir))
 
@@ -177,6 +202,19 @@ SELECT device_id, (DATE '1970-01-01' + (ts_ms // {MILLIS_PER_DAY})::INTEGER) AS
 FROM access_rows GROUP BY ALL
 """
 
+DEVICE_HOURLY_PEAK_SQL = f"""
+WITH {_ROWS},
+hours AS (SELECT device_id, ts_ms // 3600000 AS hour,
+                 sum(up_traffic::HUGEINT + down_traffic::HUGEINT) AS traffic
+          FROM access_rows GROUP BY ALL),
+days AS (SELECT *, hour // 24 AS day_no, sum(traffic) OVER (PARTITION BY device_id, hour // 24) AS total
+         FROM hours)
+SELECT device_id, DATE '1970-01-01' + day_no::INTEGER AS day, (hour % 24)::INTEGER AS peak_hour,
+       traffic::DECIMAL(38,0) AS peak_traffic, total::DECIMAL(38,0) AS day_traffic,
+       traffic::DOUBLE / nullif(total, 0)::DOUBLE AS peak_share
+FROM days QUALIFY row_number() OVER (PARTITION BY device_id, day_no ORDER BY traffic DESC, hour) = 1
+"""
+
 TOTAL_TRAFFIC_SQL = f"""
 WITH {_ROWS}
 SELECT count(*)::BIGINT AS lines, sum(up_traffic)::BIGINT AS up_traffic,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from logflow.plans import ads, feeds, news, search, students, text, traffic
+from logflow.plans import ads, feeds, news, search, students, text, traffic, visitors
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -62,6 +62,13 @@ CASES = {
     "news_arrival_lag": (news.run_news_arrival_lag, news.NEWS_ARRIVAL_LAG_SQL),
     "sample_news_fraction": (news.run_sample_news_fraction, news.SAMPLE_NEWS_FRACTION_SQL),
     "feed_partition_counts": (feeds.run_feed_partition_counts, feeds.FEED_PARTITION_COUNTS_SQL),
+    "feed_gaps": (feeds.run_feed_gaps, feeds.FEED_GAPS_SQL),
+    "page_flow": (visitors.run_page_flow, visitors.PAGE_FLOW_SQL),
+    "visitor_retention": (visitors.run_visitor_retention, visitors.VISITOR_RETENTION_SQL),
+    "related_pages": (visitors.run_related_pages, visitors.RELATED_PAGES_SQL),
+    "device_hourly_peak": (traffic.run_device_hourly_peak, traffic.DEVICE_HOURLY_PEAK_SQL),
+    "click_flood_blacklist": (ads.run_click_flood_blacklist, ads.CLICK_FLOOD_BLACKLIST_SQL),
+    "keyword_ad_clicks": (ads.run_keyword_ad_clicks, ads.KEYWORD_AD_CLICKS_SQL),
     "feed_replays": (feeds.run_feed_replays, feeds.FEED_REPLAYS_SQL),
     "ingest_quality_counts": (feeds.run_ingest_quality_counts, feeds.INGEST_QUALITY_COUNTS_SQL),
 }

@@ -20,7 +20,13 @@ from logflow.sources.tables import SCHEMAS, read_stream_table, read_table
 from logflow.streaming import ads as stream_ads
 from logflow.streaming import news as stream_news
 from logflow.streaming import search as stream_search
-from logflow.streaming.archive import start_archive
+from logflow.streaming.archive import (
+    LIVE_ARCHIVE_SQL,
+    LIVE_SOURCES,
+    archive_counts,
+    run_archives,
+    start_archive,
+)
 from logflow.streaming.runner import flush_open_windows, read_output, run_windowed
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -174,6 +180,27 @@ def test_search_archive_resume_without_loss_or_duplicates(spark, sf_small, duck_
                 stream_search.SEARCH_FEED_ARCHIVE_SQL)
 
 
+def test_live_archive_accounts_for_every_record(spark, sf_small, duck_small):
+    work = tempfile.mkdtemp(prefix="live-archive-")
+    source, out = (os.path.join(work, name) for name in ("source", "out"))
+    cut = {t: _cut_by_arrival(spark, sf_small, t) for t in LIVE_SOURCES}
+    for upto in (1, 3, PARTS):  # two stops and restarts, several batches in between
+        for table, folders in cut.items():
+            _feed_into(os.path.join(source, table), folders, upto)
+        run_archives({t: read_stream_table(spark, os.path.join(source, t), t, 1) for t in cut}, out)
+    assert_same(archive_counts(spark, LIVE_SOURCES, out), duck_small, LIVE_ARCHIVE_SQL)
+    assert_same(read_typed(spark, "news_log", f"{out}/news_log"), duck_small,
+                stream_news.NEWS_STREAM_ARCHIVE_SQL)
+
+
+def test_a_failing_source_ends_the_live_archive(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="live-archive-fails-")
+    clicks = read_stream_table(spark, os.path.join(sf_small, "ad_click_lines.parquet"), "ad_click_lines")
+    broken = clicks.withColumn("line", F.raise_error(F.lit("no more lines")).cast("string"))
+    with pytest.raises(Exception, match="no more lines"):
+        run_archives({"ad_click_lines": broken}, out)
+
+
 def test_archive_keeps_records_of_a_partition_far_behind(spark):
     work = tempfile.mkdtemp(prefix="archive-lag-")
     source, out = os.path.join(work, "source"), os.path.join(work, "out")
