@@ -104,6 +104,9 @@ def related_pages(events: DataFrame, k: int = 10, least_shared: int = 3) -> Data
                        F.pmod(F.xxhash64("page_id"), "_blocks").alias("_block"))
     other = views.select(*basket, F.col("page_id").alias("b"),
                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)).alias("_block"))
+    # Few bytes make many pairs, so tasks are not to be merged by their size.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one, other = (rows.repartition(tasks, *basket, "_block") for rows in (one, other))
     pairs = (one.join(other, [*basket, "_block"]).where("a < b")
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
              .where(F.col("shared") >= least_shared))
