@@ -141,24 +141,6 @@ def news_events(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return valid.where(F.col(REASON).isNull()).select(*wanted).distinct()
 
 
-def news_events_stream(feed: DataFrame, time_col: str = "arrival_ts", delay: str = "10 minutes",
-                       keep: Column | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Valid news events of a feed stream, one per feed record.
-
-    Copies of a record are identical, so ``time_col`` is part of the de-duplication key; the
-    watermark on it bounds the de-duplication state.  ``keep`` is an optional row filter applied
-    before the watermark.  ``columns`` limits the event columns carried (the record position and
-    ``time_col`` are always kept), which keeps the de-duplication state small.
-    """
-    wanted = _with_keys(columns and list(dict.fromkeys([*columns, time_col])),
-                        NEWS_EVENT_COLUMNS)
-    valid = parse_news_log(feed).where(F.col(REASON).isNull())
-    if keep is not None:
-        valid = valid.where(keep)
-    return valid.select(*wanted).withWatermark(time_col, delay).dropDuplicates(
-        FEED_KEYS + [time_col])
-
-
 # --------------------------------------------------------------------------- search feed
 
 def parse_search_feed(feed: DataFrame) -> DataFrame:
@@ -183,12 +165,6 @@ def search_feed_rows(feed: DataFrame, columns: list[str] | None = None) -> DataF
     return valid.select(*_with_keys(columns, SEARCH_FEED_COLUMNS)).distinct()
 
 
-def search_feed_rows_stream(feed: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Valid live searches of a feed stream, one per feed record, watermarked on arrival."""
-    valid = parse_search_feed(feed).where(F.col(REASON).isNull()).select(*SEARCH_FEED_COLUMNS)
-    return valid.withWatermark("arrival_ts", delay).dropDuplicates(FEED_KEYS + ["arrival_ts"])
-
-
 # --------------------------------------------------------------------------- search log
 
 def parse_search_log(lines: DataFrame) -> DataFrame:

@@ -31,23 +31,7 @@ from logflow.sources.ingest import (
     write_records,
 )
 from logflow.sources.tables import read_stream_table, stream_table_source
-
-
-def _not_archived(records: DataFrame, batch: DataFrame, batch_id: int, source: str,
-                  out_dir: str) -> DataFrame:
-    """``records`` without those that batches before ``batch_id`` have written.
-
-    Copies of a record share its arrival time, so only that span of the archive is read.
-    """
-    low, high = batch.agg(*(f(F.unix_micros("arrival_ts")) for f in (F.min, F.max))).first()
-    low, high = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (low, high))
-    arrival = F.col("arrival_ts")
-    earlier = read_records(batch.sparkSession, source, out_dir).where(
-        (F.col(BATCH) < batch_id) & (arrival.between(low, high) | arrival.isNull()))
-    keys = FORMATS[source].dedupe_keys
-    earlier = earlier.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    return records.join(earlier, same, "left_anti")
+from logflow.streaming.runner import arrival_span, without_earlier
 
 
 def start_archive(stream: DataFrame, source: str, out_dir: str, available_now: bool = True,
@@ -66,8 +50,10 @@ def start_archive(stream: DataFrame, source: str, out_dir: str, available_now: b
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # its time span is looked up first
         try:
-            records = _not_archived(ingest_records(batch, source), batch, batch_id, source, out_dir)
-            write_records(records, source, target, "overwrite")
+            earlier = read_records(batch.sparkSession, source, out_dir)
+            fresh = without_earlier(ingest_records(batch, source), earlier, batch_id,
+                                    FORMATS[source].dedupe_keys, arrival_span(batch))
+            write_records(fresh, source, target, "overwrite")
         finally:
             batch.unpersist()
 

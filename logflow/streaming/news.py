@@ -1,8 +1,8 @@
 """Streaming news-site metrics and the news feed archive.
 
 All five per-window metrics - page views, page visitors, registrations, bounced users and
-section views - come from one stateful rollup per (window, page, section, user, action): a single
-read of the feed and a single state store, however many metrics are published.  Windows are
+section views - come from one rollup per (window, page, section, user, action): a single read of the
+feed, however many metrics are published.  Windows are
 tumbling windows on arrival time (the micro-batch interval of a classic news dashboard, 5 s by
 default) or, for :data:`PAGE_PV_EVENT_TIME`, one-hour windows on event time that count a view
 only when it arrives within the allowed lateness.
@@ -15,25 +15,19 @@ from pyspark.sql import functions as F
 
 from logflow.plans.news import ANONYMOUS_USER
 from logflow.session import new_output_dir
-from logflow.sources.ingest import NEWS_EVENTS_SQL, news_events, news_events_stream
-from logflow.sources.tables import (
-    SCHEMAS,
-    read_stream_table,
-    read_table,
-    stream_table_source,
-)
+from logflow.sources.ingest import NEWS_EVENTS_SQL, news_events
+from logflow.sources.tables import read_stream_table, stream_table_source
 from logflow.streaming.archive import replay_into_archive
 from logflow.streaming.runner import (
     WindowedJob,
-    finish,
     flush_open_windows,
     read_output,
     run_windowed,
 )
 
 DEFAULT_WINDOW_SECONDS = 5
-# The longest window (a minute) and nine minutes that one feed partition may run behind another.
-DEFAULT_DELAY = "10 minutes"
+# Feed partitions usually run less than this behind each other; later records correct a window.
+DEFAULT_DELAY_SECONDS = 600
 
 METRIC_SCHEMAS = {
     "page_pv": "window_start timestamp, page_id bigint, pv bigint",
@@ -133,12 +127,12 @@ KEY_COLUMNS = {"page_id": ["page_id"], "section": ["section"], "user_key": ["use
 
 
 def news_metrics_job(window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                     delay: str = DEFAULT_DELAY,
+                     delay_seconds: int = DEFAULT_DELAY_SECONDS,
                      metrics: list[str] | None = None) -> WindowedJob:
     """The arrival-time window metrics (all five by default) as one windowed job.
 
-    The stream carries only the actions and columns the chosen metrics read, and the rollup
-    groups only by their keys, so a single metric keeps a much smaller state than all five.
+    Batches carry only the actions and columns the chosen metrics read, and the rollup groups only
+    by their keys, so a single metric stores far fewer counts than all five.
     The metric set is part of the job: a checkpoint folder serves one set.
     """
     names = list(metrics or METRICS)
@@ -149,12 +143,10 @@ def news_metrics_job(window_seconds: int = DEFAULT_WINDOW_SECONDS,
     return WindowedJob(
         name="news_metrics",
         raw_table="news_log",
-        rows=lambda raw: news_events_stream(raw, "arrival_ts", delay, keep=keep, columns=columns),
-        rows_batch=lambda raw: news_events(raw, columns).where(keep),
+        rows=lambda raw: news_events(raw, columns).where(keep),
         rollup=lambda rows: rollup_by_window(rows, "arrival_ts", window_seconds, keys),
         outputs={m: METRICS[m] for m in names},
-        time_col="arrival_ts",
-        slide_seconds=window_seconds,
+        delay_seconds=delay_seconds,
     )
 
 
@@ -167,12 +159,13 @@ def page_pv_event_time_job(window_seconds: int = 3600,
                            max_lateness_seconds: int = 600) -> WindowedJob:
     """Views per page per event-time window, counting only views within the allowed lateness.
 
-    The lateness rule is applied to each row, so the result does not depend on how the input is
-    cut into micro-batches; the watermark on event time trails by twice the allowed lateness so
-    that it never drops a row the rule keeps.
+    The rule compares the two times of each record, so the result depends neither on how the input
+    is cut into batches nor on other records.  A window is complete when arrivals have passed its
+    end by the allowed lateness; an event dated ahead of its time changes nothing for the others.
     """
-    keep = _within_lateness(max_lateness_seconds)
-    delay = f"{2 * max_lateness_seconds} seconds"
+    timely = ((F.col("action") == "view") & F.col("page_id").isNotNull()
+              & _within_lateness(max_lateness_seconds))
+    columns = ["arrival_ts", "event_ts", "page_id", "action"]
 
     def rollup(rows: DataFrame) -> DataFrame:
         return rows.groupBy(F.window("event_ts", f"{window_seconds} seconds").alias("window"),
@@ -182,43 +175,31 @@ def page_pv_event_time_job(window_seconds: int = 3600,
         return rolled.select(F.col("window.start").alias("window_start"), "page_id",
                              F.col("n").alias("pv"))
 
-    def rows_stream(raw: DataFrame) -> DataFrame:
-        views = (F.col("action") == "view") & F.col("page_id").isNotNull() & keep
-        return news_events_stream(raw, "event_ts", delay, keep=views)
-
-    def rows_batch(raw: DataFrame) -> DataFrame:
-        return news_events(raw).where((F.col("action") == "view") & F.col("page_id").isNotNull()
-                                      & keep)
-
     return WindowedJob(
         name="page_pv_event_time",
         raw_table="news_log",
-        rows=rows_stream,
-        rows_batch=rows_batch,
+        rows=lambda raw: news_events(raw, columns).where(timely),
         rollup=rollup,
         outputs={"page_pv_event_time": pv},
-        time_col="event_ts",
-        slide_seconds=window_seconds,
+        delay_seconds=max_lateness_seconds,
     )
 
 
 def run_news_window_metrics(spark: SparkSession, source: str, out_dir: str,
                             metrics: list[str] | None = None,
                             window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                            delay: str = DEFAULT_DELAY, flush: bool = True,
+                            delay_seconds: int = DEFAULT_DELAY_SECONDS, flush: bool = True,
                             max_files_per_trigger: int | None = None) -> None:
     """Process everything available in the news feed at ``source`` and stop.
 
     ``source`` is a folder receiving feed files (or one file).  Closed windows are written as
-    they close; with ``flush`` the still-open windows are then computed from the whole input.
+    they close; with ``flush`` the still-open windows are then added.
     """
-    job = news_metrics_job(window_seconds, delay, metrics)
+    job = news_metrics_job(window_seconds, delay_seconds, metrics)
     raw_stream = read_stream_table(spark, source, "news_log", max_files_per_trigger)
-    query = run_windowed(spark, job, raw_stream, out_dir, metrics)
-    finish(query)
+    run_windowed(spark, job, raw_stream, out_dir, metrics).awaitTermination()
     if flush:
-        raw = spark.read.schema(SCHEMAS["news_log"]).parquet(source)
-        flush_open_windows(spark, job, raw, out_dir, metrics)
+        flush_open_windows(spark, job, out_dir, metrics)
 
 
 def read_news_metric(spark: SparkSession, out_dir: str, metric: str) -> DataFrame:
@@ -285,9 +266,8 @@ def run_page_pv_event_time(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or new_output_dir(spark, "page-pv-event-time")
     source = stream_table_source(data_dir, "news_log")
     job = page_pv_event_time_job(window_seconds, max_lateness_seconds)
-    query = run_windowed(spark, job, read_stream_table(spark, source, "news_log"), out)
-    finish(query)
-    flush_open_windows(spark, job, read_table(spark, data_dir, "news_log"), out)
+    run_windowed(spark, job, read_stream_table(spark, source, "news_log"), out).awaitTermination()
+    flush_open_windows(spark, job, out)
     return read_output(spark, out, "page_pv_event_time",
                        "window_start timestamp, page_id bigint, pv bigint")
 

@@ -2,75 +2,102 @@
 
 A windowed job is described by a :class:`WindowedJob`:
 
-* ``rows``   - raw stream -> watermarked, de-duplicated rows (``rows_batch`` does the same for a
-  static table);
-* ``rollup`` - rows -> one aggregate row per (window, grouping keys), a stateful aggregation run
-  in *append* mode, so each window is emitted once, when the watermark passes its end, and all
-  groups of a window arrive in the same micro-batch;
-* ``outputs`` - rollup rows -> the published results (plain batch transforms, so they can rank,
-  count distinct values or chain aggregates that a stream itself cannot).
-
-Every micro-batch is handled in ``foreachBatch``: each output is written to a folder named after
-the batch id with overwrite, so a batch replayed after a failure replaces its own files and never
-adds duplicates.  The checkpoint folder records progress and state, so a restarted job continues
-where it stopped.
-
-When the input is finite (a backfill, or a feed that has gone quiet) the windows still open at
-the end are computed by :func:`flush_open_windows` from the same input as a batch and written to an
-``open`` folder that is replaced on every flush; readers take the closed windows plus the open
-windows that lie after the last closed one.
+* ``rows``    - raw records -> typed rows, one per record;
+* ``rollup``  - rows -> counts ``n`` per (window, grouping keys);
+* ``outputs`` - counts of whole windows -> the published results (they can rank, count distinct
+  values or chain aggregates).
+
+Every micro-batch leaves out records that an earlier batch has counted, and stores its own counts.
+A window is published once the newest arrival has passed its end by the job's delay: the counts that
+all batches have stored for it are added up and turned into results.  Nothing is dropped for being
+late.  A record that arrives after its window was published, because its feed partition runs hours
+behind, has the window published again, and readers take the newest version.
+
+Everything is written to folders named after the batch id with overwrite, so a batch replayed after
+a failure replaces its own files.  The checkpoint folder records progress, so a restarted job goes
+on where it stopped.  When the input is finite, :func:`flush_open_windows` computes the windows that
+are still open from the stored counts.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOWS_MARK = "_windows"
-log = logging.getLogger(__name__)
+from logflow.sources.ingest import BATCH
+from logflow.sources.tables import FEED_KEYS
+
+# Folders of a job besides its outputs and the checkpoint.
+COUNTED, COUNTS, PUBLISHED, NEWEST = "_counted", "_counts", "_published", "_newest"
 
 
 @dataclass(frozen=True)
 class WindowedJob:
-    """A streaming aggregation over time windows with batch-computed outputs."""
+    """An aggregation over time windows; ``delay_seconds`` is how long windows wait for records."""
 
     name: str
     raw_table: str
     rows: Callable[[DataFrame], DataFrame]
-    rows_batch: Callable[[DataFrame], DataFrame]
     rollup: Callable[[DataFrame], DataFrame]
     outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
-    time_col: str
-    slide_seconds: int
-    options: dict = field(default_factory=dict)
-
-
-def _closed_dir(out_dir: str, output: str) -> str:
-    return f"{out_dir}/{output}/closed"
+    delay_seconds: int
 
 
-def _open_dir(out_dir: str, output: str) -> str:
-    return f"{out_dir}/{output}/open"
+def without_earlier(records: DataFrame, earlier: DataFrame, batch_id: int, keys: list[str],
+                    span: tuple[int | None, int | None]) -> DataFrame:
+    """``records`` without those that batches before ``batch_id`` have written to ``earlier``.
 
-
-def _write_batch(job: WindowedJob, out_dir: str, outputs: list[str]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            marks = batch.select(F.col("window.start").alias("window_start")).distinct()
-            for name in outputs:
-                result = job.outputs[name](batch)
-                result.write.mode("overwrite").parquet(
-                    f"{_closed_dir(out_dir, name)}/batch_id={batch_id}")
-            marks.write.mode("overwrite").parquet(f"{out_dir}/{WINDOWS_MARK}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-    return write
+    Copies of a record share its arrival time, so only the ``span`` of arrivals in this batch
+    (epoch microseconds) is read.
+    """
+    low, high = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in span)
+    arrival = F.col("arrival_ts")
+    earlier = earlier.where((F.col(BATCH) < batch_id) & (arrival.between(low, high) | arrival.isNull()))
+    earlier = earlier.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    return records.join(earlier, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
+
+
+def arrival_span(rows: DataFrame) -> tuple[int | None, int | None]:
+    """First and last arrival in epoch microseconds."""
+    return tuple(rows.agg(*(f(F.unix_micros("arrival_ts")) for f in (F.min, F.max))).first())
+
+
+def _merged(counts: DataFrame) -> DataFrame:
+    """Counts of all batches added up, with the window as the rollup gave it."""
+    keys = [c for c in counts.columns if c not in ("n", BATCH)]
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+def _due(counts: DataFrame, batch_id: int, before: int | None, now: int) -> DataFrame:
+    """The counts of windows to publish: those complete by ``now`` but not ``before``, and complete
+    ones that batch ``batch_id`` has added to."""
+    end = F.unix_micros("window.end")
+    complete = counts.where(end <= now)
+    if before is None:
+        return complete
+    late = counts.where((F.col(BATCH) == batch_id) & (end <= before)).select("window").distinct()
+    if late.isEmpty():
+        return complete.where(end > before)
+    again = complete.where(end <= before).join(late, "window", "left_semi")
+    return complete.where(end > before).unionByName(again)
+
+
+def _publish(job: WindowedJob, counts: DataFrame, names: list[str],
+             folder: Callable[[str], str]) -> None:
+    """Write the results of the windows in ``counts``, and which windows they are."""
+    merged = _merged(counts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name in names:
+            job.outputs[name](merged).write.mode("overwrite").parquet(folder(name))
+        merged.select(F.col("window.start").alias("window_start")).distinct().write.mode(
+            "overwrite").parquet(folder(PUBLISHED))
+    finally:
+        merged.unpersist()
 
 
 def run_windowed(spark: SparkSession, job: WindowedJob, raw_stream: DataFrame, out_dir: str,
@@ -82,9 +109,34 @@ def run_windowed(spark: SparkSession, job: WindowedJob, raw_stream: DataFrame, o
     ``processing_time`` it runs continuously on that trigger interval.
     """
     names = list(outputs or job.outputs)
-    rolled = job.rollup(job.rows(raw_stream))
-    writer = (rolled.writeStream.outputMode("append")
-              .foreachBatch(_write_batch(job, out_dir, names))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        part = f"{BATCH}={batch_id}"
+        rows = job.rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            span = arrival_span(rows)
+            fresh, before = rows, None
+            if batch_id:
+                before = session.read.parquet(f"{out_dir}/{NEWEST}/{BATCH}={batch_id - 1}").first()[0]
+                if span[0] is not None:
+                    counted = session.read.parquet(f"{out_dir}/{COUNTED}")
+                    fresh = without_earlier(rows, counted, batch_id, FEED_KEYS, span)
+            job.rollup(fresh).write.mode("overwrite").parquet(f"{out_dir}/{COUNTS}/{part}")
+            fresh.select(*FEED_KEYS, "arrival_ts").write.mode("overwrite").parquet(
+                f"{out_dir}/{COUNTED}/{part}")
+        finally:
+            rows.unpersist()
+        newest = max((t for t in (span[1], before) if t is not None), default=None)
+        if newest is not None:
+            wait = job.delay_seconds * 1_000_000
+            counts = session.read.parquet(f"{out_dir}/{COUNTS}").where(F.col(BATCH) <= batch_id)
+            due = _due(counts, batch_id, None if before is None else before - wait, newest - wait)
+            _publish(job, due, names, lambda name: f"{out_dir}/{name}/closed/{part}")
+        session.createDataFrame([(newest,)], "newest bigint").coalesce(1).write.mode(
+            "overwrite").parquet(f"{out_dir}/{NEWEST}/{part}")
+
+    writer = (raw_stream.writeStream.foreachBatch(write)
               .option("checkpointLocation", f"{out_dir}/_checkpoint")
               .queryName(f"{job.name}_{out_dir.rsplit('/', 1)[-1]}".replace("-", "_")))
     if processing_time:
@@ -94,78 +146,38 @@ def run_windowed(spark: SparkSession, job: WindowedJob, raw_stream: DataFrame, o
     return writer.start()
 
 
-def late_rows(query) -> int:
-    """Rows that the recent batches of ``query`` dropped for arriving behind the watermark."""
-    return sum(int(state["numRowsDroppedByWatermark"])
-               for batch in query.recentProgress for state in batch["stateOperators"])
-
-
-def finish(query) -> None:
-    """Wait for ``query`` to stop and warn of rows it dropped as late."""
-    query.awaitTermination()
-    if late := late_rows(query):
-        log.warning("%s dropped %d rows behind the watermark; a longer delay keeps them",
-                    query.name, late)
-
-
-def _last_closed_start(spark: SparkSession, out_dir: str) -> int | None:
-    """Start of the last closed window in epoch microseconds, whatever the time zone is."""
-    try:
-        marks = spark.read.parquet(f"{out_dir}/{WINDOWS_MARK}")
-    except Exception as err:  # no batch has closed a window yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return marks.agg(F.max(F.unix_micros("window_start"))).first()[0]
-
-
-def open_window_rollup(job: WindowedJob, raw_batch: DataFrame,
-                       last_closed: int | None) -> DataFrame:
-    """The rollup rows of windows starting after ``last_closed``, in epoch microseconds (all if None).
-
-    Only rows that can fall into such a window are read.  When the job's time column is a raw
-    column (arrival time), the filter is applied to the raw records before parsing, so the
-    Parquet scan skips the row groups and files of the closed past; a time parsed from the
-    record is filtered after parsing.
-    """
-    if last_closed is None:
-        return job.rollup(job.rows_batch(raw_batch))
-    lower = F.timestamp_micros(F.lit(last_closed)) + F.expr(f"INTERVAL {job.slide_seconds} SECONDS")
-    if job.time_col in raw_batch.columns:
-        raw_batch = raw_batch.where(F.col(job.time_col) >= lower)
-    rows = job.rows_batch(raw_batch).where(F.col(job.time_col) >= lower)
-    return job.rollup(rows).where(F.col("window.start") > F.timestamp_micros(F.lit(last_closed)))
-
-
-def flush_open_windows(spark: SparkSession, job: WindowedJob, raw_batch: DataFrame, out_dir: str,
+def flush_open_windows(spark: SparkSession, job: WindowedJob, out_dir: str,
                        outputs: list[str] | None = None) -> None:
-    """Compute the windows the stream has not closed yet from the whole input, as a batch, and
-    replace the ``open`` folder of each output with them."""
-    names = list(outputs or job.outputs)
-    rolled = open_window_rollup(job, raw_batch, _last_closed_start(spark, out_dir))
-    rolled = rolled.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in names:
-            job.outputs[name](rolled).write.mode("overwrite").parquet(_open_dir(out_dir, name))
-    finally:
-        rolled.unpersist()
+    """Compute the windows that are not complete yet from the stored counts, and replace the
+    ``open`` folder of each output with them."""
+    newest = _read(spark, f"{out_dir}/{NEWEST}")
+    newest = newest and newest.agg(F.max("newest")).first()[0]
+    if newest is not None:
+        still_open = F.unix_micros("window.end") > newest - job.delay_seconds * 1_000_000
+        _publish(job, spark.read.parquet(f"{out_dir}/{COUNTS}").where(still_open),
+                 list(outputs or job.outputs), lambda name: f"{out_dir}/{name}/open")
 
 
 def read_output(spark: SparkSession, out_dir: str, output: str, schema: str) -> DataFrame:
-    """Closed windows of ``output`` plus the flushed open windows after the last closed one."""
-    closed = _read_or_empty(spark, _closed_dir(out_dir, output), schema)
-    opened = _read_or_empty(spark, _open_dir(out_dir, output), schema)
-    last = _last_closed_start(spark, out_dir)
-    if last is not None:
-        opened = opened.where(F.col("window_start") > F.timestamp_micros(F.lit(last)))
-    return closed.unionByName(opened)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    """The newest version of every published window of ``output``, and the flushed open windows."""
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    found = spark.createDataFrame([], schema)
+    closed, opened = (_read(spark, f"{out_dir}/{output}/{part}", schema) for part in ("closed", "open"))
+    if closed is not None:
+        windows = _read(spark, f"{out_dir}/{PUBLISHED}/closed").groupBy("window_start").agg(
+            F.max(BATCH).alias(BATCH))
+        found = closed.join(windows, ["window_start", BATCH], "left_semi").select(*columns)
+        if opened is not None:
+            opened = opened.join(windows, "window_start", "left_anti")
+    return found if opened is None else found.unionByName(opened.select(*columns))
+
+
+def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet files under ``path``, or nothing if there is no such folder yet."""
     try:
-        return spark.read.schema(schema).parquet(path).select(*cols)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
+        reader = spark.read if schema is None else spark.read.schema(f"{schema}, {BATCH} int")
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise

@@ -11,27 +11,18 @@ from pyspark.sql import functions as F
 
 from logflow.operators.ranking import top_n_per_group
 from logflow.session import new_output_dir
-from logflow.sources.ingest import (
-    SEARCH_FEED_ROWS_SQL,
-    search_feed_rows,
-    search_feed_rows_stream,
-)
-from logflow.sources.tables import (
-    SCHEMAS,
-    read_stream_table,
-    stream_table_source,
-)
+from logflow.sources.ingest import SEARCH_FEED_ROWS_SQL, search_feed_rows
+from logflow.sources.tables import read_stream_table, stream_table_source
 from logflow.streaming.archive import replay_into_archive
 from logflow.streaming.runner import (
     WindowedJob,
-    finish,
     flush_open_windows,
     read_output,
     run_windowed,
 )
 
-# The longest window (a minute) and nine minutes that one feed partition may run behind another.
-DEFAULT_DELAY = "10 minutes"
+# Feed partitions usually run less than this behind each other; later records correct a window.
+DEFAULT_DELAY_SECONDS = 600
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, keyword string, n bigint"
 TOP_SCHEMA = "window_start timestamp, keyword string, n bigint, rank int"
 
@@ -56,17 +47,15 @@ def hot_keywords(rollup: DataFrame, k: int = 3) -> DataFrame:
 
 
 def hot_keywords_job(length_seconds: int = 60, slide_seconds: int = 10, k: int = 3,
-                     delay: str = DEFAULT_DELAY) -> WindowedJob:
+                     delay_seconds: int = DEFAULT_DELAY_SECONDS) -> WindowedJob:
     return WindowedJob(
         name="hot_keywords",
         raw_table="search_feed",
-        rows=lambda raw: search_feed_rows_stream(raw, delay),
-        rows_batch=search_feed_rows,
+        rows=lambda raw: search_feed_rows(raw, ["arrival_ts", "keyword"]),
         rollup=lambda rows: keyword_window_counts(rows, length_seconds, slide_seconds),
         outputs={"hot_keyword_counts": hot_keyword_counts,
                  "hot_keywords": lambda r: hot_keywords(r, k)},
-        time_col="arrival_ts",
-        slide_seconds=slide_seconds,
+        delay_seconds=delay_seconds,
     )
 
 
@@ -77,11 +66,9 @@ def run_hot_keyword_windows(spark: SparkSession, source: str, out_dir: str,
     """Process everything available in the search feed at ``source``, then flush open windows."""
     job = hot_keywords_job(length_seconds, slide_seconds, k)
     raw_stream = read_stream_table(spark, source, "search_feed", max_files_per_trigger)
-    query = run_windowed(spark, job, raw_stream, out_dir, outputs)
-    finish(query)
+    run_windowed(spark, job, raw_stream, out_dir, outputs).awaitTermination()
     if flush:
-        raw = spark.read.schema(SCHEMAS["search_feed"]).parquet(source)
-        flush_open_windows(spark, job, raw, out_dir, outputs)
+        flush_open_windows(spark, job, out_dir, outputs)
 
 
 def run_hot_keyword_counts(spark: SparkSession, data_dir: str,

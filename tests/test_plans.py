@@ -48,20 +48,6 @@ def test_scans_are_pruned_to_needed_columns(spark, sf_small):
     assert news_scans and all("arrival_ts" not in cols for cols in news_scans)
 
 
-def test_open_window_flush_skips_the_closed_past_in_the_scan(spark, sf_small):
-    import datetime as dt
-
-    from logflow.sources.tables import read_table
-    from logflow.streaming.news import news_metrics_job
-    from logflow.streaming.runner import open_window_rollup
-
-    raw = read_table(spark, sf_small, "news_log")
-    last_closed = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc).timestamp() * 1_000_000
-    plan = _plan(open_window_rollup(news_metrics_job(), raw, int(last_closed)))
-    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
-    assert pushed and all("GreaterThanOrEqual(arrival_ts" in p for p in pushed)
-
-
 def test_top_n_limits_each_group_before_and_after_the_shuffle(spark, sf_small):
     from logflow.plans import search
 

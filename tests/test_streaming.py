@@ -95,10 +95,10 @@ def test_news_metrics_resume_across_restarts(spark, sf_small, duck_small):
     source, out = os.path.join(work, "source"), os.path.join(work, "out")
     _feed_into(source, folders, 2)
     stream_news.run_news_window_metrics(spark, source, out, max_files_per_trigger=1,
-                                        delay="0 seconds")
+                                        delay_seconds=0)
     _feed_into(source, folders, PARTS)
     stream_news.run_news_window_metrics(spark, source, out, max_files_per_trigger=1,
-                                        delay="0 seconds")
+                                        delay_seconds=0)
     sqls = {"page_pv": stream_news.PAGE_PV_SQL, "page_uv": stream_news.PAGE_UV_SQL,
             "registrations": stream_news.REGISTRATIONS_SQL,
             "bounce_users": stream_news.BOUNCE_USERS_SQL,
@@ -220,6 +220,42 @@ def test_archive_keeps_records_of_a_partition_far_behind(spark):
     assert len(folders) == 4
 
 
+def test_views_of_a_partition_hours_behind_count_in_their_windows(spark):
+    work = tempfile.mkdtemp(prefix="pv-lag-")
+    source, out = os.path.join(work, "source"), os.path.join(work, "out")
+    view = "2026-03-02 1772409602148 1 2 s view"
+    _write_batches(spark, source, [  # offset 1 of partition 1 comes twice, hours late
+        [(0, 1, 40_000, view)], [(0, 2, 42_000, view), (1, 1, 38_000, view)],
+        [(1, 1, 38_000, view), (1, 2, 40_001, view)], [(0, 3, 42_001, view)], [(1, 3, 1_000, view)],
+    ])
+    stream_news.run_news_window_metrics(spark, source, out, max_files_per_trigger=1)
+    got = {r.window_start: r.pv for r in stream_news.read_news_metric(spark, out, "page_pv").collect()}
+    assert got == {dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s): n
+                   for s, n in ((1_000, 1), (38_000, 1), (40_000, 2), (42_000, 2))}
+    users = stream_news.read_news_metric(spark, out, "page_uv").collect()
+    assert [r.uv for r in users] == [1] * 4
+
+
+def test_an_event_dated_ahead_leaves_timely_views_alone(spark):
+    work = tempfile.mkdtemp(prefix="pv-ahead-")
+    source, out = os.path.join(work, "source"), os.path.join(work, "out")
+    midnight = 1_772_409_600_000
+
+    def view(second: int) -> str:
+        return f"2026-03-02 {midnight + second * 1000} 1 2 s view"
+
+    _write_batches(spark, source, [
+        [(0, 1, 100, view(100)), (0, 2, 101, view(90_000))], [(0, 3, 200, view(150))],
+        [(0, 4, 9_000, view(8_900)), (0, 5, 9_001, view(10))], [(1, 1, 700, view(100))],
+    ])
+    job = stream_news.page_pv_event_time_job()
+    run_windowed(spark, job, read_stream_table(spark, source, "news_log", 1), out).awaitTermination()
+    flush_open_windows(spark, job, out)
+    got = read_output(spark, out, "page_pv_event_time",
+                      "window_start timestamp, page_id bigint, pv bigint").collect()
+    assert sorted(r.pv for r in got) == [1, 1, 3]
+
+
 def test_searches_behind_the_newest_arrival_count_in_all_their_windows(spark):
     work = tempfile.mkdtemp(prefix="hot-lag-")
     source, out = os.path.join(work, "source"), os.path.join(work, "out")
@@ -262,8 +298,7 @@ def test_event_time_windows_resume_across_restarts(spark, sf_small, duck_small):
         _feed_into(source, folders, upto)
         stream = read_stream_table(spark, source, "news_log", max_files_per_trigger=1)
         run_windowed(spark, job, stream, out).awaitTermination()
-        fed = spark.read.schema(SCHEMAS["news_log"]).parquet(source)
-        flush_open_windows(spark, job, fed, out)
+        flush_open_windows(spark, job, out)
     got = read_output(spark, out, "page_pv_event_time",
                       "window_start timestamp, page_id bigint, pv bigint")
     assert_same(got, duck_small, stream_news.PAGE_PV_EVENT_TIME_SQL)
