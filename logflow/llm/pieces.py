@@ -3,9 +3,9 @@
 The library merges the best-ranked adjacent pair of pieces until none is left.  The same result is
 the only split of a text whose adjacent pieces are *compatible*: merging the characters of two of
 them again gives just these two.  :class:`PieceEncoder` finds that split from left to right.  An
-Aho-Corasick automaton gives the pieces that start at each position; the longest compatible one is
-taken, and where none fits, the search steps back and marks the position as failed in a bit field,
-so no position is tried twice.
+Aho-Corasick automaton gives the longest piece at each position that the search reaches, and a table
+the next shorter one that begins it; the first compatible piece is taken.  Where none fits, the
+search steps back and marks the position as failed in a bit field, so no position is tried twice.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 import struct
+from collections import Counter
 from functools import lru_cache
 
 import ahocorasick
@@ -28,7 +29,7 @@ from logflow.session import table_path
 
 SPACE = "▁"
 #: Encoded words kept in memory by a Python worker; beyond that the memory starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 
 class _Memory(dict):
@@ -67,22 +68,38 @@ class PieceEncoder:
                 or m.decode(m.encode(probe)) != probe or m.encode("", out_type=int)):
             raise ValueError("this SentencePiece model changes white space or crosses words")
         self.rank = {p: -m.get_score(i) for p, i in self.ids.items()}
+        #: The two pieces that the last merge of a longer piece joins.
+        self.halves: dict[str, tuple[str, str]] = {}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            if self.merge(piece) == [piece]:
-                self.automaton.add_word(piece, len(piece))
+            before = self.merge(piece, 2)
+            if len(before) < 2 or (len(before) == 2 and len(self.merge(piece)) == 1):
+                self.automaton.add_word(piece, piece)
+                if len(before) == 2:
+                    self.halves[piece] = (before[0], before[1])
         self.automaton.make_automaton()
+        #: When a piece is made: merges go by rank, and single characters are there from the start.
+        self.made = {p: self.rank[p] for p in self.halves}
+        #: Pieces that share their rank with others, and those made before a part of theirs.
+        shared = {r for r, n in Counter(self.made.values()).items() if n > 1}
+        self.unordered = {p for p, pair in self.halves.items() if self.made[p] in shared
+                          or any(self.made.get(half, -np.inf) >= self.made[p] for half in pair)}
+        #: The longest shorter piece that begins a piece.
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.automaton), None)
+                        for p in self.automaton}
+        self.longest_piece = max(map(len, self.shorter))
         inner = "".join(p for p in self.ids if len(p) > 1)
         alone = "".join(c for c in "\n\t\r" if c not in inner)
         cut = f"[{alone}]|" if alone else ""
         self.units = re.compile(f"{cut}{SPACE}*[^{SPACE}{alone}]+|{SPACE}+").findall
-        self.fits = _Memory(lambda pair: self.merge(pair[0] + pair[1]) == list(pair))
+        self.fits = _Memory(lambda pair: self.compatible(*pair))
         self.packed = _Memory(lambda unit: self._pack(self.split(unit)))
 
-    def merge(self, text: str) -> list[str]:
-        """Merge the best pair, the leftmost of equals, until no pair makes a piece."""
+    def merge(self, text: str, least: int = 1) -> list[str]:
+        """Merge the best pair, the leftmost of equals, until no pair makes a piece or only
+        ``least`` parts are left."""
         parts, rank = list(text), self.rank
-        while len(parts) > 1:
+        while len(parts) > least:
             best = min(
                 (rank[pair], i) if (pair := parts[i] + parts[i + 1]) in rank else (np.inf, i)
                 for i in range(len(parts) - 1)
@@ -92,34 +109,54 @@ class PieceEncoder:
             parts[best[1]: best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
         return parts
 
+    def compatible(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two pieces again gives just these two.
+
+        The merges are undone from the last to the first, and only those at the border matter: at
+        no time may the two parts that meet there make a piece of a better rank than the merge that
+        takes one of them away.  Of equal merges the left one comes first.  Pieces without a rank
+        of their own, such as runs of spaces, are merged again in full.
+        """
+        if left in self.unordered or right in self.unordered:
+            return self.merge(left + right) == [left, right]
+        rank, made, halves = self.rank, self.made, self.halves
+        left_until = right_until = np.inf
+        while True:
+            joined = rank.get(left + right)
+            if joined is not None and joined < left_until and joined <= right_until:
+                return False
+            left_made, right_made = made.get(left, -np.inf), made.get(right, -np.inf)
+            if left_made > right_made:
+                left_until, left = left_made, halves[left][1]
+            elif right in halves:
+                right_until, right = right_made, halves[right][0]
+            else:
+                return True
+
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``; a character outside the vocabulary is a piece of its own."""
-        at: list[list[int]] = [[] for _ in text]
-        for end, length in self.automaton.iter(text):
-            at[end + 1 - length].append(length)
         found: list[str] = []
-        tried: list[int] = []
-        pos, failed, fits = 0, 0, self.fits
-        choice = 0
-        while pos < len(text):
-            lengths = at[pos] or [1]
-            while choice < len(lengths):
-                length = lengths[-1 - choice]
-                piece = text[pos: pos + length]
-                if not failed >> (pos + length) & 1 and (not found or fits[found[-1], piece]):
-                    break
-                choice += 1
-            else:
-                failed |= 1 << pos
-                if not found:
-                    raise ValueError("no split of compatible pieces")
-                pos -= len(found.pop())
-                choice = tried.pop() + 1
-                continue
+        pos, failed, last = 0, 0, None
+        fits, shorter, longest = self.fits, self.shorter, self.automaton.iter_long
+        reach = self.longest_piece + 1
+        while piece := text[pos: pos + reach]:
+            if piece not in shorter:  # else the whole rest is a piece, and the longest
+                end, piece = next(longest(text, pos), (pos, ""))
+                if end + 1 - len(piece) != pos:
+                    piece = text[pos]
+            while (last and not fits[last, piece]) or (failed and failed >> (pos + len(piece)) & 1):
+                piece = shorter.get(piece)
+                while piece is None:
+                    failed |= 1 << pos
+                    if not found:
+                        raise ValueError("no split of compatible pieces")
+                    piece = found.pop()
+                    pos -= len(piece)
+                    last = found[-1] if found else None
+                    piece = shorter.get(piece)
             found.append(piece)
-            tried.append(choice)
-            pos += length
-            choice = 0
+            pos += len(piece)
+            last = piece
         return found
 
     def _pack(self, pieces: list[str]) -> bytes:
