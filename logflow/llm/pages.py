@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -32,21 +33,26 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 #: Containers that frame a page, and those that hold its content.
 FRAMES = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
 CONTENT = {"article", "main"}
-#: Words of class, id and role attributes that name boilerplate.
+#: Words of class, id and role attributes that name comments or adverts, and other boilerplate.
+FOREIGN = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|respond")
 NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|"
-    r"modal|nav\w*|menu|breadcrumbs?|header|footer|sidebar|aside|widget|comments?|disqus|replies|"
-    r"respond|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search|"
-    r"complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
-#: Those of them whose blocks hold no content, even in an article element of their own.
-FOREIGN = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
-#: Words that tell how a container is laid out, such as has-sidebar, not what it is.
-LAYOUT = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.I)
+    r"banner|cookies?|consent|gdpr|notice|popup|modal|nav\w*|menu|breadcrumbs?|header|footer|sidebar|"
+    r"aside|widget|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search|"
+    r"complementary|contentinfo")
+#: Words that only say which part of a thing a container is: comments-area are comments, but
+#: comments-open says something about a post.
+PARTS = re.compile(
+    r"area|bar|block|body|bottom|box|buttons?|container|content|form|inner|items?|left|links|list|main|"
+    r"outer|panel|posts|right|section|slot|text|top|unit|wrap|wrapper|\d\w*")
+#: A header of one of these belongs to the text.
+TEXTS = {"article", "content", "entry", "post", "story"}
+#: Elements that hold text rather than lay out a page; only as comments or adverts are they named.
+TEXTUAL = {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "td", "th", "dt", "dd"}
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+    # A quote counts only after an equals sign.  What is read once is not tried in another way.
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?>=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
+_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))""", re.I)
 _GONE = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true"""
                    r"""|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 
@@ -89,6 +95,20 @@ LABELLED_PAGES = (
 )
 
 
+@lru_cache(maxsize=10_000)
+def named_boilerplate(names: str) -> int:
+    """What a class, id or role makes of a container: 2 comments or adverts, 1 other boilerplate."""
+    found = 0
+    for name in names.lower().split():
+        words = re.split("[-_]+", name.strip("-_"))
+        while len(words) > 1 and PARTS.fullmatch(words[-1]):
+            words.pop()
+        if words[0] in ("has", "no", "with", "without") or words[-1] == "header" and words[0] in TEXTS:
+            continue
+        found = max(found, 2 * bool(FOREIGN.fullmatch(words[-1])), bool(NAMES.fullmatch(words[-1])))
+    return found
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
     """The text blocks of ``page``: text, words, words in links, container, and the keep mark.
 
@@ -118,11 +138,22 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
             if link:
                 linked += len(text.split())
 
-    at = 0
-    while match := _TOKEN.search(page, at):
+    at, last = 0, page.rfind(">") + 1
+    opened: Counter = Counter()
+
+    def leave(i: int) -> None:
+        """Close the elements from number ``i`` of the stack on."""
+        nonlocal place, hidden, link, keep
+        opened.subtract(element[0] for element in stack[i:])
+        _, place, hidden, link, keep = stack[i]
+        del stack[i:]
+
+    while match := _TOKEN.search(page, at, last):
         add(page[at: match.start()])
         at = match.end()
         if not (name := match[2]):
+            if at == last and match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(page)
             continue
         name, ends, rest = name.lower(), bool(match[1]), match[3]
         if name == "br":
@@ -131,10 +162,9 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
         if name not in INLINE:
             close_block()
         if ends:
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1, -1, -1) if opened[name] > 0 else ():
                 if stack[i][0] == name:
-                    _, place, hidden, link, keep = stack[i]
-                    del stack[i:]
+                    leave(i)
                     break
                 if name in INLINE and stack[i][0] not in INLINE:
                     break
@@ -145,12 +175,12 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
                     "option"):
             for i in range(len(stack) - 1, -1, -1):  # a new one ends an open one beside it
                 if stack[i][0] == name or name[0] == "h" and stack[i][0] == "p":
-                    _, place, hidden, link, keep = stack[i]
-                    del stack[i:]
+                    leave(i)
                     break
                 if stack[i][0] not in INLINE and stack[i][0] != "p":
                     break
         stack.append((name, place, hidden, link, keep))
+        opened[name] += 1
         if name in HIDDEN or rest and _GONE.search(rest):
             hidden = True
         elif name in CONTENT:
@@ -158,9 +188,9 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
         elif name == "header" and place == 1:
             pass  # the heading of an article is part of it
         elif rest and name != "body" and (
-                names := [n for a, b, c in _NAMED.findall(rest)
-                          if NAMES.search(n := LAYOUT.sub("", a or b or c))]):
-            place = -2 if any(map(FOREIGN.search, names)) else min(place, -1)
+                kind := max((named_boilerplate(a or b or c) for a, b, c in _NAMED.findall(rest)), default=0)
+        ) > (name in TEXTUAL):
+            place = -2 if kind == 2 else min(place, -1)
         elif name in FRAMES:
             place = min(place, -1)
         link = link or name == "a"

@@ -2,14 +2,17 @@
 
 Numbers, dates, addresses and secrets are found, checked (calendar, check digits, ranges) and
 replaced by another value of the same form.  The replacement is a keyed permutation: a Feistel
-network over the characters, each within its own alphabet.  So a value has the same pseudonym in
-every document, two values never share one, and the key holder can undo it, but nobody else.
+network over the characters, each within its own alphabet.  Separators stay where they are and do not
+count, so a value has the same pseudonym in every document and every spelling; two values never share
+one, and the key holder can undo it, but nobody else.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import secrets
 from datetime import date, timedelta
 from functools import lru_cache
 
@@ -56,7 +59,7 @@ def permute_text(key: bytes, kind: str, text: str, undo: bool = False,
             size *= len(group[text[i]])
         numbers.append(value)
         sizes.append(size)
-    form = "".join(group[c][0] if c in group else c for c in text)
+    form = "".join(group[text[i]][0] for i in places)
     numbers = _feistel(key, f"{kind}|{form}", *numbers, tuple(sizes), undo=undo)
     out = list(text)
     for half, value in zip(halves, numbers, strict=True):
@@ -86,6 +89,26 @@ def _iban_digits(country: str, account: str) -> int:
     return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
 
 
+#: Names of months in English, German, French and Spanish.
+MONTHS = (
+    "January February March April May June July August September October November December",
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre")
+_MONTHS = {name.lower(): (number + 1, names.split())
+           for names in reversed(MONTHS) for number, name in enumerate(names.split())}
+
+
+def _valid_day(year: int, month: int, day: int) -> int | None:
+    """The number of a real date within the range of pseudonyms."""
+    try:
+        number = date(year, month, day).toordinal() - _FIRST_DAY
+    except ValueError:
+        return None
+    return number if 0 <= number < _DAYS else None
+
+
 class Pseudonymiser:
     """Finds personal data in texts and replaces it under ``key``."""
 
@@ -104,8 +127,8 @@ class Pseudonymiser:
     #: follow a date.
     NUMBER = re.compile(
         r"(?P<ip>(?<![^\W_])(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)(?![^\W_]))"
-        r"|(?P<iso>(?<![^\W_])\d{4}([-/.])\d\d\3\d\d(?:(?=T\d)|(?![^\W_])))"
-        r"|(?P<day>(?<![^\W_])\d\d([-/.])\d\d\5\d{4}(?![^\W_]))"
+        r"|(?P<iso>(?<![^\W_])\d{4}([-/.])\d\d?\3\d\d?(?:(?=T\d)|(?![^\W_])))"
+        r"|(?P<day>(?<![^\W_])\d\d?([-/.])\d\d?\5\d{4}(?![^\W_]))"
         r"|(?P<phone>(?<![^\W_])(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?![^\W_])"
         r"|(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
         # A space may also end the number, if a network address follows.
@@ -114,6 +137,10 @@ class Pseudonymiser:
         r"|(?P<social>(?<![^\W_])\d{3}-\d\d-\d{4}(?![^\W_]))"
         r"|(?P<card>(?<![^\W_])(?:\d{4}([ -])\d{4}\10\d{4}\10\d{1,7}|\d{12,19})(?![^\W_]))")
 
+    #: A date with the name of its month, the day before or after it.
+    WORDED = re.compile(r"\b(\d{1,2})((?:st|nd|rd|th|\.)? (?:de )?)([^\W\d_]{3,10})(\.? (?:de )?)(\d{4})\b"
+                        r"|\b([A-Z][a-z]{2,8})(\.? )(\d{1,2})((?:st|nd|rd|th)?,? )(\d{4})\b")
+
     def __init__(self, key: bytes):
         self.key = key
         self.found = 0
@@ -128,25 +155,17 @@ class Pseudonymiser:
             n = permute_number(key, kind, int.from_bytes(bytes(parts)), 2**32)
             return ".".join(map(str, n.to_bytes(4)))
         if kind in ("iso", "day"):
-            mark = value[4 if kind == "iso" else 2]
-            numbers = [int(x) for x in value.split(mark)]
-            forms = ([("%Y", "%m", "%d")] if kind == "iso"
-                     else [("%d", "%m", "%Y"), ("%m", "%d", "%Y")])
+            numbers = re.split(r"(\D)", value)
+            forms = ["YmD"] if kind == "iso" else ["DmY", "mDY"]
             for form in forms:
-                part = dict(zip(form, numbers, strict=True))
-                try:
-                    day = date(part["%Y"], part["%m"], part["%d"]).toordinal() - _FIRST_DAY
-                except ValueError:
-                    continue
-                if 0 <= day < _DAYS:
-                    day = permute_number(key, "date", day, _DAYS)
-                    new = date.fromordinal(_FIRST_DAY) + timedelta(day)
-                    return mark.join(
-                        {"%Y": f"{new.year:04}", "%m": f"{new.month:02}", "%d": f"{new.day:02}"}[f]
-                        for f in form)
+                part = dict(zip(form, map(int, numbers[::2]), strict=True))
+                if (new := self._date(part["Y"], part["m"], part["D"])) is not None:
+                    new_part = {"Y": new.year, "m": new.month, "D": new.day}
+                    numbers[::2] = [f"{new_part[f]:0{len(old)}}" for f, old in zip(form, numbers[::2], strict=True)]
+                    return "".join(numbers)
             return value
         if kind == "phone" and value[0] == "+":
-            code = re.match(r"\+\d{1,3}(?=\D)|\+\d\d", value)[0]
+            code = re.match(r"\+[17]|\+\d\d?", value)[0]  # a third digit is not told from the number
             return code + permute_text(key, kind + code, value[len(code):])
         if kind == "card":
             digits = re.sub(r"\D", "", value)
@@ -157,6 +176,24 @@ class Pseudonymiser:
             return permute_text(key, kind, value, hexadecimal=True)
         return permute_text(key, kind, value)
 
+    def _date(self, year: int, month: int, day: int) -> date | None:
+        """The pseudonym of a date, if there is such a day."""
+        if (number := _valid_day(year, month, day)) is None:
+            return None
+        return date.fromordinal(_FIRST_DAY) + timedelta(permute_number(self.key, "date", number, _DAYS))
+
+    def _worded_date(self, match: re.Match) -> str:
+        day, a, name, b, year = match.groups()[:5]
+        if day is None:
+            name, a, day, b, year = match.groups()[5:]
+        number, names = _MONTHS.get(name.lower(), (0, []))
+        if (new := self._date(int(year), number, int(day))) is None:
+            return match[0]
+        self.found += 1
+        a, b = (re.sub("st|nd|rd|th", "", x) for x in (a, b))
+        month = names[new.month - 1]
+        return f"{new.day}{a}{month}{b}{new.year}" if match[1] else f"{month}{a}{new.day}{b}{new.year}"
+
     def _new(self, kind: str, value: str) -> str:
         new = self.pseudonym(kind, value)
         self.found += new != value
@@ -189,6 +226,7 @@ class Pseudonymiser:
             text = self.SECRET.sub(self._secret, text)
         if "@" in text:
             text = self.EMAIL.sub(lambda m: self._new("email", m[0]), text)
+        text = self.WORDED.sub(self._worded_date, text)
         parts, at = [], 0
         for match in self.IBAN.finditer(text):
             if new := self._iban(match):  # its digits are not looked at again
@@ -227,7 +265,12 @@ def pseudonym_report(docs: DataFrame, key: bytes) -> DataFrame:
     return map_texts(rows, "text", "doc_id bigint, text string, n_replaced bigint", run)
 
 
-def run_pseudonyms(spark: SparkSession, data_dir: str,
-                   key: bytes = b"set a secret key of your own") -> DataFrame:
+def secret_key() -> bytes:
+    """The key in the variable PSEUDONYM_KEY, or else a random one that is forgotten after the run."""
+    return os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+
+
+def run_pseudonyms(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """Replace the personal data in every text of the ``documents`` table."""
-    return pseudonym_report(spark.read.parquet(table_path(data_dir, "documents")), key)
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return pseudonym_report(docs, key or secret_key())

@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +99,27 @@ def test_main_text_of_a_page():
     assert pages.main_text(f'<body><div class="comments"><article><p>{text}</article></div>') == ""
 
 
+def test_attributes_that_only_mention_boilerplate_keep_the_article():
+    text = ("The ferry to the island was late again on Monday, because a storm had closed the harbour "
+            "for most of the night.")
+    for page in (f'<div class="post type-post comments-open"><article><p>{text}</article></div>',
+                 f'<div class="ad-free layout"><article><p>{text}</article></div>',
+                 f'<article><p class="search-term">{text}</article>',
+                 f"<article><p class=it's>{text}</article>", f'<article><p title="a > b">{text}</article>'):
+        assert pages.main_text(f"<body>{page}") == text
+    titled = f'<article><div class="entry-header"><h1>Late ferry</h1></div><p>{text}</article>'
+    assert pages.main_text(titled) == f"Late ferry\n{text}"
+    for name in ("comments-area", "post-comments", "ad-slot-2", "cookie-notice", "site-header"):
+        assert pages.main_text(f'<div><p>{text}</div><div class="{name}"><p>{text}</div>') == text
+
+
+def test_broken_pages_take_linear_time():
+    for part in ('<a b="', "<a b='c", '<a b=">', "<b>x</i>", "<div></span>", "<!-- ", "<p class=it's>"):
+        start = time.process_time()
+        pages.main_text(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 5, part
+
+
 def test_pseudonyms_link_equal_values_and_keep_their_form(spark):
     tool = pseudonyms.Pseudonymiser(b"test key")
     text = ("pay 4111 1111 1111 1111 by 2024-02-29 from 10.1.2.3, ann.b1@mail.example.org or "
@@ -123,6 +146,22 @@ def test_pseudonyms_link_equal_values_and_keep_their_form(spark):
     assert pseudonyms.pseudonymise(docs, b"k").collect() == docs.collect()
 
 
+def test_all_spellings_of_a_value_share_a_pseudonym():
+    tool = pseudonyms.Pseudonymiser(b"test key")
+    for spellings in (["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+                      ["+1 (201) 555-0123", "+1 201 555 0123", "+12015550123", "+1-201-555-0123"],
+                      ["+44 20 7946 0958", "+442079460958", "+44 2079 460958"],
+                      ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"]):
+        new = [tool.replace(f"call {s} now")[0] for s in spellings]
+        assert len({"".join(filter(str.isalnum, n)) for n in new}) == 1 and spellings[0] not in new[0]
+        for old, n in zip(spellings, new, strict=True):  # separators stay in their places
+            assert [c for c in f"call {old} now" if not c.isalnum()] == [c for c in n if not c.isalnum()]
+    dates = ["2020-03-05", "2020-3-5", "5.3.2020", "05.03.2020", "5 March 2020", "March 5, 2020"]
+    year = {re.search(r"\d{4}", tool.replace(d)[0])[0] for d in dates}
+    assert len(year) == 1 and not {d for d in dates if tool.replace(d)[1] != 1}
+    assert tool.replace("March 35, 2020 and 5 Marble 2020")[1] == 0
+
+
 def test_quality_on_held_out_documents(spark):
     pick = random.Random(2)
     words = ["river", "stone", "light", "walk", "green", "under", "tree", "cold", "the", "of"]
