@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from logflow.llm import near_copies, packing, pseudonyms, quality, repeats
 from logflow.session import new_output_dir, table_path
 
-#: Key of the pseudonyms; set the variable to a secret of your own.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "set a secret key of your own").encode()
+#: Key of the pseudonyms: the variable of this name, or a random one for this program.
+PSEUDONYM_KEY = pseudonyms.secret_key()
 
 
 def _measured(docs: DataFrame) -> DataFrame:
