@@ -49,13 +49,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_source_path(path: str) -> str:
     """A path the streaming file source accepts for ``path``.
 
-    The file source watches a folder or a glob pattern.  A single file is turned into a glob that
-    matches only that file, so a table stored as one file can be replayed as a stream.
+    The file source watches a folder or a glob pattern.  A table may also be a single file, and it may
+    lie in a store that only Spark reads, where a file is not told from a folder here.  So anything
+    but a local folder is turned into a glob that matches only itself, which suits both.
     """
     stripped = path.rstrip("/")
-    if os.path.isfile(stripped):
-        return f"{stripped[:-1]}[{stripped[-1]}]"
-    return stripped
+    return stripped if os.path.isdir(stripped) else f"{stripped[:-1]}[{stripped[-1]}]"
 
 
 def read_stream_table(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logflow.sources.ingest import news_events, parse_ad_clicks, REASON
 from logflow.sources.live import decode_kafka_records, decode_socket_lines
-from logflow.sources.tables import SCHEMAS
+from logflow.sources.tables import SCHEMAS, read_stream_table
 from logflow.streaming.ads import start_blacklist_filter_on
 
 KAFKA_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
@@ -75,3 +75,16 @@ def test_socket_reader_builds_the_line_layout_without_connecting(spark):
     lines = read_socket_lines(spark, "localhost", 9)
     assert lines.isStreaming
     assert _schema_of(lines) == _declared(spark, "ad_click_lines")
+
+
+def test_a_stream_reads_files_and_folders_of_any_store(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="feed-folder-")
+    path = os.path.join(sf_small, "ad_blacklist.parquet")
+    table = spark.read.parquet(path)
+    table.write.parquet(os.path.join(folder, "table"))
+    for source in (path, f"file://{path}", os.path.join(folder, "table"), f"file://{folder}/table"):
+        out = tempfile.mkdtemp(prefix="feed-copy-")
+        stream = read_stream_table(spark, source, "ad_blacklist")
+        (stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{out}/c")
+         .start(f"{out}/rows").awaitTermination())
+        assert spark.read.parquet(f"{out}/rows").count() == table.count()
