@@ -1,19 +1,22 @@
 """Near copies among documents, by their distinct runs of words.
 
-Candidates come from a forest of 16 LSH trees.  A text has 48 MinHash values, three for each tree.
-Texts that agree in the three values of a tree, its region, are neighbours there.  A region with very
-many texts is compared in pairs of blocks, so that its size only spreads the work and loses no pair.
-Neighbours whose values agree often enough are joined to candidate groups.
-
-Links are then confirmed on full sets.  The texts of a group are compared in one task, a large
-group in pairs of blocks.  A text that is linked already is not compared again, so a group of
-copies costs little more than one comparison for each of them, and only the links of a spanning
-forest leave the task.
+Candidates come from an LSH forest.  A text has 48 MinHash values, and each of 16 trees sorts the
+texts by these values, beginning at another one.  Texts that agree in the first three values of an
+order are a region.  Within a region, neighbours in the order share the longest prefixes and are
+linked first; then only texts that are still apart are compared.  A region with very many texts is
+searched deeper: it is cut into stretches of its order, whose texts agree in many more values, and
+what is still apart after that meets in blocks.  So the depth follows the region, and no pair that
+agrees in the first three values is lost.
+
+Links are then confirmed on full sets in the same way: a group of candidates is compared in one
+task, a large one in stretches of its order first, and then what is still apart.  A text that is
+linked already is not compared again, so a group of copies costs little more than one comparison
+for each of them, and only the links of a spanning forest leave the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,15 @@ U64 = np.uint64
 VALUES, TREES = 48, 16
 #: Values that the texts of a region agree in.
 DEPTH = VALUES // TREES
-#: Texts of a region that are compared at once; one with more is cut into blocks of half as many.
+#: Texts of a region that are compared at once.
 LARGE = 20_000
+#: Word runs of the candidates whose whole texts are compared at once.
+LARGE_TEXTS = 500_000
 #: Agreeing values that make two texts candidates.  Of a pair with 80 % of its word runs in
 #: common, fewer agree once in 100,000 times.
 AGREE = 26
-#: Texts of a group that are compared as one block: an eighth of it within these limits.
-BLOCK = (300, 4_000)
+#: What tells different sets of word runs apart.
+SET = ["s1", "s2", "n_shingles"]
 _TURNS = mix(np.arange(1, VALUES + 1, dtype=U64)) | U64(1)
 
 
@@ -54,7 +59,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def word_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the set of word runs, and its signature."""
+    """doc_id, a hash of the text, n_shingles, two hashes of the set of word runs, and its signature."""
     def run(part: pa.RecordBatch) -> dict:
         hashes, bounds = _distinct(part.column("text"), size)
         some = np.flatnonzero(np.diff(bounds))
@@ -63,13 +68,19 @@ def word_sets(docs: DataFrame, size: int) -> DataFrame:
             sums[0, some] = np.add.reduceat(hashes, bounds[:-1][some])
             sums[1, some] = np.add.reduceat(mix(hashes), bounds[:-1][some])
         signature = signatures(hashes, bounds)
-        return {"doc_id": part.column("doc_id"), "n_shingles": np.diff(bounds),
+        return {"doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"),
+                "n_shingles": np.diff(bounds),
                 "s1": sums[0].view(np.int64), "s2": sums[1].view(np.int64),
-                "signature": [s.tobytes() for s in signature]}
+                "signature": [s.tobytes() for s in signature.astype(">u2")]}
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return map_texts(rows, "text", "doc_id bigint, n_shingles bigint, s1 bigint, s2 bigint, "
-                                   "signature binary", run)
+    return map_texts(_texts_of(docs), "text", "doc_id bigint, text_hash bigint, n_shingles bigint, "
+                                              "s1 bigint, s2 bigint, signature binary", run)
+
+
+def _texts_of(docs: DataFrame) -> DataFrame:
+    """The texts with what tells rows apart: doc_id and a hash of the text."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
+                       F.xxhash64("text").alias("text_hash"), "text")
 
 
 def _distinct(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,101 +94,99 @@ def _distinct(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tree_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text once per tree, with the key of its region."""
+    """Each text once per tree, with its region and its signature in the order of the tree."""
     for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
-        values = values.reshape(-1, VALUES).astype(U64)
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u2")
+        values = values.reshape(-1, VALUES)
         for tree in range(TREES):
+            turned = np.roll(values, -tree * DEPTH, axis=1)
             key = np.full(len(values), mix(np.array([tree + 1], U64))[0])
-            for k in range(tree * DEPTH, (tree + 1) * DEPTH):
-                key = mix(key ^ values[:, k])
+            for k in range(DEPTH):
+                key = mix(key ^ turned[:, k].astype(U64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("signature"), pa.array(key.view(np.int64))],
-                names=["doc_id", "signature", "region"])
+                [batch.column("node"), pa.array([t.tobytes() for t in turned], pa.binary()),
+                 pa.array(key.view(np.int64))], names=["node", "signature", "group"])
 
 
-def _spread(start: int, left: np.ndarray, near) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Search from each of ``start`` items; yields an item and those of ``left`` it reaches first.
+def _spread(parts: np.ndarray, near) -> Iterator[list[int]]:
+    """Items that are linked with each other, directly or over others, as one list for each such set.
 
-    ``near(i, others)`` tells which of ``others`` are linked to item ``i``.
+    Items of one part are linked already.  ``near(i, others)`` tells which of ``others`` are linked
+    to item ``i``; it is only asked about items that are still apart.
     """
-    for root in range(start):
+    left = np.ones(len(parts), bool)
+    for root in range(len(parts)):
         if not left[root]:
             continue
-        left[root] = False
-        queue = [root]
+        found = left & (parts == parts[root])
+        left &= ~found
+        queue = np.flatnonzero(found).tolist()
         for item in queue:
             others = np.flatnonzero(left)
             if not len(others):
                 break
-            found = others[near(item, others)]
-            left[found] = False
-            queue.extend(found.tolist())
-        yield root, queue
+            hit = others[near(item, others)]
+            if len(hit):
+                found = left & np.isin(parts, parts[hit])
+                left &= ~found
+                queue.extend(np.flatnonzero(found).tolist())
+        yield queue
+
+
+def _runs_and_parts(runs: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The division that joins all items which share a run or a part."""
+    label = np.arange(len(runs))
+    while True:
+        before = label
+        for division in (runs, parts):
+            least = np.full(division.max(initial=0) + 1, len(runs))
+            np.minimum.at(least, division, label)
+            label = least[division]
+        if (label == before).all():
+            return label
+
+
+def _sorted_blocks(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """``table`` by block and signature, with its signatures, the bounds of blocks, and parts."""
+    values = np.frombuffer(b"".join(table["signature"].to_pylist()), ">u2").reshape(-1, VALUES)
+    block = table["block"].to_numpy()
+    prefix = np.ascontiguousarray(values[:, :4 * DEPTH]).view(">u8").astype(U64)
+    order = np.lexsort((*prefix.T[::-1], block))
+    block, part = block[order], table["part"].to_numpy()[order]
+    cuts = np.append(np.flatnonzero(np.append(True, block[1:] != block[:-1])), len(block))
+    number = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+    by_part = np.lexsort((part, number))
+    new = np.append(False, (np.diff(part[by_part]) != 0) | (np.diff(number[by_part]) != 0))
+    parts = np.empty(len(order), np.int64)
+    parts[by_part] = np.cumsum(new)
+    return table.take(pa.array(order)), values[order].astype(np.uint16), cuts, parts
 
 
 def _neighbours(table: pa.Table) -> pa.Table:
-    """Join the texts of each region whose signatures agree often enough."""
-    keys = table["region"].to_numpy()
-    order = np.argsort(keys, kind="stable")
-    ids = table["doc_id"].to_numpy()[order]
-    values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16)
-    values = values.reshape(-1, VALUES)[order]
-    cuts = np.append(np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)), len(keys))
-    pairs = []
-    sizes = np.diff(cuts)
-    two = cuts[:-1][sizes == 2]
-    two = two[(values[two] == values[two + 1]).sum(1) >= AGREE]
-    pairs.append(np.stack([ids[two], ids[two + 1]]))
-    for at, size in zip(cuts[:-1][sizes > 2], sizes[sizes > 2], strict=True):
-        own = values[at: at + size]
-        for root, group in _spread(size, np.ones(size, bool),
-                                   lambda i, rest: (own[rest] == own[i]).sum(1) >= AGREE):
-            group = ids[at + np.array(group)]
-            pairs.append(np.stack([group[1:], np.full(len(group) - 1, ids[at + root])]))
+    """Join the texts of each block whose signatures agree often enough."""
+    table, values, cuts, parts = _sorted_blocks(table)
+    ids = table["node"].to_numpy()
+    close = (values[1:] == values[:-1]).sum(1) >= AGREE
+    close[cuts[1:-1] - 1] = False
+    after = np.flatnonzero(close) + 1
+    pairs = [np.stack([ids[after], ids[after - 1]])]
+    parts = _runs_and_parts(np.cumsum(np.append(False, ~close)), parts)
+    # Neighbours are done, so only blocks of three texts and more can hold other pairs.
+    apart = np.maximum.reduceat(parts, cuts[:-1]) != np.minimum.reduceat(parts, cuts[:-1])
+    for k in np.flatnonzero(apart & (np.diff(cuts) > 2)):
+        own, own_ids = (x[cuts[k]: cuts[k + 1]] for x in (values, ids))
+        for found in _spread(parts[cuts[k]: cuts[k + 1]],
+                             lambda i, rest: (own[rest] == own[i]).sum(1) >= AGREE):
+            pairs.append(np.stack([own_ids[found[1:]], np.full(len(found) - 1, own_ids[found[0]])]))
     a, b = np.hstack(pairs)
     return pa.table({"a": a, "b": b})
 
 
-def _in_block_pairs(rows: DataFrame, node: str, group: str) -> DataFrame:
-    """``rows`` once for each pair of the ``blocks`` of their group that they are in, with its ``block``.
-
-    Any two rows of a group meet in a pair.  A group of one block is a pair of its own.
-    """
-    rows = rows.withColumn("own", F.pmod(F.xxhash64(node), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    return rows.select("*", other.alias("other")).where("blocks = 1 OR own != other").withColumn(
-        "block", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-
-
-def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of texts that are joined in some region of the forest."""
-    keys = sets.mapInArrow(_tree_keys, "doc_id bigint, signature binary, region bigint")
-    n = F.col("n")
-    large = keys.groupBy("region").agg(F.count("*").alias("n")).where(n > LARGE).select(
-        F.col("region").alias("large"), "n", F.ceil(2 * n / LARGE).alias("blocks")).checkpoint()
-    rows = sets.count() * TREES
-    if more := large.agg(F.sum(n * (F.col("blocks") - 2))).first()[0]:
-        rows += more
-        keys = keys.join(F.broadcast(large), F.col("region") == F.col("large"), "left")
-        keys = _in_block_pairs(keys.withColumn("blocks", F.coalesce("blocks", F.lit(1))),
-                               "doc_id", "region").select("doc_id", "signature", F.col("block").alias("region"))
-    tasks = rows // 20_000 + 1
-    links = keys.groupBy(F.pmod(F.xxhash64("region"), F.lit(tasks)).alias("task")).applyInArrow(
-        _neighbours, "a bigint, b bigint")
-    return connected_components(links)
-
-
 def _confirm(size: int, share: float):
-    """Links on full sets within each block pair of a task, as pairs that span what is linked."""
+    """Links on full sets within each block of a task, as pairs that span what is linked."""
     def confirm(table: pa.Table) -> pa.Table:
-        keys = table["block"].to_numpy()
-        order = np.argsort(keys, kind="stable")
-        table = table.take(pa.array(order))
-        ids = table["doc_id"].to_numpy()
-        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16)
-        values = values.reshape(-1, VALUES)
-        cuts = np.append(np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)), len(keys))
+        table, values, cuts, parts = _sorted_blocks(table)
+        ids = table["node"].to_numpy()
         pairs = [np.zeros((2, 0), np.int64)]
         for at, end in zip(cuts, cuts[1:]):
             sets, bounds = _distinct(table["text"].slice(at, end - at).combine_chunks(), size)
@@ -187,8 +196,8 @@ def _confirm(size: int, share: float):
 
             def near(i: int, others: np.ndarray) -> np.ndarray:
                 short, long_ = np.minimum(length[others], length[i]), np.maximum(length[others], length[i])
-                some = np.flatnonzero((100 * short >= share * long_)
-                                      & ((own[others] == own[i]).sum(1) >= AGREE))
+                some = np.flatnonzero(100 * short >= share * long_)
+                some = some[(own[others[some]] == own[i]).sum(1) >= AGREE]
                 out = np.zeros(len(others), bool)
                 if len(some):
                     rest = others[some]
@@ -200,14 +209,97 @@ def _confirm(size: int, share: float):
                     out[some] = 100 * common >= share * (length[rest] + length[i] - common)
                 return out
 
-            for root, group in _spread(end - at, length > 0, near):
-                group = ids[at + np.array(group)]
-                pairs.append(np.stack([group[1:], np.full(len(group) - 1, ids[at + root])]))
+            for found in _spread(parts[at:end], near):
+                found = ids[at + np.array(found)]
+                pairs.append(np.stack([found[1:], np.full(len(found) - 1, found[0])]))
         a, b = np.hstack(pairs)
         return pa.table({"a": a, "b": b})
     return confirm
 
 
+def _linked_within(rows: DataFrame, most: int, links_of: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` of what is linked within the groups of ``rows``.
+
+    ``rows`` has node, group, signature and weight.  ``links_of(rows, weight)`` compares rows with
+    the same ``block`` that are of different ``part``, ``weight`` being the total of what it gets.
+    A group that weighs more than ``most`` is cut into stretches of two signature orders first.
+    Where that leaves several parts, every text outside the largest part meets all others of the
+    group in blocks.  So a group of copies is sent about twice, however large it is.
+    """
+    sizes = rows.groupBy("group").agg(F.sum("weight").alias("size"))
+    large = sizes.where(F.col("size") > most).checkpoint()
+    total, heavy = rows.agg(F.sum("weight")).first()[0] or 0, large.agg(F.sum("size")).first()[0]
+    rows = rows.withColumn("part", F.col("node"))
+    if not heavy:
+        return connected_components(links_of(rows.withColumn("block", F.col("group")), total))
+    inside = rows.join(large, "group")
+    blocks = rows.join(large, "group", "left_anti").withColumn("block", F.col("group"))
+    for first in (0, VALUES // 2):  # two orders, so that stretches of one join those of the other
+        order = F.substring("signature", 2 * first + 1, VALUES)
+        blocks = blocks.unionByName(inside.drop("size").repartitionByRange(
+            2 * heavy // most + 1, "group", order, F.xxhash64("node", F.lit(first))
+        ).withColumn("block", F.xxhash64("group", F.lit(first), F.spark_partition_id())))
+    found = connected_components(links_of(blocks, total + heavy)).checkpoint()
+
+    inside = inside.drop("part").join(found, "node", "left").withColumn(
+        "part", F.coalesce("component", "node"))
+    parts = inside.groupBy("group", "part").agg(F.sum("weight").alias("n"))
+    largest = F.max(F.struct("n", "part"))
+    apart = parts.groupBy("group").agg(
+        largest["part"].alias("main"), F.ceil(2 * F.sum("n") / most).alias("blocks"),
+        F.ceil(2 * (F.sum("n") - largest["n"]) / most).alias("turns"), F.sum("n").alias("n"),
+    ).where("turns > 0").checkpoint()
+    sent = apart.agg(F.sum(F.col("n") * F.col("turns") * 2)).first()[0]
+    if not sent:
+        return found
+    own, turn = F.pmod(F.xxhash64("node"), "blocks"), F.pmod(F.xxhash64("node", F.lit(1)), "turns")
+    met = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("turns") - 1),
+                      lambda t: F.xxhash64("group", own, t))
+    meets = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
+                        lambda b: F.xxhash64("group", b, turn))
+    blocks = F.when(F.col("part") == F.col("main"), met).otherwise(F.array_union(met, meets))
+    again = inside.join(apart.drop("n"), "group").select(
+        "node", "signature", "weight", "part", F.explode(blocks).alias("block"))
+    links = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(links.unionByName(links_of(again, sent)))
+
+
+def _components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sets of all rows, and for each different set the first row of its component.
+
+    That row is the one with the smallest doc_id, and of several with that the smallest text_hash.
+    """
+    if percent < 80:
+        raise ValueError("candidates are complete from 80 percent on")
+    ensure_checkpoint_dir(docs.sparkSession)
+    sets = word_sets(docs, size).checkpoint()
+    first = F.min(F.struct("doc_id", "text_hash", "signature"))
+    unique = sets.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy(*SET).agg(first.alias("first"))
+    unique = unique.select(F.monotonically_increasing_id().alias("node"), *SET, "first.*").checkpoint()
+
+    def candidates(rows: DataFrame, weight: int) -> DataFrame:
+        task = F.pmod("block", F.lit(weight // LARGE + 1)).alias("task")
+        return rows.select("node", "signature", "part", "block").groupBy(task).applyInArrow(
+            _neighbours, "a bigint, b bigint")
+
+    def confirmed(rows: DataFrame, weight: int) -> DataFrame:
+        sent = rows.groupBy("node", "signature").agg(F.collect_set(F.struct("block", "part")).alias("to"))
+        sent = sent.join(unique.select("node", "doc_id", "text_hash"), "node")
+        texts = _texts_of(docs).join(sent, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+        texts = texts.select("node", "signature", "text", F.inline("to"))
+        task = F.pmod("block", F.lit(2 * weight // LARGE_TEXTS + 1)).alias("task")
+        return texts.groupBy(task).applyInArrow(_confirm(size, percent), "a bigint, b bigint")
+
+    keys = unique.select("node", "signature").mapInArrow(
+        _tree_keys, "node bigint, signature binary, group bigint").withColumn("weight", F.lit(1))
+    groups = _linked_within(keys, LARGE, candidates).withColumnRenamed("component", "group")
+    groups = groups.join(unique.select("node", "signature", F.col("n_shingles").alias("weight")), "node")
+    found = _linked_within(groups.checkpoint(), LARGE_TEXTS, confirmed)
+    labelled = unique.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    firsts = labelled.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    return sets, labelled.select("component", *SET).join(firsts, "component").select(*SET, "first")
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Link documents that share at least ``percent`` of their distinct runs of ``size`` words.
 
@@ -215,40 +307,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     with fewer words has its whole word sequence as its one run; a null text, or one without
     words, has none and is linked with nothing.  Returns, for every row of ``docs``, doc_id,
     n_shingles (distinct runs), component_id (the smallest doc_id reachable over links) and kept
-    (whether this is the one to keep).  Rows that share a doc_id are linked.  Rows without doc_id
-    are never linked and are kept.  Other columns are left out.
+    (whether this is the one to keep).  Different texts that share a doc_id are linked only if they
+    are near copies.  Rows without doc_id are never linked and are kept.  Other columns are left out.
     """
-    if percent < 80:
-        raise ValueError("candidates are complete from 80 percent on")
-    ensure_checkpoint_dir(docs.sparkSession)
-    sets = word_sets(docs, size).checkpoint()
-    linked = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
-    same = ["s1", "s2", "n_shingles"]
-    first = linked.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).checkpoint()
-    equal = linked.select("doc_id", *same).join(first.where("n > 1"), same).select(
-        F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    alone = linked.join(first.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same]) \
-        .dropDuplicates(["doc_id"]).select("doc_id", "signature").checkpoint()
-
-    groups = _candidate_groups(alone).checkpoint()
-    n = F.col("n")
-    blocks = F.ceil(n / F.least(F.greatest(n / 8, F.lit(BLOCK[0])), F.lit(BLOCK[1])))
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n")).select(
-        "component", "n", blocks.alias("blocks")).checkpoint()
-    members = _in_block_pairs(groups.join(sizes, "component"), "node", "component").select(
-        F.col("node").alias("doc_id"), "block")
-    members = members.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
-    members = members.join(alone, "doc_id")
-    sent = sizes.agg(F.sum(n * F.greatest(F.col("blocks") - 1, F.lit(1)))).first()[0] or 0
-    tasks = sent // 500 + 1
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(members, "doc_id")
-    texts = texts.select("doc_id", "text", "signature", F.explode("blocks").alias("block"))
-    links = texts.groupBy(F.pmod("block", F.lit(tasks)).alias("task")).applyInArrow(
-        _confirm(size, percent), "a bigint, b bigint")
-
-    found = connected_components(links.unionByName(equal)).withColumnRenamed("node", "doc_id")
-    component = F.coalesce("component", "doc_id")
-    return sets.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
+    sets, firsts = _components(docs, size, percent)
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id"))
+    return sets.join(firsts, SET, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
@@ -262,10 +326,13 @@ def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest doc_id.
 
-    Of rows that share a doc_id one stays, and of rows without doc_id one for each text.
+    Different texts that share a doc_id all stay unless they are near copies.  Of rows with equal
+    doc_id and text one stays, also where both are null.
     """
-    gone = near_copies(docs, size, percent).where("NOT kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return left.withColumn("_text_of_unnamed", unnamed).dropDuplicates(
-        ["doc_id", "_text_of_unnamed"]).drop("_text_of_unnamed")
+    sets, firsts = _components(docs, size, percent)
+    row = F.struct("doc_id", "text_hash")
+    gone = sets.where("doc_id IS NOT NULL").join(firsts, SET).where(row != F.col("first")).select(
+        F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash")).distinct()
+    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
+    same = (F.col("doc_id") == F.col("_gone_id")) & (F.col("_text_hash") == F.col("_gone_hash"))
+    return rows.join(gone, same, "left_anti").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")

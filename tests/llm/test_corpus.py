@@ -93,7 +93,7 @@ def test_a_region_of_very_close_copies_is_split(spark, monkeypatch):
     neighbours = copies._neighbours
 
     def bounded(table: pa.Table) -> pa.Table:
-        assert max(Counter(table["region"].to_pylist()).values()) <= 80
+        assert max(Counter(table["block"].to_pylist()).values()) <= 80
         return neighbours(table)
 
     monkeypatch.setattr(copies, "LARGE", 40)
@@ -104,19 +104,63 @@ def test_a_region_of_very_close_copies_is_split(spark, monkeypatch):
 
 
 def test_tasks_of_a_large_group_of_copies_stay_small(spark, monkeypatch):
-    confirm = copies._confirm
+    """Each text of such a group is sent about twice, and few of them meet in a task."""
+    confirm, sent = copies._confirm, spark.sparkContext.accumulator(0)
 
     def bounded(size, share):
         def run(table: pa.Table) -> pa.Table:
-            assert table.num_rows < 1_000
+            assert table.num_rows < 100
+            sent.add(table.num_rows)
             return confirm(size, share)(table)
         return run
 
-    monkeypatch.setattr(copies, "BLOCK", (5, 10))
+    monkeypatch.setattr(copies, "LARGE_TEXTS", 4_000)
     monkeypatch.setattr(copies, "_confirm", bounded)
-    rows = [(i, " ".join("new" if w == i else f"w{w}" for w in range(200))) for i in range(200)]
+    rows = [(i, " ".join("new" if w == i else f"w{w}" for w in range(200))) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert {r.component_id for r in near_copies(docs, 3, 80).collect()} == {0}
+    assert sent.value <= 4 * len(rows)
+
+
+def test_near_copies_that_a_division_of_their_group_parts(spark, monkeypatch):
+    """Groups of candidates fall into several sets of copies, all larger than what is compared at once."""
+    monkeypatch.setattr(copies, "LARGE", 15)
+    monkeypatch.setattr(copies, "LARGE_TEXTS", 1_500)
+    pick = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(150):  # each text differs from the next in a few words, the ends have little in common
+        if i % 3 == 0:
+            base[pick.randrange(120)] = f"new{i}"
+        rows.append((i // 2, " ".join(f"own{i}" if w == i % 120 else x for w, x in enumerate(base))))
+    pick.shuffle(rows)
+    sets = []
+    for _, text in rows:
+        w = text.split()
+        sets.append({tuple(w[j: j + 3]) for j in range(len(w) - 2)})
+    linked = [(a, b) for a in range(150) for b in range(a)
+              if 100 * len(sets[a] & sets[b]) >= 94 * len(sets[a] | sets[b])]
+    label = _components(range(150), linked)
+    least = {}
+    for k, (i, _) in enumerate(rows):
+        least[label[k]] = min(i, least.get(label[k], i))
+    assert len(least) > 3
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = near_copies(docs, 3, 94).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter(
+        (i, least[label[k]]) for k, (i, _) in enumerate(rows))
+
+
+def test_different_texts_with_one_id_stay_apart(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(100)) for c in "ab")
+    rows = [(7, one), (7, two), (7, two), (3, two + " end"), (9, None), (9, None), (9, ""), (None, one),
+            (None, one), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_copies(docs).collect())
+    assert got == {(7, 96, 7, True): 1, (7, 96, 3, False): 2, (3, 97, 3, True): 1, (9, 0, 9, True): 3,
+                   (None, 96, None, True): 2, (None, 0, None, True): 1}
+    left = Counter(tuple(r) for r in drop_near_copies(docs).collect())
+    assert left == Counter([(7, one), (3, two + " end"), (9, None), (9, ""), (None, one), (None, None)])
 
 
 @pytest.mark.parametrize("cell, visitors", [(2_000, 20_000), (40, 50)])
@@ -142,3 +186,12 @@ def test_near_vectors(spark, monkeypatch, cell, visitors):
     assert {r.vec_id: (r.component_id, r.n_links) for r in got} == {
         i: (want[i], links[i]) for i in want}
     assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_near_vectors_of_several_lengths(spark):
+    rows = [(i, [1.0, i / 100, 0.0]) for i in range(5)] + [(9, [1.0, 0.0]), (10, [2.0, 0.0]), (11, [0.0, 1.0]),
+                                                           (12, [3.0]), (13, [4.0]), (14, [-4.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.component_id, r.n_links) for r in vectors.near_vectors(table).collect()}
+    assert got == {**{i: (0, 4) for i in range(5)}, 9: (9, 1), 10: (9, 1), 11: (11, 0), 12: (12, 1),
+                   13: (12, 1), 14: (14, 0)}

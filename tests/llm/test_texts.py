@@ -191,3 +191,14 @@ def test_likeness_of_fingerprints(spark):
     for r in rows.select("want", a.alias("a"), b.alias("b")).withColumn(
             "near", fingerprints.likeness(F.col("a"), F.col("b"))).collect():
         assert abs(r.near - r.want) < 0.12
+
+
+def test_unrelated_long_texts_have_no_likeness(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(200_000)) for c in "abcd"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        fingerprints.fingerprint(F.col("text")).alias("f"))
+    a, b, c, d = (r.f for r in rows.collect())
+    pairs = spark.createDataFrame([(a, b), (a, c), (a, d), (b, c), (b, d), (c, d)],
+                                  "a array<bigint>, b array<bigint>")
+    near = [r.near for r in pairs.select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()]
+    assert sum(near) / len(near) < 0.03 and max(near) < 0.05
