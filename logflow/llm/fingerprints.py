@@ -3,9 +3,9 @@
 One-permutation MinHash: every run of five words is hashed once.  The high bits of the hash choose
 one of 256 bins, and each bin keeps its smallest hash.  An empty bin takes over the value of a
 filled one, found by trying bins in an order that depends only on the empty bin (optimal
-densification).  Of each bin the four low-order bits are stored, after a shift that differs between
-bins, so that bins which share a value do not share chance agreements.  Different values agree in these
-bits once in 16 times, which :func:`likeness` corrects.
+densification).  Each value is mixed with the number of its bin, so that bins which share a value do not
+share chance agreements, and the four low-order bits of the result are stored.  Different values agree
+in these bits once in 16 times, which :func:`likeness` corrects.
 
 Everything is built from Spark expressions.
 """
@@ -78,8 +78,7 @@ def fingerprint(text: Column) -> Column:
     Case and white space do not count.  A null text, or one without words, has an empty array.
     """
     def packed(values: Column) -> Column:
-        low = F.transform(values, lambda v, b: F.call_function(
-            "shiftright", v, (b % 13) * 4).bitwiseAND(F.lit(15)))
+        low = F.transform(values, lambda v, b: F.xxhash64(v, b).bitwiseAND(F.lit(15)))
         return let(low, joined)
 
     def joined(low: Column) -> Column:

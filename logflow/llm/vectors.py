@@ -104,31 +104,11 @@ def _links(ids: np.ndarray, x: np.ndarray, home_ids: np.ndarray, home: np.ndarra
     return counts, np.hstack(pairs)
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
-    """Link vectors (vec_id, embedding) whose cosine is at least ``least``.
+def _found(unique: DataFrame, width: int, total: int, least: float) -> DataFrame:
+    """Links among ``total`` different vectors of one length: pairs a, b that connect what is linked.
 
-    Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id
-    reachable) and kept (whether it is the one to keep).  Vectors that are null, empty, zero, or
-    hold null or non-finite values have no links; neither have those whose length differs from
-    that of most.  Of rows that share a vec_id the smallest vector counts.  Rows without vec_id are
-    left out, and so are other columns.
+    ``n`` is the number of links of ``a`` that the row stands for.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    rows = (vectors.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-            .agg(F.min(F.col("embedding").cast("array<double>")).alias("v")).checkpoint())
-    good = rows.where("size(v) > 0 AND NOT exists(v, x -> x IS NULL OR isnan(x) "
-                      "OR abs(x) = double('inf')) AND exists(v, x -> x != 0)")
-    sizes = good.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if sizes is None:
-        found = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
-                            F.col("vec_id").alias("component_id"))
-        return found.withColumn("kept", F.lit(True))
-    width = sizes["width"]
-    value = [F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(1), "v").alias("h2")]
-    good = good.where(F.size("v") == width).select("vec_id", "v", *value)
-    unique = good.groupBy("h1", "h2").agg(
-        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.min("v").alias("v")).checkpoint()
-    total = unique.count()
     sample = unique.orderBy("h1", "h2").limit(FITTED).select("v").toArrow()["v"]
     sample = unit_rows(np.array(sample.combine_chunks().flatten()).reshape(-1, width))
     centres = fit_cells(sample, min(total // CELL + 1, CELLS))
@@ -188,7 +168,29 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         return pa.table({"a": ids, "b": other, "n": n})
 
     blocks = unique.select("first", "copies", "v").mapInArrow(deal, from_arrow_schema(_BLOCKS))
-    found = blocks.groupBy("cell", "part", "turn").applyInArrow(compare, "a bigint, b bigint, n bigint")
+    return blocks.groupBy("cell", "part", "turn").applyInArrow(compare, "a bigint, b bigint, n bigint")
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
+    """Link vectors (vec_id, embedding) whose cosine is at least ``least``.
+
+    Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id
+    reachable) and kept (whether it is the one to keep).  Vectors that are null, empty, zero, or
+    hold null or non-finite values have no links, and there are none between vectors of different
+    lengths.  Of rows that share a vec_id the smallest vector counts.  Rows without vec_id are
+    left out, and so are other columns.
+    """
+    ensure_checkpoint_dir(vectors.sparkSession)
+    rows = (vectors.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+            .agg(F.min(F.col("embedding").cast("array<double>")).alias("v")).checkpoint())
+    good = rows.where("size(v) > 0 AND NOT exists(v, x -> x IS NULL OR isnan(x) "
+                      "OR abs(x) = double('inf')) AND exists(v, x -> x != 0)")
+    good = good.select("vec_id", "v", F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(1), "v").alias("h2"))
+    unique = good.groupBy("h1", "h2").agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.min("v").alias("v")).checkpoint()
+    found = rows.sparkSession.createDataFrame([], "a bigint, b bigint, n bigint")
+    for width, total in unique.groupBy(F.size("v")).count().collect():
+        found = found.unionByName(_found(unique.where(F.size("v") == width), width, total, least))
     found = found.checkpoint()
     counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "first")
