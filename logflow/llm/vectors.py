@@ -1,11 +1,13 @@
 """Near duplicates among embedding vectors.
 
-Spherical k-means divides the vectors into cells.  Each vector is compared with those of its own
-cell, and of every other cell that can hold a vector close enough to it: two unit vectors with a
-cosine of at least t are at most sqrt(2 - 2t) apart, and a vector farther than that from the plane
-between two cells has no partner on the other side.  So no pair is lost at the borders.  Vectors
-travel in blocks, and cosines are products of blocks; only counts and the links of a spanning
-forest leave a task.  Equal vectors are compared as one that carries their number.
+Spherical k-means divides the vectors into cells, and the vectors are kept once, in blocks of
+neighbouring cells.  Each pair of blocks is compared by a task that reads the two, so what is stored
+and shuffled grows with the vectors, not with their pairs.  Within a pair of blocks a vector is only
+compared with the cells that can hold a vector close enough to it: two unit vectors with a cosine of
+at least t are at most sqrt(2 - 2t) apart, and a vector farther than that from the plane between two
+cells has no partner on the other side.  So no pair is lost at the borders.  Cosines are products of
+blocks; only counts and the links of a spanning forest leave a task.  Equal vectors are compared as
+one that carries their number.
 """
 
 from __future__ import annotations
@@ -15,22 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import FloatType
 
 from logflow.llm.components import connected_components
-from logflow.llm.words import mix
 from logflow.session import ensure_checkpoint_dir, table_path
 
-#: Vectors per cell that are aimed at, and at most so many of a cell in one task.
+#: Vectors per cell that are aimed at, and so many of a block are multiplied at once.
 CELL = 2_000
 #: Vectors that k-means is fitted on and cells, at most; all vectors are assigned and compared.
 FITTED, CELLS = 20_000, 2_000
-#: Visitors of a cell that are compared in one task, at most.
-VISITORS = 20_000
-#: Bytes of vectors that a task sends at once, roughly.
-SENT = 16_000_000
-_BLOCKS = pa.schema([
-    ("cell", pa.int32()), ("part", pa.int32()), ("turn", pa.int32()), ("home", pa.bool_()),
-    ("ids", pa.binary()), ("copies", pa.binary()), ("vectors", pa.binary())])
+#: Vectors of a block, and their bytes, roughly at most.
+VISITORS, BLOCK_BYTES = 32_000, 8_000_000
+#: Blocks at least, so that few vectors are compared by several tasks too.
+BLOCKS = 6
+_PLACED = pa.schema([("first", pa.int64()), ("copies", pa.int64()), ("cell", pa.int32()), ("v", pa.binary())])
+_BLOCKS = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("ids", "copies", "cells", "vectors"))])
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -56,119 +57,124 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 5) -
     return np.unique(centres, axis=0)
 
 
-def visited_cells(x: np.ndarray, centres: np.ndarray,
-                  least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The own cell of each unit vector, and the pairs (vector, cell) that can hold partners."""
-    reach = np.sqrt(2 - 2 * least)
-    own, rows, cells = [], [], []
-    for at in range(0, len(x), 1_000):
-        cosine = x[at: at + 1_000] @ centres.T
-        nearest = cosine.argmax(1)
-        margin = cosine.max(1, keepdims=True) - cosine
-        gap = np.sqrt(np.maximum(2 - 2 * centres[nearest] @ centres.T, 0))
-        row, cell = np.nonzero(margin <= reach * gap + 1e-7)
-        own.append(nearest)
-        rows.append(row + at)
-        cells.append(cell)
-    return np.concatenate(own), np.concatenate(rows), np.concatenate(cells)
-
-
-def _links(ids: np.ndarray, x: np.ndarray, home_ids: np.ndarray, home: np.ndarray,
-           copies: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each vector of ``x`` to ``home``, and pairs of ids that connect what is linked.
-
-    A vector of ``home`` counts as many times as it has ``copies``.
+def may_visit(x: np.ndarray, own: np.ndarray, centres: np.ndarray, least: float) -> np.ndarray:
+    """For each unit vector, of cell ``own``, and each cell, whether a partner can be there."""
+    cosine = x @ centres.T
+    margin = cosine[np.arange(len(x)), own][:, None] - cosine
+    gap = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[own]
+    return margin <= np.sqrt(2 - 2 * least) * gap + 1e-7
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` of each node, with one root for what the links ``a`` to ``b`` connect."""
+    while True:
+        x, y = root[a], root[b]
+        apart = x != y
+        if not apart.any():
+            return root
+        a, b, x, y = (n[apart] for n in (a, b, x, y))
+        up = np.arange(len(root))
+        np.minimum.at(up, np.maximum(x, y), np.minimum(x, y))
+        while (up[up] != up).any():
+            up = up[up]
+        root = up[root]
+
+
+def _links(one: tuple, other: tuple | None, centres: np.ndarray,
+           least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each vector of two blocks to the other block, and a root of what is connected.
+
+    A block is (copies, cells, unit vectors), in the order of cells.  A linked vector counts as many
+    times as it has copies.  Without ``other`` the links within ``one`` are found.
     """
-    counts = np.zeros(len(ids), np.int64)
-    root = np.arange(len(home_ids))
-    pairs = []
-    for at in range(0, len(ids), 512):
-        part = slice(at, at + 512)
-        near = (x[part] @ home.T >= least) & (ids[part, None] != home_ids)
-        some = np.flatnonzero(near.any(1))
-        if not len(some):
-            continue
-        near = near[some]
-        counts[at + some] = near @ copies
-        pairs.append(np.stack([ids[part][some], home_ids[near.argmax(1)]]))
-        while True:
-            least_root = np.where(near, root, len(root)).min(1)
-            reached = np.where(near, least_root[:, None], len(root)).min(0)
-            up = np.arange(len(root))
-            np.minimum.at(up, root, np.minimum(reached, root))
-            if (up[root] == root).all():
-                break
-            root = up[root]
-    joined = root != np.arange(len(root))
-    pairs.append(np.stack([home_ids[joined], home_ids[root[joined]]]))
-    return counts, np.hstack(pairs)
-
-
-def _found(unique: DataFrame, width: int, total: int, least: float) -> DataFrame:
-    """Links among ``total`` different vectors of one length: pairs a, b that connect what is linked.
+    inside = other is None
+    (copies, own, x), (home_copies, home_cells, home) = one, one if inside else other
+    start = 0 if inside else len(x)
+    counts = np.zeros(start + len(home), np.int64)
+    root = np.arange(len(counts))
+    # Single precision finds what is clearly near or far; the rest is told in double precision.
+    short, home_short = x.astype(np.float32), home.astype(np.float32)
+    slack = (x.shape[1] + 8) * 2.0**-23
+    for at in range(0, len(x), 1_000):
+        rows = slice(at, at + 1_000)
+        visits = may_visit(x[rows], own[rows], centres, least)
+        for first in range(0, len(home), CELL):
+            part = slice(first, first + CELL)
+            guests = np.flatnonzero(visits[:, np.unique(home_cells[part])].any(1)) + at
+            if not len(guests):
+                continue
+            cosine = short[guests] @ home_short[part].T
+            if cosine.max() < least - slack:
+                continue
+            near = cosine >= least
+            unsure = np.flatnonzero((np.abs(cosine - least) <= slack).any(1))
+            if len(unsure):
+                near[unsure] = x[guests[unsure]] @ home[part].T >= least
+            a, b = np.nonzero(near)
+            a, b = guests[a], b + first
+            if inside:
+                a, b = a[a != b], b[a != b]
+            np.add.at(counts, a, home_copies[b])
+            if not inside:
+                np.add.at(counts, b + start, copies[a])
+            root = _join(root, a, b + start)
+    return counts, root
+
+
+def _found(good: DataFrame, width: int, total: int, least: float) -> DataFrame:
+    """Links among ``total`` vectors of one length: pairs a, b that connect what is linked.
 
     ``n`` is the number of links of ``a`` that the row stands for.
     """
-    sample = unique.orderBy("h1", "h2").limit(FITTED).select("v").toArrow()["v"]
-    sample = unit_rows(np.array(sample.combine_chunks().flatten()).reshape(-1, width))
-    centres = fit_cells(sample, min(total // CELL + 1, CELLS))
-
-    # How many vectors live in a cell and visit it is told from the sample, rather too many.
-    own, _, visited = visited_cells(sample, centres, least)
-    unseen = 3 if total > len(sample) else 0
-    parts, turns = (
-        np.ceil((np.bincount(c, minlength=len(centres)) + unseen) * (total / len(sample) / most))
-        .astype(np.int64).clip(1) for c, most in ((own, CELL), (visited, VISITORS)))
-
-    def blocks_of(batch: pa.RecordBatch):
-        ids, copies = (batch.column(c).to_numpy() for c in ("first", "copies"))
-        raw = np.array(batch.column("v").flatten()).reshape(-1, width)
-        own, row, cell = visited_cells(unit_rows(raw), centres, least)
-        place = mix(ids.astype(np.uint64))
-        order = np.argsort(cell, kind="stable")
-        for guests in np.split(row[order], np.flatnonzero(np.diff(cell[order])) + 1):
-            c = int(cell[order[0]])
-            order = order[len(guests):]
-            home = guests[own[guests] == c]
-            part = (place[home] >> np.uint64(32)) % np.uint64(parts[c])
-            turn = (place[guests] & np.uint64(2**32 - 1)) % np.uint64(turns[c])
-            for is_home, rows, number, others in ((True, home, part, turns[c]),
-                                                  (False, guests, turn, parts[c])):
-                for k in np.unique(number):
-                    chosen = rows[number == k]
-                    sent = [x[chosen].tobytes() for x in (ids, copies, raw)]
-                    for other in range(others):
-                        yield (c, *((int(k), other) if is_home else (other, int(k))), is_home, *sent)
-
-    def deal(batches):
+    entry = np.dtype("f4" if isinstance(good.schema["v"].dataType.elementType, FloatType) else "f8")
+    sample = good.orderBy(F.xxhash64("vec_id")).limit(FITTED).select("v").toArrow()["v"]
+    sample = np.array(sample.combine_chunks().flatten()).reshape(-1, width).astype(float)
+    centres = fit_cells(unit_rows(sample), min(total // CELL + 1, CELLS))
+    number = max(total // VISITORS + 1, total * width * entry.itemsize // BLOCK_BYTES + 1, BLOCKS)
+
+    def place(batches):
+        for batch in batches:
+            raw = np.array(batch.column("v").flatten()).reshape(-1, width)
+            cells = [(unit_rows(raw[at: at + 1_000].astype(float)) @ centres.T).argmax(1)
+                     for at in range(0, len(raw), 1_000)]
+            if cells:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("first"), batch.column("copies"),
+                     pa.array(np.concatenate(cells), pa.int32()), pa.array([v.tobytes() for v in raw])],
+                    schema=_PLACED)
+
+    def pack(batches):
+        table = pa.Table.from_batches(batches, _PLACED).sort_by("cell")
+        if len(table):
+            ids, copies, cells = (table[c].to_numpy() for c in ("first", "copies", "cell"))
+            vectors = b"".join(table["v"].to_pylist())
+            row = (int(ids.min()), ids.tobytes(), copies.tobytes(), cells.tobytes(), vectors)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([c], f.type) for c, f in zip(row, _BLOCKS, strict=True)], schema=_BLOCKS)
+
+    def compare(batches):
         for batch in batches:
-            out, size = [], 0
-            for block in blocks_of(batch) if len(batch) else ():
-                out.append(block)
-                size += len(block[-1])
-                if size > SENT:
-                    yield _batch(out)
-                    out, size = [], 0
-            if out:
-                yield _batch(out)
-
-    def compare(table: pa.Table) -> pa.Table:
-        sides = []
-        for home in (True, False):
-            part = table.filter(pa.array([h is home for h in table["home"].to_pylist()]))
-            ids, copies = (np.frombuffer(b"".join(part[c].to_pylist()), np.int64)
-                           for c in ("ids", "copies"))
-            v = np.frombuffer(b"".join(part["vectors"].to_pylist())).reshape(-1, width)
-            sides.append((ids, unit_rows(v), copies))
-        counts, pairs = _links(*sides[1][:2], *sides[0], least)
-        linked = counts > 0
-        ids = np.concatenate([sides[1][0][linked], pairs[0]])
-        other = np.concatenate([sides[1][0][linked], pairs[1]])
-        n = np.concatenate([counts[linked], np.zeros(len(pairs[0]), np.int64)])
-        return pa.table({"a": ids, "b": other, "n": n})
-
-    blocks = unique.select("first", "copies", "v").mapInArrow(deal, from_arrow_schema(_BLOCKS))
-    return blocks.groupBy("cell", "part", "turn").applyInArrow(compare, "a bigint, b bigint, n bigint")
+            for row in batch.to_pylist():
+                ids, sides = [], []
+                for side in ("", "_") if row["block"] != row["_block"] else ("",):
+                    ids.append(np.frombuffer(row[side + "ids"], np.int64))
+                    raw = np.frombuffer(row[side + "vectors"], entry).reshape(-1, width)
+                    sides.append((np.frombuffer(row[side + "copies"], np.int64),
+                                  np.frombuffer(row[side + "cells"], np.int32), unit_rows(raw.astype(float))))
+                counts, root = _links(sides[0], sides[1] if len(sides) > 1 else None, centres, least)
+                ids, linked = np.concatenate(ids), np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (ids[linked], ids[root[linked]], counts[linked])],
+                    names=["a", "b", "n"])
+
+    unique = good.repartition(number, "h1", "h2").groupBy("h1", "h2").agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.min("v").alias("v"))
+    placed = unique.select("first", "copies", "v").mapInArrow(place, from_arrow_schema(_PLACED))
+    blocks = placed.repartitionByRange(number, "cell", "first").coalesce(number).mapInArrow(
+        pack, from_arrow_schema(_BLOCKS)).checkpoint()
+    others = blocks.toDF(*(f"_{c}" for c in blocks.columns)).hint("shuffle_replicate_nl")
+    return blocks.join(others, F.col("block") <= F.col("_block")).mapInArrow(
+        compare, "a bigint, b bigint, n bigint")
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
@@ -181,23 +187,27 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     left out, and so are other columns.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    rows = (vectors.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-            .agg(F.min(F.col("embedding").cast("array<double>")).alias("v")).checkpoint())
+    single = isinstance(vectors.schema["embedding"].dataType.elementType, FloatType)
+    rows = vectors.where("vec_id IS NOT NULL").select(
+        F.col("vec_id").cast("bigint").alias("vec_id"),
+        F.col("embedding").cast("array<float>" if single else "array<double>").alias("v"))
+    if rows.groupBy("vec_id").count().where("count > 1").limit(1).count():
+        rows = rows.groupBy("vec_id").agg(F.min("v").alias("v")).checkpoint()
     good = rows.where("size(v) > 0 AND NOT exists(v, x -> x IS NULL OR isnan(x) "
                       "OR abs(x) = double('inf')) AND exists(v, x -> x != 0)")
     good = good.select("vec_id", "v", F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(1), "v").alias("h2"))
-    unique = good.groupBy("h1", "h2").agg(
-        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.min("v").alias("v")).checkpoint()
     found = rows.sparkSession.createDataFrame([], "a bigint, b bigint, n bigint")
-    for width, total in unique.groupBy(F.size("v")).count().collect():
-        found = found.unionByName(_found(unique.where(F.size("v") == width), width, total, least))
+    for width, total in good.groupBy(F.size("v")).count().collect():
+        found = found.unionByName(_found(good.where(F.size("v") == width), width, total, least))
     found = found.checkpoint()
     counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "first")
-    values = unique.drop("v").join(counts, "first", "left").join(groups, "first", "left").select(
+    keys = good.select("vec_id", "h1", "h2")
+    unique = keys.groupBy("h1", "h2").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    values = unique.join(counts, "first", "left").join(groups, "first", "left").select(
         "h1", "h2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first").alias("component"))
-    linked = good.select("vec_id", "h1", "h2").join(values, ["h1", "h2"])
+    linked = keys.join(values, ["h1", "h2"])
     component = F.coalesce("component", "vec_id")
     return (
         rows.select("vec_id").join(linked, "vec_id", "left")
@@ -206,11 +216,6 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     )
 
 
-def _batch(blocks: list[tuple]) -> pa.RecordBatch:
-    columns = zip(zip(*blocks, strict=True), _BLOCKS, strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in columns], schema=_BLOCKS)
-
-
 def run_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find near duplicates in the ``embeddings`` table, whatever their labels."""
     return near_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))

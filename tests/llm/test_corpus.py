@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from logflow.llm import near_copies as copies
 from logflow.llm import vectors
@@ -195,3 +196,21 @@ def test_near_vectors_of_several_lengths(spark):
     got = {r.vec_id: (r.component_id, r.n_links) for r in vectors.near_vectors(table).collect()}
     assert got == {**{i: (0, 4) for i in range(5)}, 9: (9, 1), 10: (9, 1), 11: (11, 0), 12: (12, 1),
                    13: (12, 1), 14: (14, 0)}
+
+
+def test_vectors_are_stored_once_however_many_cells_they_border_on(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 20)
+    monkeypatch.setattr(vectors, "VISITORS", 40)
+    stored = []
+    keep = DataFrame.checkpoint
+
+    def checkpoint(frame, *args):
+        out = keep(frame, *args)
+        stored.extend(len(r.vectors) for r in out.collect() if "vectors" in out.columns)
+        return out
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint)
+    x = np.random.default_rng(4).normal(size=(400, 32)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
+    assert vectors.near_vectors(table).where("n_links > 0").count() == 0
+    assert len(stored) > 5 and sum(stored) == x.nbytes
