@@ -7,10 +7,14 @@ user's day are paired in blocks.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logflow.operators.ranking import top_n_per_group
+from logflow.operators.ranking import add_global_position
 from logflow.session import ensure_checkpoint_dir
 from logflow.sources.ingest import NEWS_EVENTS_SQL, REASON, news_events, parse_news_log
 from logflow.sources.tables import FEED_KEYS, read_table
@@ -18,8 +22,10 @@ from logflow.sources.tables import FEED_KEYS, read_table
 VISIT_GAP_MINUTES = 30
 # Length of the stretches in which a user's rows are followed, in gaps.
 STRETCH = 6
-# Pages of one basket that are paired with the whole basket in one task.
-BASKET_BLOCK = 500
+# Pages whose neighbours in all baskets are counted together, and counters that this takes, at most.
+BASKET_BLOCK, COUNTERS = 500, 4_000_000
+# Pages of a basket from which on each of its pages is counted by itself.
+LONG_BASKET = 200
 
 
 def stretches(time: Column, gap_us: int, ahead: bool) -> Column:
@@ -82,41 +88,83 @@ def visitor_retention(events: DataFrame) -> DataFrame:
                            (F.col("returned_users") / everyone).alias("share"))
 
 
+def _closest(pages: int, blocks: int, k: int, least_shared: int) -> Callable:
+    """Count the pages next to those of one block, and choose the ``k`` most similar to each.
+
+    Pages are numbers below ``pages``, and those of a block are equal modulo ``blocks``.  A basket
+    lists its pages, each with the number of its baskets in the upper 32 bits.
+    """
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, shared, baskets = None, None, np.zeros(pages, np.int64)
+        for batch in batches:
+            if block is None:
+                block = batch.column("block")[0].as_py()
+                shared = np.zeros((len(range(block, pages, blocks)), pages), np.int32)
+            lists = batch.column("pages")
+            listed, length = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+            page = listed & (2**32 - 1)
+            baskets[page] = listed >> 32
+            ends = np.cumsum(length)
+            own = np.flatnonzero(page % blocks == block)
+            basket = np.searchsorted(ends, own, "right")
+            row, n, start = page[own] // blocks, length[basket], (ends - length)[basket]
+            long_ = n >= LONG_BASKET
+            for r, at, size in zip(row[long_], start[long_], n[long_], strict=True):
+                shared[r][page[at: at + size]] += 1
+            row, n, start = row[~long_], n[~long_], start[~long_]
+            for at in range(0, len(n), 10_000):
+                r, size, first = (x[at: at + 10_000] for x in (row, n, start))
+                other = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+                np.add.at(shared.reshape(-1), np.repeat(r * pages, size) + page[other], 1)
+        found = []
+        for r, a in enumerate(range(block, pages, blocks)):
+            shared[r, a] = 0
+            b = np.flatnonzero(shared[r] >= max(least_shared, 1))
+            n = shared[r, b].astype(np.int64)
+            similarity = n / (baskets[a] + baskets[b] - n)
+            if len(b) > k:
+                some = similarity >= np.partition(similarity, -k)[-k]
+                b, n, similarity = b[some], n[some], similarity[some]
+            best = np.lexsort((b, -n, -similarity))[:k]
+            found.append((np.full(len(best), a), b[best], n[best], similarity[best],
+                          np.arange(1, len(best) + 1, dtype=np.int32)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
+                                         names=["a", "b", "shared", "similarity", "rank"])
+    return closest
+
+
 def related_pages(events: DataFrame, k: int = 10, least_shared: int = 3) -> DataFrame:
     """For each page the ``k`` pages most often viewed by the same users on the same day.
 
     A basket is the set of pages a user viewed on a day.  Two pages are as similar as the baskets
     with both are many among those with either; pairs in fewer than ``least_shared`` baskets are
-    left out, and so are rare pages from the start.  Pairs are counted while baskets are joined
-    with themselves, before anything is shuffled.  A large basket is cut into blocks of pages,
-    each of which meets the whole basket in a task of its own.  Baskets are read several times, so
-    they are kept in the checkpoint folder.
+    left out, and so are rare pages from the start.  Pages are divided into blocks, and a basket is
+    sent once to each block that it has pages of.  There the pairs are counted in an array, so only
+    baskets are shuffled and never their pairs.  Baskets are read several times, so they are kept
+    in the checkpoint folder.
     """
     basket = ["user_id", "event_date"]
     ensure_checkpoint_dir(events.sparkSession)
     views = known_views(events).select(*basket, "page_id").distinct().checkpoint()
     seen = views.groupBy("page_id").agg(F.count(F.lit(1)).alias("baskets")).where(
         F.col("baskets") >= least_shared)
-    views = views.join(seen.select("page_id"), "page_id", "left_semi")
-    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*basket)) / F.lit(BASKET_BLOCK))
-    views = views.withColumn("_blocks", blocks)
-    one = views.select(*basket, F.col("page_id").alias("a"),
-                       F.pmod(F.xxhash64("page_id"), "_blocks").alias("_block"))
-    other = views.select(*basket, F.col("page_id").alias("b"),
-                         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)).alias("_block"))
+    # Numbers follow the page ids, so that they decide between equals in the same way.
+    pages = add_global_position(seen, [F.asc("page_id")], "_number").withColumn(
+        "_number", F.col("_number") - 1)
+    total = pages.count()
+    blocks = total // max(min(BASKET_BLOCK, COUNTERS // max(total, 1)), 1) + 1
+    listed = (F.col("baskets") * F.lit(2**32) + F.col("_number")).alias("_page")
+    baskets = views.join(pages.select("page_id", listed), "page_id").groupBy(*basket).agg(
+        F.collect_list("_page").alias("pages")).where(F.size("pages") > 1)
+    own = F.array_distinct(F.transform("pages", lambda p: p.bitwiseAND(F.lit(2**32 - 1)) % blocks))
     # Few bytes make many pairs, so tasks are not to be merged by their size.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one, other = (rows.repartition(tasks, *basket, "_block") for rows in (one, other))
-    pairs = (one.join(other, [*basket, "_block"]).where("a < b")
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-             .where(F.col("shared") >= least_shared))
-    for side in "ab":
-        pairs = pairs.join(seen.select(F.col("page_id").alias(side), F.col("baskets").alias(f"_{side}")), side)
-    similarity = F.col("shared") / (F.col("_a") + F.col("_b") - F.col("shared"))
-    ways = [F.struct(F.col(x).alias("page_id"), F.col(y).alias("related_page_id")) for x, y in ("ab", "ba")]
-    directed = pairs.select(F.inline(F.array(*ways)), "shared", similarity.alias("similarity"))
-    order = [F.desc("similarity"), F.desc("shared"), F.asc("related_page_id")]
-    return top_n_per_group(directed, ["page_id"], order, k, "rank")
+    tasks = max(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(4 * blocks, 1_000))
+    best = (baskets.select("pages", F.explode(own).alias("block")).repartition(tasks, "block")
+            .groupBy("block").applyInArrow(_closest(total, blocks, k, least_shared),
+                                           "a bigint, b bigint, shared bigint, similarity double, rank int"))
+    for number, name in (("a", "page_id"), ("b", "related_page_id")):
+        best = best.join(pages.select(F.col("_number").alias(number), F.col("page_id").alias(name)), number)
+    return best.select("page_id", "related_page_id", "shared", "similarity", "rank")
 
 
 def run_page_flow(spark: SparkSession, data_dir: str) -> DataFrame:

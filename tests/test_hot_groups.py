@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 from logflow.plans import ads, feeds, visitors
@@ -61,6 +62,16 @@ def test_pairs_of_a_basket_in_blocks(spark, monkeypatch):
     assert {(r.page_id, r.related_page_id): (r.shared, r.rank) for r in got} == want
 
 
+def test_pairs_of_large_baskets_are_not_shuffled(spark):
+    rows = [(u, p, p) for u in range(4) for p in range(300)]
+    found = visitors.related_pages(_events(spark, rows))
+    assert found.count() == 3_000
+    assert {(r.page_id, r.related_page_id) for r in found.where("page_id < 2").collect()} == {
+        (p, q) for p in range(2) for q in range(11) if q != p}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"a#\d+L < b#\d+L", plan)
+
+
 def test_gaps_across_stretches_of_offsets(spark, monkeypatch):
     monkeypatch.setattr(feeds, "STRETCH", 10)
     present = [1, 2, 5, 9, 10, 19, 20, 57, 58, 58]
