@@ -20,6 +20,8 @@ ANONYMOUS_USER = -1
 # 1.04 / sqrt(2^k), so 0.8 % per page and day and 0.4 % per day.
 PAGE_UV_LG_K = 14
 DAY_UV_LG_K = 16
+# Feed records that one task de-duplicates or groups, about; a large feed gets more tasks.
+TASK_ROWS = 500_000
 
 
 def user_key() -> Column:
@@ -97,15 +99,28 @@ def single_view_users(events: DataFrame) -> DataFrame:
     return per_user.select("event_date", F.col("user_key").alias("user_id"), "page_id")
 
 
-def user_daily_activity(events: DataFrame) -> DataFrame:
-    """Per known user and day: views, distinct pages and sections, first and last event time."""
+def user_daily_activity(events: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per known user and day: views, distinct pages and sections, first and last event time.
+
+    Views are grouped by page and by section first, so a busy user is spread over tasks.  With
+    ``tasks``, so many tasks share each grouping, which bounds the memory of one.
+    """
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return (rows.repartition(tasks, *keys) if tasks else rows).groupBy(*keys)
+
     known = views(events).where(F.col("user_id").isNotNull())
-    return known.groupBy("event_date", "user_id").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.countDistinct("page_id").alias("pages"),
-        F.countDistinct("section").alias("sections"),
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"),
+    day = ["event_date", "user_id"]
+    pages = F.struct(F.lit(True).alias("by_page"), "page_id", F.lit(None).cast("string").alias("section"))
+    sections = F.struct(F.lit(False).alias("by_page"), F.lit(None).cast("bigint").alias("page_id"), "section")
+    seen = known.select(*day, "event_ts", F.inline(F.array(pages, sections)))
+    seen = dealt(seen, *day, "by_page", "page_id", "section").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+    return dealt(seen, *day).agg(
+        F.sum(F.when(F.col("by_page"), F.col("n"))).alias("views"),
+        F.count("page_id").alias("pages"),
+        F.count("section").alias("sections"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 
@@ -236,7 +251,14 @@ def overall_uv_approx(events: DataFrame, lg_k: int = DAY_UV_LG_K) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return news_events(read_table(spark, data_dir, "news_log"), columns)
+    feed = read_table(spark, data_dir, "news_log")
+    return news_events(feed, columns, _tasks(feed))
+
+
+def _tasks(feed: DataFrame) -> int | None:
+    """Tasks that a feed needs if they are more than a shuffle has anyway."""
+    tasks = feed.count() // TASK_ROWS + 1
+    return tasks if tasks > int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def run_overall_uv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +278,8 @@ def run_single_view_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_daily_activity(_events(spark, data_dir, ["event_date", "action", "user_id", "page_id", "section", "event_ts"]))
+    columns = ["event_date", "action", "user_id", "page_id", "section", "event_ts"]
+    return user_daily_activity(_events(spark, data_dir, columns), _tasks(read_table(spark, data_dir, "news_log")))
 
 
 def run_page_section_views(spark: SparkSession, data_dir: str) -> DataFrame:

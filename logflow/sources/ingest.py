@@ -129,16 +129,19 @@ def _with_keys(columns: list[str] | None, all_columns: list[str]) -> list[str]:
     return FEED_KEYS + [c for c in columns if c not in FEED_KEYS]
 
 
-def news_events(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def news_events(feed: DataFrame, columns: list[str] | None = None,
+                tasks: int | None = None) -> DataFrame:
     """Valid news events, one per feed record (batch): the typed event table.
 
     Copies of a record are identical rows, so a ``distinct`` over the record key plus any event
     columns keeps exactly one row per record.  Passing only the ``columns`` a report needs keeps
-    the de-duplication shuffle narrow; the key columns are always included.
+    the de-duplication shuffle narrow; the key columns are always included.  With ``tasks``, so
+    many tasks share the de-duplication of a large feed.
     """
     wanted = _with_keys(columns, NEWS_EVENT_COLUMNS)
     valid = parse_news_log(feed, [c for c in RAW_FEED_COLUMNS if c in wanted])
-    return valid.where(F.col(REASON).isNull()).select(*wanted).distinct()
+    valid = valid.where(F.col(REASON).isNull()).select(*wanted)
+    return (valid.repartition(tasks, *FEED_KEYS) if tasks else valid).distinct()
 
 
 # --------------------------------------------------------------------------- search feed
