@@ -36,6 +36,8 @@ DEPTH = VALUES // TREES
 LARGE = 20_000
 #: Word runs of the candidates whose whole texts are compared at once.
 LARGE_TEXTS = 500_000
+#: Hashes of texts that are sent to all tasks, at most, to leave other texts where they are.
+KNOWN = 4_000_000
 #: Agreeing values that make two texts candidates.  Of a pair with 80 % of its word runs in
 #: common, fewer agree once in 100,000 times.
 AGREE = 26
@@ -83,6 +85,14 @@ def _texts_of(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("text_hash"), "text")
 
 
+def _whole_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, text_hash) with their texts; other texts are not shuffled."""
+    texts, wanted = _texts_of(docs), rows.select("text_hash").distinct()
+    if wanted.count() <= KNOWN:
+        texts = texts.join(F.broadcast(wanted), "text_hash", "left_semi")
+    return texts.join(rows, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+
+
 def _distinct(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word runs of each text and each text's bounds among them."""
     shingles, bounds = shingles_of(words_of(texts, lower=True), size)
@@ -284,9 +294,8 @@ def _components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
 
     def confirmed(rows: DataFrame, weight: int) -> DataFrame:
         sent = rows.groupBy("node", "signature").agg(F.collect_set(F.struct("block", "part")).alias("to"))
-        sent = sent.join(unique.select("node", "doc_id", "text_hash"), "node")
-        texts = _texts_of(docs).join(sent, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
-        texts = texts.select("node", "signature", "text", F.inline("to"))
+        sent = sent.join(unique.select("node", "doc_id", "text_hash"), "node").checkpoint()
+        texts = _whole_texts(docs, sent).select("node", "signature", "text", F.inline("to"))
         task = F.pmod("block", F.lit(2 * weight // LARGE_TEXTS + 1)).alias("task")
         return texts.groupBy(task).applyInArrow(_confirm(size, percent), "a bigint, b bigint")
 

@@ -164,6 +164,14 @@ def test_different_texts_with_one_id_stay_apart(spark):
     assert left == Counter([(7, one), (3, two + " end"), (9, None), (9, ""), (None, one), (None, None)])
 
 
+def test_texts_without_candidates_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(20)] + [(7, None)], "doc_id bigint, text string")
+    rows = docs.where("doc_id IN (3, 8)").selectExpr("doc_id", "xxhash64(text) AS text_hash").checkpoint()
+    found = copies._whole_texts(docs, rows)
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == [(3, "text 1"), (8, "text 4")]
+    assert "LeftSemi, BuildRight" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("cell, visitors", [(2_000, 20_000), (40, 50)])
 def test_near_vectors(spark, monkeypatch, cell, visitors):
     monkeypatch.setattr(vectors, "CELL", cell)
